@@ -355,3 +355,73 @@ def resume_points(trades: DataFrame, cutoff: int, default_live: int = 10000,
         F.coalesce(F.max(F.when(F.col("block") < cutoff, F.col("block"))),
                    F.lit(default_backfill).cast("bigint")).alias("backfill_from"),
     )
+
+
+def rejected_events(chain_events: DataFrame, pools: DataFrame, routes: dict[str, tuple[str, str | None]],
+                    sibling_types: dict[str, str]) -> DataFrame:
+    """Routed events a handler cannot turn into rows, with the first
+    reason: 'bad_payload' (not a JSON object), 'unknown_pool' (the named
+    payload field is not a pool id) or 'missing_sibling' (no event of the
+    required exact type in the transaction).
+
+    ``routes`` maps a topic prefix to (kind, payload pool field or None);
+    ``sibling_types`` maps a topic prefix to its required sibling type."""
+    e = normalize_events(chain_events)
+    cond = F.lit(False)
+    for t in routes:
+        cond = cond | F.col("event_type").startswith(t)
+    e = e.where(cond).dropDuplicates(EVENT_KEY)
+    pool_field = None
+    for t, (_, fld) in routes.items():
+        if fld is None:
+            continue
+        v = F.get_json_object("parsed_json", f"$.{fld}")
+        pool_field = F.when(F.col("event_type").startswith(t), v) if pool_field is None \
+            else pool_field.when(F.col("event_type").startswith(t), v)
+    sib_needed = None
+    for t, sib in sibling_types.items():
+        sib_needed = F.when(F.col("event_type").startswith(t), F.lit(sib)) if sib_needed is None \
+            else sib_needed.when(F.col("event_type").startswith(t), F.lit(sib))
+    e = e.withColumn("_pool", pool_field if pool_field is not None else F.lit(None).cast("string")) \
+        .withColumn("_needs_pool", F.lit(False))
+    for t, (_, fld) in routes.items():
+        if fld is not None:
+            e = e.withColumn("_needs_pool", F.col("_needs_pool") | F.col("event_type").startswith(t))
+    e = e.withColumn("_sib", sib_needed if sib_needed is not None else F.lit(None).cast("string"))
+    known = checked_broadcast(pools.select(F.col("pool").alias("_pool"), F.lit(True).alias("_known"))
+                              .dropDuplicates(["_pool"]))
+    e = e.join(known, "_pool", "left")
+    present = normalize_events(chain_events).where(F.col("event_type").isin(*set(sibling_types.values()))) \
+        .select("tx_digest", F.col("event_type").alias("_sib"), F.lit(True).alias("_has_sib")).distinct()
+    e = e.join(present, ["tx_digest", "_sib"], "left")
+    reason = (F.when(~is_json_object("parsed_json"), "bad_payload")
+              .when(F.col("_needs_pool") & F.col("_known").isNull(), "unknown_pool")
+              .when(F.col("_sib").isNotNull() & F.col("_has_sib").isNull(), "missing_sibling"))
+    return e.select("tx_digest", "event_seq", "event_type", reason.alias("reason")) \
+        .where(F.col("reason").isNotNull())
+
+
+def propagate_fallback(decoded: DataFrame, base_tokens: DataFrame, quotes: DataFrame,
+                       max_rounds: int = 10, window_blocks: int = 5, top_k: int = 10) -> DataFrame:
+    """Multi-hop trailing-VWAP valuation: each round, trades valued in the
+    previous round (by quote or fallback) donate to the next, until no
+    trade's value changes or ``max_rounds`` is reached.  Every round is a
+    distributed job whose result is checkpointed to the session's
+    checkpoint folder, so lineage stays one round deep."""
+    from chainlake.session import checkpoint_root
+    checkpoint_root(decoded.sparkSession)
+    quoted = quote_value(decoded, base_tokens, quotes).checkpoint()
+    current = quoted.withColumn("amount_usd", F.coalesce("quote_usd", F.lit(0.0))) \
+        .withColumn("value_rule", F.when(F.col("base_side").isNotNull(), F.concat(F.lit("quote_"),
+                                                                                   F.col("base_side")))
+                    .otherwise("none")).withColumn("round", F.lit(0))
+    for rnd in range(1, max_rounds + 1):
+        donors = current.where(F.col("amount_usd") > 0)
+        nxt = apply_fallback(quoted, donors, window_blocks, top_k).withColumn("round", F.lit(rnd))
+        nxt = nxt.checkpoint()
+        changed = nxt.alias("n").join(current.alias("c"), ["tx_hash", "log_index"]) \
+            .where(~F.col("n.amount_usd").eqNullSafe(F.col("c.amount_usd"))).limit(1).count()
+        current = nxt
+        if changed == 0:
+            break
+    return current
