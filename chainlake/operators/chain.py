@@ -95,9 +95,9 @@ def quarantined_records(checkpoints: DataFrame, transactions: DataFrame) -> Data
     return c.unionByName(t)
 
 
-def archive_summary(archived: DataFrame) -> DataFrame:
-    """Contract view of archived transactions: numbers parsed, day key,
-    event count and execution status."""
+def archive_summary(archived: DataFrame, extra: tuple = ()) -> DataFrame:
+    """Summary of archived transactions: numbers parsed, day key, event
+    count and execution status, plus any ``extra`` columns."""
     return archived.select(
         "digest",
         as_long("checkpoint").alias("checkpoint"),
@@ -105,6 +105,7 @@ def archive_summary(archived: DataFrame) -> DataFrame:
         as_long("timestampMs").alias("timestamp_ms"),
         F.size("events").cast("int").alias("n_events"),
         F.col("effects.status.status").alias("status"),
+        *extra,
     )
 
 
@@ -195,7 +196,7 @@ def checkpoint_blooms(checkpoints: DataFrame, events: DataFrame) -> DataFrame:
             .join(pkg_bits, "package_id")
             .select("checkpoint_seq", F.lit(1).alias("kind"), F.explode("bits").alias("bit")))
     set_bits = set_bits.withColumn("word", (F.col("bit") / 64).cast("int")) \
-        .withColumn("mask", F.shiftleft(F.lit(1).cast("bigint"), F.col("bit") % 64))
+        .withColumn("mask", F.expr("shiftleft(cast(1 as bigint), bit % 64)"))
     aggs = []
     for kind in (0, 1):
         for w in range(WORDS):

@@ -77,13 +77,9 @@ def compact_archive(spark: SparkSession, root: str, start: str = "2024-05-03",
     out = work_path(spark, "compact")
     paths = archive_chain(spark, root, out)
 
-    def shape(rows: DataFrame) -> DataFrame:
-        s = chain.archive_summary(rows)
-        return s.withColumn("gas_total", F.col("_gas"))
-
     def with_gas(rows: DataFrame) -> DataFrame:
         from chainlake.functions import gas_total
-        return shape(rows.withColumn("_gas", gas_total("effects.gasUsed")))
+        return chain.archive_summary(rows, (gas_total("effects.gasUsed").alias("gas_total"),))
 
     lake_io.compact_archive(spark, paths["transactions"], f"{out}/parquet", start, end, with_gas)
     return lake_io.compact_archive(spark, paths["transactions"], f"{out}/parquet", start, end, with_gas)
