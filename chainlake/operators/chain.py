@@ -12,7 +12,10 @@ from chainlake.functions import (
 )
 from chainlake.functions.bloom import WORDS, bloom_hex, key_bits, package_key_bits, text_key_bits
 
+from chainlake.operators.dims import first_per_key
+
 EVENT_KEY = ["tx_digest", "event_seq"]
+CHECKPOINT_ORDER = ["digest", "timestampMs", "datekey"]
 
 
 def _missing(c) -> F.Column:
@@ -64,8 +67,8 @@ def validate_records(checkpoints: DataFrame, transactions: DataFrame) -> DataFra
 
 def valid_checkpoints(checkpoints: DataFrame) -> DataFrame:
     """Checkpoint rows that pass validation, one per number."""
-    return checkpoint_reasons(checkpoints).where(F.col("reject_reason").isNull()) \
-        .dropDuplicates(["seq"])
+    return first_per_key(checkpoint_reasons(checkpoints).where(F.col("reject_reason").isNull()),
+                         ["seq"], CHECKPOINT_ORDER)
 
 
 def accepted_transactions(checkpoints: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -77,9 +80,9 @@ def accepted_transactions(checkpoints: DataFrame, transactions: DataFrame) -> Da
     t = transaction_reasons(transactions).where(F.col("reject_reason").isNull()).drop("reject_reason")
     t = t.join(good_numbers, "checkpoint_num", "left_semi")
     ts = as_long("timestampMs")
-    return t.dropDuplicates(["digest"]) \
-        .withColumn("timestamp_ms", ts) \
+    t = t.withColumn("timestamp_ms", ts) \
         .withColumn("day", F.coalesce(valid_day("datekey"), F.to_date(F.timestamp_millis(ts))))
+    return first_per_key(t, ["digest"], ["checkpoint_num", "timestamp_ms", "day"])
 
 
 def quarantined_records(checkpoints: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -135,7 +138,8 @@ def flatten_events(transactions: DataFrame) -> DataFrame:
         F.col("e.parsedJson").alias("parsed_json"),
         F.coalesce(positive_long("e.timestampMs"), F.col("tx_time")).alias("timestamp_ms"),
         "gas_used",
-    ).dropDuplicates(EVENT_KEY)
+    ).transform(lambda d: first_per_key(d, EVENT_KEY, ["checkpoint", "timestamp_ms", "datekey",
+                                                       "event_type", "parsed_json"]))
 
 
 def indexed_checkpoints(checkpoints: DataFrame) -> DataFrame:
@@ -145,7 +149,7 @@ def indexed_checkpoints(checkpoints: DataFrame) -> DataFrame:
         F.col("digest").alias("checkpoint_digest"),
         F.col("datekey").alias("date_key"),
     ).where(F.col("checkpoint_seq").isNotNull() & F.col("checkpoint_digest").isNotNull()) \
-        .dropDuplicates(["checkpoint_seq"])
+        .transform(lambda d: first_per_key(d, ["checkpoint_seq"], ["checkpoint_digest", "date_key"]))
 
 
 def build_event_index(events: DataFrame, checkpoints: DataFrame) -> DataFrame:
@@ -272,7 +276,8 @@ def filter_txs_by_object(transactions: DataFrame, types: list[str]) -> DataFrame
                 cond = cond | (o["objectType"] == ty) | o["objectType"].startswith(ty + "<")
             return cond
         t = t.where(F.exists("objectChanges", touches))
-    return t.select("digest", as_long("checkpoint").alias("checkpoint")).dropDuplicates(["digest"])
+    return first_per_key(t.select("digest", as_long("checkpoint").alias("checkpoint")), ["digest"],
+                         ["checkpoint"])
 
 
 def type_catalog(transactions: DataFrame) -> DataFrame:

@@ -54,3 +54,13 @@ def fence(df: DataFrame) -> DataFrame:
     optimizer does not push filters through, so decoders put one between
     computing their fields and testing them."""
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
+    """One row per key: the first by ``order`` (nulls last), so repeated
+    keys with different content resolve the same way on every run.
+    ``row_number() = 1`` is planned with a per-partition group limit, so
+    duplicates are dropped before the shuffle as well as after it."""
+    cols = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
+    w = Window.partitionBy(*keys).orderBy(*cols)
+    return df.withColumn("_first", F.row_number().over(w)).where("_first = 1").drop("_first")

@@ -9,6 +9,14 @@ from chainlake.functions import as_long, positive_long, valid_day
 from chainlake.registry import SWAP_TOPICS
 
 EVENT_KEY = ["tx_digest", "event_seq"]
+# Order that picks one delivery when copies of an event key differ.
+EVENT_ORDER = ["checkpoint", "timestamp_ms", "event_type", "parsed_json", "sender"]
+
+
+def dedupe_events(events: DataFrame) -> DataFrame:
+    """One row per (tx_digest, event_seq) of normalized events."""
+    from chainlake.operators.dims import first_per_key
+    return first_per_key(events, EVENT_KEY, EVENT_ORDER)
 
 
 def normalize_events(chain_events: DataFrame) -> DataFrame:
@@ -36,7 +44,7 @@ def distinct_events(chain_events: DataFrame) -> DataFrame:
     """One row per (tx_digest, event_seq).  Redelivered copies are
     identical, so any survivor will do; the hash aggregate dedupes
     map-side before the shuffle."""
-    return normalize_events(chain_events).dropDuplicates(EVENT_KEY)
+    return dedupe_events(normalize_events(chain_events))
 
 
 def events_of_type(chain_events: DataFrame, *, prefixes=(), exact=()) -> DataFrame:
@@ -51,7 +59,7 @@ def events_of_type(chain_events: DataFrame, *, prefixes=(), exact=()) -> DataFra
         cond = cond | F.col("event_type").startswith(p)
     for t in exact:
         cond = cond | (F.col("event_type") == t)
-    return e.where(cond).dropDuplicates(EVENT_KEY)
+    return dedupe_events(e.where(cond))
 
 
 def route_events(chain_events: DataFrame, topics: dict[str, str] | None = None) -> DataFrame:
@@ -59,13 +67,17 @@ def route_events(chain_events: DataFrame, topics: dict[str, str] | None = None)
     of the event type.  Prefix tests are expressions inside one scan, so
     no join against the registry (which would plan as a nested loop)."""
     topics = topics or SWAP_TOPICS
-    e = events_of_type(chain_events, prefixes=list(topics.values()))
+    e = normalize_events(chain_events)
+    cond = F.lit(False)
+    for t in topics.values():
+        cond = cond | F.col("event_type").startswith(t)
+    e = e.where(cond)
     handlers = F.filter(
         F.array(*[F.when(F.col("event_type").startswith(t), F.lit(name))
                   for name, t in topics.items()]),
         lambda h: h.isNotNull(),
     )
-    return e.select(*EVENT_KEY, F.explode(handlers).alias("handler"))
+    return e.select(*EVENT_KEY, F.explode(handlers).alias("handler")).distinct()
 
 
 def checkpoint_range(chain_events: DataFrame, lo: int, hi: int | None = None) -> DataFrame:
@@ -73,7 +85,7 @@ def checkpoint_range(chain_events: DataFrame, lo: int, hi: int | None = None) ->
     e = normalize_events(chain_events).where(F.col("checkpoint") > lo)
     if hi is not None:
         e = e.where(F.col("checkpoint") < hi)
-    return e.dropDuplicates(EVENT_KEY).select("tx_digest", "event_seq", "checkpoint")
+    return dedupe_events(e).select("tx_digest", "event_seq", "checkpoint")
 
 
 def assign_day_partitions(chain_events: DataFrame) -> DataFrame:

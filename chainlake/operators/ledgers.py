@@ -20,7 +20,7 @@ from chainlake.functions import (
 )
 from chainlake.functions.movetypes import type_args
 from chainlake.operators.dims import checked_broadcast, fence, pool_dim, token_decimals
-from chainlake.operators.events import EVENT_KEY, normalize_events
+from chainlake.operators.events import EVENT_KEY, dedupe_events, normalize_events
 from chainlake.operators.prices import price_asof
 from chainlake.operators.trades import attach_gas_fee, trade_id
 from chainlake import registry as R
@@ -296,14 +296,14 @@ def ledger_events(chain_events: DataFrame, handlers: list[Handler]) -> DataFrame
     cond = F.lit(False)
     for h in handlers:
         cond = cond | ((F.col("event_type") == h.topic) if h.exact else F.col("event_type").startswith(h.topic))
-    e = e.where(cond).dropDuplicates(EVENT_KEY).withColumn("handler", _tag(handlers))
+    e = dedupe_events(e.where(cond)).withColumn("handler", _tag(handlers))
     return e.where(is_json_object("parsed_json")).withColumn("p", F.from_json("parsed_json", LEDGER_PAYLOAD))
 
 
 def first_sibling(chain_events: DataFrame, sibling_type: str, fields: dict[str, str]) -> DataFrame:
     """Per transaction, the lowest-sequence event of an exact type and the
     named payload fields of it (the first sibling wins)."""
-    s = normalize_events(chain_events).where(F.col("event_type") == sibling_type).dropDuplicates(EVENT_KEY)
+    s = dedupe_events(normalize_events(chain_events).where(F.col("event_type") == sibling_type))
     schema = ", ".join(f"{f} string" for f in fields)
     s = s.withColumn("_sp", F.from_json("parsed_json", schema))
     best = F.min_by(F.struct(*[F.col("_sp")[f].alias(a) for f, a in fields.items()]), F.col("event_seq"))

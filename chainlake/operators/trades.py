@@ -12,7 +12,7 @@ from chainlake.functions import (
 )
 from chainlake.functions.movetypes import type_args
 from chainlake.operators.dims import checked_broadcast, fence, pool_dim, token_decimals
-from chainlake.operators.events import EVENT_KEY, normalize_events
+from chainlake.operators.events import EVENT_KEY, dedupe_events, normalize_events
 from chainlake.operators.quotes import attach_nearest_quote, base_token_assets, native_asset_quotes
 from chainlake.registry import CHAIN, NATIVE_DECIMALS, SWAP_EXCHANGES, SWAP_TOPICS
 
@@ -58,7 +58,7 @@ def swap_events(chain_events: DataFrame, handlers=None, dedupe: bool = True) ->
         cond = cond | F.col("event_type").startswith(t)
     e = e.where(cond)
     if dedupe:
-        e = e.dropDuplicates(EVENT_KEY)
+        e = dedupe_events(e)
     tag = None
     for h, t in topics.items():
         tag = F.when(F.col("event_type").startswith(t), h) if tag is None \
@@ -370,7 +370,7 @@ def rejected_events(chain_events: DataFrame, pools: DataFrame, routes: dict[str,
     cond = F.lit(False)
     for t in routes:
         cond = cond | F.col("event_type").startswith(t)
-    e = e.where(cond).dropDuplicates(EVENT_KEY)
+    e = dedupe_events(e.where(cond))
     pool_field = None
     for t, (_, fld) in routes.items():
         if fld is None:

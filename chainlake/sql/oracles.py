@@ -76,6 +76,7 @@ _FLAT_EVENTS = f"""
 
 FLATTEN_EVENTS_SQL = f"""
 SELECT DISTINCT ON (tx_digest, event_seq) * FROM ({_FLAT_EVENTS}) x
+ORDER BY tx_digest, event_seq, checkpoint, timestamp_ms, datekey, event_type, parsed_json
 """
 
 _CP_REASON = f"""CASE WHEN epoch IS NULL OR epoch = '' THEN 'missing_epoch'
@@ -102,6 +103,7 @@ _ACCEPTED = f"""
   SELECT DISTINCT ON (digest) * FROM ({_TX_REASONS}) r
   WHERE reject_reason IS NULL
     AND num IN (SELECT {_int('sequenceNumber')} FROM checkpoints WHERE ({_CP_REASON}) IS NULL)
+  ORDER BY digest, num, {_int('timestampMs')}, coalesce({_day('datekey')}, {_ms_to_date(_int('timestampMs'))})
 """
 
 CHAIN_ARCHIVE_BACKFILL_SQL = f"""
@@ -135,9 +137,10 @@ FROM ({_ACCEPTED}) a GROUP BY 1
 BUILD_EVENT_INDEX_SQL = f"""
 SELECT DISTINCT c.datekey AS date_key, c.digest AS checkpoint_digest, c.seq AS checkpoint_seq,
        e.tx_digest, e.event_seq, e.package_id, e.event_type
-FROM (SELECT DISTINCT ON (tx_digest, event_seq) * FROM ({_FLAT_EVENTS}) x) e
+FROM ({FLATTEN_EVENTS_SQL}) e
 JOIN (SELECT DISTINCT ON (seq) {_int('sequenceNumber')} AS seq, digest, datekey FROM checkpoints
-      WHERE digest IS NOT NULL AND {_int('sequenceNumber')} IS NOT NULL) c ON e.checkpoint = c.seq
+      WHERE digest IS NOT NULL AND {_int('sequenceNumber')} IS NOT NULL ORDER BY seq, digest, datekey) c
+  ON e.checkpoint = c.seq
 """
 
 CHECKPOINT_TRANSACTIONS_SQL = f"""
@@ -175,6 +178,7 @@ FILTER_TXS_BY_OBJECT_SQL = f"""
 SELECT DISTINCT ON (digest) digest, {_int('checkpoint')} AS checkpoint FROM transactions
 WHERE digest IS NOT NULL AND len(list_filter(objectChanges,
   lambda o: o.objectType = '0x2::coin::Coin' OR starts_with(o.objectType, '0x2::coin::Coin<'))) > 0
+ORDER BY digest, checkpoint
 """
 
 ASSIGN_DAY_PARTITIONS_SQL = f"""
@@ -295,13 +299,22 @@ SELECT CAST(row_number() OVER (ORDER BY tvl DESC NULLS FIRST, apy DESC NULLS FIR
 FROM vaults WHERE chain = 'SUI' AND CAST(timezone('UTC', synced_at) AS DATE) = DATE '2024-05-20'
 """
 
-_EVENTS = f"""
-  SELECT DISTINCT ON (tx_digest, event_seq) id.txDigest AS tx_digest, {_int('id.eventSeq')} AS event_seq,
-         {_int('checkpoint')} AS checkpoint, sender, type AS event_type, parsedJson AS parsed_json,
-         {_pos('timestampMs')} AS timestamp_ms, gasUsed AS gas_used
-  FROM chain_events
+def _events(cond: str = "true") -> str:
+    """Distinct events (one delivery per key, first by checkpoint, time,
+    type, payload, sender) among deliveries matching ``cond``."""
+    return f"""
+  SELECT DISTINCT ON (tx_digest, event_seq) * FROM (
+    SELECT id.txDigest AS tx_digest, {_int('id.eventSeq')} AS event_seq,
+           {_int('checkpoint')} AS checkpoint, sender, type AS event_type, parsedJson AS parsed_json,
+           {_pos('timestampMs')} AS timestamp_ms, gasUsed AS gas_used
+    FROM chain_events) d
+  WHERE {cond}
+  ORDER BY tx_digest, event_seq, checkpoint, timestamp_ms, event_type, parsed_json, sender
 """
 
+
+_EVENTS = _events()
+
 _POOLS = f"""
   SELECT DISTINCT ON (pool) pool, {_canon('token0')} AS token0, token0_decimal AS dec0,
          {_canon('token1')} AS token1, token1_decimal AS dec1 FROM pools
@@ -315,8 +328,8 @@ WITH e AS (
          json_extract_string(parsed_json, '$.atob') AS atob,
          {_raw("json_extract_string(parsed_json, '$.amount_in')")} AS ain,
          {_raw("json_extract_string(parsed_json, '$.amount_out')")} AS aout
-  FROM ({_EVENTS}) x
-  WHERE starts_with(event_type, '{CETUS}::pool::SwapEvent') AND {_json_ok('parsed_json')})
+  FROM ({_events(f"starts_with(event_type, '{CETUS}::pool::SwapEvent')")}) x
+  WHERE {_json_ok('parsed_json')})
 SELECT {_TRADE_TAIL},
        CASE WHEN atob = 'true' THEN p.token0 ELSE p.token1 END AS from_token_address,
        CASE WHEN atob = 'true' THEN p.token1 ELSE p.token0 END AS to_token_address,
@@ -336,8 +349,8 @@ WITH e AS (
          {_raw("json_extract_string(parsed_json, '$.amount_in')")} AS ain,
          {_raw("json_extract_string(parsed_json, '$.amount_out')")} AS aout,
          trim(regexp_extract(event_type, '<(.*)>', 1)) AS targ
-  FROM ({_EVENTS}) x
-  WHERE starts_with(event_type, '{KRIYA}::spot_dex::SwapEvent') AND {_json_ok('parsed_json')}),
+  FROM ({_events(f"starts_with(event_type, '{KRIYA}::spot_dex::SwapEvent')")}) x
+  WHERE {_json_ok('parsed_json')}),
 d AS (SELECT e.*, p.*, coalesce({_canon('targ')} = p.token0, false) AS fwd
       FROM e JOIN ({_POOLS}) p ON p.pool = e.pool WHERE ain IS NOT NULL AND aout IS NOT NULL)
 SELECT {_TRADE_TAIL},
@@ -360,8 +373,8 @@ WITH e AS (
          {_raw("json_extract_string(parsed_json, '$.amount_y_in')")} AS yin,
          {_raw("json_extract_string(parsed_json, '$.amount_x_out')")} AS xout,
          {_raw("json_extract_string(parsed_json, '$.amount_y_out')")} AS yout
-  FROM ({_EVENTS}) x
-  WHERE starts_with(event_type, '{FLOWX}::pair::Swapped') AND {_json_ok('parsed_json')}),
+  FROM ({_events(f"starts_with(event_type, '{FLOWX}::pair::Swapped')")}) x
+  WHERE {_json_ok('parsed_json')}),
 d AS (SELECT *, coalesce(CAST(xin AS DECIMAL(38,0)) > 0, false) AS fwd FROM e),
 s AS (SELECT *, CASE WHEN fwd THEN tx ELSE ty END AS f, CASE WHEN fwd THEN ty ELSE tx END AS t,
              CASE WHEN fwd THEN xin ELSE yin END AS rin, CASE WHEN fwd THEN yout ELSE xout END AS rout
@@ -389,7 +402,7 @@ _NATIVE_FEED = f"""
 """
 
 PRICE_ASOF_STAKE_SQL = f"""
-WITH e AS (SELECT * FROM ({_EVENTS}) x WHERE event_type = '{STAKE_REQUEST}' AND timestamp_ms IS NOT NULL),
+WITH e AS (SELECT * FROM ({_events(f"event_type = '{STAKE_REQUEST}' AND timestamp_ms IS NOT NULL")}) x),
 m AS (SELECT e.tx_digest, e.event_seq, e.parsed_json, e.timestamp_ms, f.timestamp AS fts, f.price, f.token_symbol
       FROM e ASOF LEFT JOIN ({_NATIVE_FEED}) f ON e.timestamp_ms >= f.timestamp)
 SELECT tx_digest, event_seq,
@@ -404,8 +417,8 @@ FROM m
 _QUOTES = f"SELECT * FROM ({LOAD_QUOTES_SQL}) q"
 
 NEAREST_QUOTE_SQL = f"""
-WITH e AS (SELECT tx_digest, event_seq, timestamp_ms FROM ({_EVENTS}) x
-           WHERE event_type = '{STAKE_REQUEST}' AND timestamp_ms IS NOT NULL),
+WITH e AS (SELECT tx_digest, event_seq, timestamp_ms
+           FROM ({_events(f"event_type = '{STAKE_REQUEST}' AND timestamp_ms IS NOT NULL")}) x),
 p AS (SELECT e.*, b.token_address, b.asset_id FROM e, base_tokens b),
 before AS (SELECT p.*, q.timestamp_ms AS bt, q.price AS bp FROM p
            ASOF LEFT JOIN ({_QUOTES}) q ON p.asset_id = q.asset_id AND p.timestamp_ms >= q.timestamp_ms),
@@ -420,8 +433,8 @@ FROM after
 """
 
 ATTACH_GAS_FEE_SQL = f"""
-WITH e AS (SELECT tx_digest, event_seq, timestamp_ms, gas_used, 0 AS k FROM ({_EVENTS}) x
-           WHERE timestamp_ms IS NOT NULL),
+WITH e AS (SELECT tx_digest, event_seq, timestamp_ms, gas_used, 0 AS k
+           FROM ({_events("timestamp_ms IS NOT NULL")}) x),
 nq AS (SELECT 0 AS k, timestamp_ms, max(price) AS price FROM ({_QUOTES}) q
        WHERE asset_id IN (SELECT asset_id FROM base_tokens WHERE {_canon('token_address')} = '0x2::sui::SUI')
        GROUP BY 2),
@@ -437,9 +450,8 @@ FROM p
 """
 
 LEDGER_STAKE_NATIVE_SQL = f"""
-WITH e AS (SELECT * FROM ({_EVENTS}) x
-           WHERE event_type IN ('{STAKE_REQUEST}', '0x3::validator::UnstakingRequestEvent')
-             AND {_json_ok('parsed_json')}),
+WITH e AS (SELECT * FROM ({_events(f"event_type IN ('{STAKE_REQUEST}', '0x3::validator::UnstakingRequestEvent')")}) x
+           WHERE {_json_ok('parsed_json')}),
 l AS (SELECT *, event_type = '{STAKE_REQUEST}' AS is_add,
              CASE WHEN event_type = '{STAKE_REQUEST}' THEN {_raw("json_extract_string(parsed_json, '$.amount')")}
                   ELSE CAST(CAST({_raw("json_extract_string(parsed_json, '$.principal_amount')")} AS DECIMAL(38,0))
@@ -461,7 +473,7 @@ FROM m
 """
 
 ROUTE_EVENTS_SQL = f"""
-SELECT tx_digest, event_seq, h.handler FROM ({_EVENTS}) e
+SELECT DISTINCT id.txDigest AS tx_digest, {_int('id.eventSeq')} AS event_seq, h.handler FROM chain_events e
 JOIN (VALUES ('cetus', '{CETUS}::pool::SwapEvent'),
              ('turbos', '0x91bfbc386a41afcfd9b2533058d7e915a1d3829089cc268ff4333d54d6339ca1::pool::SwapEvent'),
              ('kriya', '{KRIYA}::spot_dex::SwapEvent'), ('flowx_v2', '{FLOWX}::pair::Swapped'),
@@ -470,16 +482,16 @@ JOIN (VALUES ('cetus', '{CETUS}::pool::SwapEvent'),
              ('aftermath_pool', '{AFTERMATH_POOLS}::events::SwapEvent'),
              ('suiswap', '0x361dd589b98e8fcda9a7ee53b85efabef3569d00416640d2faa516e3801d7ffc::pool::SwapTokenEvent'),
              ('bluemove', '0xb24b6789e088b876afabca733bed2299fbc9e2d6369be4d1acfa17d8145454d9::swap::Swap_Event'))
-  h(handler, topic) ON starts_with(e.event_type, h.topic)
+  h(handler, topic) ON starts_with(e.type, h.topic)
 """
 
 REJECTED_EVENTS_SQL = f"""
-WITH e AS (SELECT * FROM ({_EVENTS}) x WHERE
+WITH e AS (SELECT * FROM ({_events(f"""
     starts_with(event_type, '{CETUS}::pool::SwapEvent')
  OR starts_with(event_type, '0x91bfbc386a41afcfd9b2533058d7e915a1d3829089cc268ff4333d54d6339ca1::pool::SwapEvent')
  OR starts_with(event_type, '{KRIYA}::spot_dex::SwapEvent')
  OR starts_with(event_type, '{NAVI}::lending::DepositEvent')
- OR starts_with(event_type, '{NAVI}::lending::BorrowEvent')),
+ OR starts_with(event_type, '{NAVI}::lending::BorrowEvent')""")}) x),
 types AS (SELECT DISTINCT id.txDigest AS tx, type FROM chain_events),
 r AS (SELECT tx_digest, event_seq, event_type,
   CASE WHEN NOT {_json_ok('parsed_json')} THEN 'bad_payload'
