@@ -13,11 +13,19 @@ from chainlake.functions import canonical_coin
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_COUNTS: dict[tuple[int, int], int] = {}
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast a dimension only after counting it; beyond the bound the
     join falls back to a shuffle (and adaptive execution may still pick a
-    broadcast at run time from real sizes)."""
-    n = df.count()
+    broadcast at run time from real sizes).  Counts are remembered per
+    session and plan, so a dimension used by several joins is counted
+    once."""
+    key = (id(df.sparkSession), df.semanticHash())
+    n = _COUNTS.get(key)
+    if n is None:
+        n = _COUNTS[key] = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 

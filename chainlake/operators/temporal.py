@@ -44,7 +44,8 @@ def nearest_asof(left: DataFrame, right: DataFrame, *, left_key: str, left_time:
     r = _bucketed(r, bucket_ms).select("_k", "_b", "_lo", "_hi", F.col("_t").alias("_match_t"), *carry)
 
     probe = left.join(bounds, left[left_key] == bounds["_bk"], "left") \
-        .withColumn("_probe", F.least(F.greatest(F.col(left_time), F.col("_first")), F.col("_last"))) \
+        .withColumn("_probe", F.when(F.col(left_time).isNotNull(), F.least(
+            F.greatest(F.col(left_time), F.col("_first")), F.col("_last")))) \
         .withColumn("_pb", F.floor(F.col("_probe") / bucket_ms).cast("bigint")) \
         .drop("_first", "_last")
     cond = (probe["_bk"] == r["_k"]) & (probe["_pb"] == r["_b"]) \
