@@ -16,7 +16,7 @@ EVENT_ORDER = ["checkpoint", "timestamp_ms", "event_type", "parsed_json", "sende
 def dedupe_events(events: DataFrame) -> DataFrame:
     """One row per (tx_digest, event_seq) of normalized events."""
     from chainlake.operators.dims import first_per_key
-    return first_per_key(events, EVENT_KEY, EVENT_ORDER)
+    return first_per_key(events, EVENT_KEY, [c for c in EVENT_ORDER if c in events.columns])
 
 
 def normalize_events(chain_events: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def checkpoint_range(chain_events: DataFrame, lo: int, hi: int | None = None) ->
     e = normalize_events(chain_events).where(F.col("checkpoint") > lo)
     if hi is not None:
         e = e.where(F.col("checkpoint") < hi)
-    return dedupe_events(e).select("tx_digest", "event_seq", "checkpoint")
+    return dedupe_events(e.select("tx_digest", "event_seq", "checkpoint"))
 
 
 def assign_day_partitions(chain_events: DataFrame) -> DataFrame:

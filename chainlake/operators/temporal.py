@@ -80,3 +80,29 @@ def backward_asof(left: DataFrame, right: DataFrame, *, left_key: str, left_time
     cond = (probe[left_key] == r["_k"]) & (probe["_pb"] == r["_b"]) \
         & (probe[left_time] >= r["_lo"]) & (probe[left_time] <= r["_hi"])
     return probe.join(r, cond, "left").drop("_k", "_b", "_lo", "_hi", "_pb")
+
+
+def nearest_asof_series(left: DataFrame, right: DataFrame, *, left_time: str, right_time: str,
+                        carry: list[str], bucket_ms: int = HOUR_MS) -> DataFrame:
+    """``nearest_asof`` against a single series (one asset's quotes).
+
+    The series' first and last times are two scalars read from a small
+    aggregate, so probes are clamped with literals and the join is an
+    equi-join on the time bucket alone: no constant join key for the
+    optimizer to fold into a cartesian product."""
+    r = right.select(F.col(right_time).alias("_t"), *carry)
+    first, last = r.agg(F.min("_t"), F.max("_t")).first()
+    if first is None:
+        out = left
+        for c in carry:
+            out = out.withColumn(c, F.lit(None).cast(right.schema[c].dataType))
+        return out.withColumn("_match_t", F.lit(None).cast("bigint"))
+    w = Window.orderBy("_t")
+    r = r.withColumn("_prev", F.lag("_t").over(w)).withColumn("_next", F.lead("_t").over(w))
+    r = r.withColumn("_lo", F.coalesce(F.floor((F.col("_prev") + F.col("_t")) / 2) + 1, F.col("_t"))) \
+        .withColumn("_hi", F.coalesce(F.floor((F.col("_t") + F.col("_next")) / 2), F.col("_t")))
+    r = _bucketed(r, bucket_ms).select("_b", "_lo", "_hi", F.col("_t").alias("_match_t"), *carry)
+    probe = left.withColumn("_probe", F.least(F.greatest(F.col(left_time), F.lit(first)), F.lit(last))) \
+        .withColumn("_pb", F.floor(F.col("_probe") / bucket_ms).cast("bigint"))
+    cond = (probe["_pb"] == r["_b"]) & (probe["_probe"] >= r["_lo"]) & (probe["_probe"] <= r["_hi"])
+    return probe.join(r, cond, "left").drop("_b", "_lo", "_hi", "_probe", "_pb")

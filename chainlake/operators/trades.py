@@ -288,17 +288,19 @@ def attach_gas_fee(df: DataFrame, base_tokens: DataFrame, quotes: DataFrame,
                    time_col: str = "timestamp_ms", gas_col: str = "gas_used") -> DataFrame:
     """native_price = nearest native quote to the row's time (0 without
     quotes); fee = all gas entries (rebate added) / 1e9 × that price,
-    repeated on every row of a transaction."""
+    repeated on every row of a transaction.  The native series is one
+    asset's quotes: windowing it alone is a single ordered pass over a
+    table that grows with time (288 points a day), not with events."""
+    from chainlake.operators.temporal import nearest_asof_series
     nq = native_asset_quotes(base_tokens, quotes).groupBy("timestamp_ms") \
-        .agg(F.max("price").alias("price")).withColumn("asset_id", F.lit(0))
-    d = df.withColumn("_native", F.lit(0)).withColumn("_gas_raw", gas_total(gas_col))
-    out = attach_nearest_quote(d, nq, asset_col="_native", time_col=time_col,
-                               price_alias="_np", time_alias="_nq_ms")
+        .agg(F.max("price").alias("_np"))
+    d = df.withColumn("_gas_raw", gas_total(gas_col))
+    out = nearest_asof_series(d, nq, left_time=time_col, right_time="timestamp_ms", carry=["_np"])
     price = F.coalesce(F.col("_np"), F.lit(0.0))
     return out.withColumn("gas_raw", F.col("_gas_raw")) \
         .withColumn("native_price", price) \
         .withColumn("fee", F.col("_gas_raw").cast("double") / 1e9 * price) \
-        .drop("_gas_raw", "_np", "_nq_ms", "_native")
+        .drop("_gas_raw", "_np", "_match_t")
 
 
 def trade_id(chain: Column, tx_hash: Column, log_index: Column, leg: Column | None = None) -> Column:
