@@ -103,18 +103,25 @@ def upsert_partitioned(spark: SparkSession, path: str, updates: DataFrame, keys:
     of those days whose key has no update stay, updates replace or add
     rows, and columns new in the updates are added (null in old rows).
     Untouched days are left on disk as they are.  Keys are assumed to
-    stay within one day, as event locators do."""
+    stay within one day, as event locators do.  Partition values keep the
+    column's own type (no inference turns day text into dates)."""
+    from pyspark.sql.types import StructType
     updates = updates.dropDuplicates(keys)
+    current_schema = spark.read.parquet(path).schema
+    fields = {f.name: f for f in current_schema.fields}
+    for f in updates.schema.fields:
+        fields[f.name] = f
+    schema = StructType(list(fields.values()))
     days = updates.select(day_col).distinct()
-    current = spark.read.parquet(path)
+    current = spark.read.schema(schema).parquet(path)
     touched = current.join(days, day_col, "left_semi")
     kept = touched.join(updates.select(*keys), keys, "left_anti")
     merged = kept.unionByName(updates, allowMissingColumns=True)
     staged = f"{path.rstrip('/')}__staged"
     merged.write.mode("overwrite").partitionBy(day_col).parquet(staged)
     _dynamic(spark)
-    spark.read.parquet(staged).write.mode("overwrite").partitionBy(day_col).parquet(path)
-    return spark.read.parquet(path)
+    spark.read.schema(schema).parquet(staged).write.mode("overwrite").partitionBy(day_col).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def append_new(spark: SparkSession, path: str, rows: DataFrame, keys: list[str]) -> DataFrame:
