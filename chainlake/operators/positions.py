@@ -239,3 +239,15 @@ def stake_as_portfolio(stakes: DataFrame) -> DataFrame:
 def lp_as_portfolio(lp: DataFrame) -> DataFrame:
     return lp.select("owner", "protocol", "type", "position", "pool", "tokens", "value",
                      F.lit("").alias("tag"), F.lit(True).alias("claimable"), "share")
+
+
+def lp_balances_from_ledger(ledger: DataFrame, pools: DataFrame) -> DataFrame:
+    """LP coin balances reconstructed from a liquidity ledger: per owner
+    and pool, LP minted by adds minus LP burned by removes, as the pool's
+    LP coin type.  Only positive balances are kept."""
+    signed = F.when(F.col("action") == "Add", F.col("lp_amount")) \
+        .when(F.col("action") == "Remove", -F.col("lp_amount")).otherwise(F.lit(0.0))
+    net = ledger.groupBy("owner", "pool").agg(F.sum(signed.cast("decimal(38,0)")).alias("net")) \
+        .where(F.col("net") > 0)
+    lp = checked_broadcast(pools.select("pool", F.col("lp_type").alias("coin_type")).dropDuplicates(["pool"]))
+    return net.join(lp, "pool").select("owner", "coin_type", F.col("net").cast("string").alias("balance"))

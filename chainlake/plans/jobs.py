@@ -533,16 +533,23 @@ def wallet_net_worth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def positions_amm(spark: SparkSession, root: str) -> DataFrame:
-    """Spot-DEX LP positions from LP coins held in wallets."""
-    lake = Lake(spark, root)
-    return pos.value_lp_positions(lake.coin_objects, lake.pools, lake.tokens, lake.price_feeds,
+    """Spot-DEX LP positions: LP balances rebuilt from the AMM liquidity
+    ledger (minted minus burned), valued pro rata of the pool reserves."""
+    lake, args = _ledger_inputs(spark, root)
+    ledger = L.ledger_amm(*args, protocols=["Kriya"], with_gas=False)
+    holdings = pos.lp_balances_from_ledger(ledger, lake.pools)
+    return pos.value_lp_positions(holdings, lake.pools, lake.tokens, lake.price_feeds,
                                   POSITIONS_AS_OF, "Kriya", "Kriya", "AMM")
 
 
 def positions_cfmm(spark: SparkSession, root: str) -> DataFrame:
-    """Multi-asset pool LP positions from LP coins held in wallets."""
-    lake = Lake(spark, root)
-    return pos.value_lp_positions(lake.coin_objects, lake.pools, lake.tokens, lake.price_feeds,
+    """Multi-asset pool LP positions: LP balances rebuilt from the CFMM
+    ledger, each pool coin times balance over LP supply."""
+    lake, args = _ledger_inputs(spark, root)
+    ledger = L.ledger_cfmm(lake.chain_events, lake.tokens, lake.price_feeds, lake.base_tokens, args[-1],
+                           with_gas=False)
+    holdings = pos.lp_balances_from_ledger(ledger, lake.pools)
+    return pos.value_lp_positions(holdings, lake.pools, lake.tokens, lake.price_feeds,
                                   POSITIONS_AS_OF, "AftermathFinance", "AftermathFinance", "CFMM")
 
 
@@ -552,3 +559,33 @@ def position_pnl(spark: SparkSession, root: str) -> DataFrame:
     ledger = _clmm_ledger(spark, root)
     return pos.position_pnl(valued, pos.position_cost_basis(ledger),
                             pos.position_income(ledger, _gas_by_tx(lake)))
+
+
+# ---------------------------------------------------------------- user indexers
+
+GAME_PACKAGE = "0x725feb4ea245cfbc7d24c372e20722829cdb4b8a70620802347428a07b0b8bb2"
+
+
+def run_indexer(spark: SparkSession, root: str) -> DataFrame:
+    """Two user handlers, both over whole tables: game results from
+    'arena::Played' events, and the coin balance changes of transactions
+    that touch coin objects, unioned into one long output."""
+    from chainlake.operators.indexer import IndexerSpec, run_indexer as run
+    lake = Lake(spark, root)
+    played = IndexerSpec(
+        name="arena_scores", prefixes=(f"{GAME_PACKAGE}::arena::Played",),
+        payload_ddl="player string, score string, note string",
+        columns={"subject": lambda p: p["player"], "value": lambda p: as_long(p["score"]).cast("double"),
+                 "detail": lambda p: p["note"]})
+    coins = IndexerSpec(
+        name="coin_moves", object_types=("0x2::coin::Coin",),
+        columns={"subject": lambda t: F.get_json_object(t["transaction"]["data"], "$.sender"),
+                 "value": lambda t: F.aggregate(t["balanceChanges"], F.lit(0.0),
+                                                lambda acc, b: acc + F.abs(as_long(b["amount"]).cast("double"))),
+                 "detail": lambda t: F.array_join(F.array_distinct(t["balanceChanges"]["coinType"]), ",")})
+    a = run(lake.chain_events, played).select(F.lit("arena_scores").alias("handler"),
+                                              F.col("tx_digest").alias("key"), "checkpoint", "subject",
+                                              "value", "detail")
+    b = run(lake.transactions, coins).select(F.lit("coin_moves").alias("handler"), F.col("digest").alias("key"),
+                                             "checkpoint", "subject", "value", "detail")
+    return a.unionByName(b)
