@@ -597,12 +597,35 @@ def ledger_cfmm(chain_events, tokens, price_feeds, base_tokens, quotes, with_gas
 LEDGER_TABLES = ("defi_clmm_lp", "defi_amm_lp", "defi_cfmm_lp", "defi_lending", "defi_stake")
 
 
-def defi_ledgers(chain_events, pools, tokens, price_feeds, base_tokens, quotes) -> dict[str, DataFrame]:
-    """All 45 handlers into the five ledgers."""
+def priced_two_leg_events(chain_events, pools, tokens, price_feeds, base_tokens, quotes,
+                          with_gas=True) -> DataFrame:
+    """Every two-leg handler (CLMM, AMM, lending, stake) decoded, scaled,
+    priced and gas-charged in one pass, tagged with its ledger."""
+    hs = [h for h in HANDLERS if h.ledger != CFMM and h.name != "aftermath_harvest"]
+    e = two_leg_ledger(chain_events, pools, tokens, price_feeds, base_tokens, quotes, hs, with_gas)
+    return e.withColumn("_ledger", _case(hs, lambda h: F.lit(h.ledger), F.lit(None).cast("string")))
+
+
+def split_ledgers(priced: DataFrame, chain_events, tokens, price_feeds, base_tokens, quotes,
+                  with_gas=True) -> dict[str, DataFrame]:
+    """The five ledger tables from the shared priced events (plus the
+    multi-asset and per-reward-token handlers, which have their own
+    shapes)."""
+    def part(ledger):
+        return priced.where(F.col("_ledger") == ledger)
+    stake = finish_lending(part(STAKE), stake=True).withColumn("leg", F.lit(0)).unionByName(
+        harvest_rewards(chain_events, tokens, price_feeds, base_tokens, quotes, with_gas))
     return {
-        "defi_clmm_lp": ledger_clmm(chain_events, pools, tokens, price_feeds, base_tokens, quotes),
-        "defi_amm_lp": ledger_amm(chain_events, pools, tokens, price_feeds, base_tokens, quotes),
-        "defi_cfmm_lp": ledger_cfmm(chain_events, tokens, price_feeds, base_tokens, quotes),
-        "defi_lending": ledger_lending(chain_events, pools, tokens, price_feeds, base_tokens, quotes),
-        "defi_stake": ledger_stake(chain_events, pools, tokens, price_feeds, base_tokens, quotes),
+        "defi_clmm_lp": finish_clmm(part(CLMM)),
+        "defi_amm_lp": finish_amm(part(AMM)),
+        "defi_cfmm_lp": ledger_cfmm(chain_events, tokens, price_feeds, base_tokens, quotes, with_gas),
+        "defi_lending": finish_lending(part(LENDING)),
+        "defi_stake": stake,
     }
+
+
+def defi_ledgers(chain_events, pools, tokens, price_feeds, base_tokens, quotes) -> dict[str, DataFrame]:
+    """All 45 handlers into the five ledgers; the two-leg handlers share
+    one decoding pass."""
+    priced = priced_two_leg_events(chain_events, pools, tokens, price_feeds, base_tokens, quotes)
+    return split_ledgers(priced, chain_events, tokens, price_feeds, base_tokens, quotes)

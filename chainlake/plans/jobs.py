@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -480,15 +481,21 @@ LEDGER_SUMMARY = ["ledger", "id", "tx_hash", "log_index", "owner", "position", "
 def defi_ledgers(spark: SparkSession, root: str) -> DataFrame:
     """All 45 handlers into the five ledgers, appended to ledger tables
     under one folder; returns the rows of all five in one long shape
-    (ledger name, common columns, the full row as JSON)."""
-    _, args = _ledger_inputs(spark, root)
+    (ledger name, common columns, the full row as JSON).  The shared
+    decoded events are persisted (memory, spilling to disk) for the five
+    writes and released after them."""
+    lake, args = _ledger_inputs(spark, root)
     out = work_path(spark, "ledgers")
+    priced = L.priced_two_leg_events(*args).persist(StorageLevel.MEMORY_AND_DISK)
+    tables = L.split_ledgers(priced, lake.chain_events, lake.tokens, lake.price_feeds, lake.base_tokens,
+                             args[-1])
     parts = []
-    for name, df in L.defi_ledgers(*args).items():
+    for name, df in tables.items():
         df.limit(0).write.parquet(f"{out}/{name}")
         stored = lake_io.append_new(spark, f"{out}/{name}", df, ["id"])
         parts.append(stored.select(F.lit(name).alias("ledger"), *LEDGER_SUMMARY[1:-1],
                                    F.to_json(F.struct(*stored.columns)).alias("row")))
+    priced.unpersist()
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
@@ -589,3 +596,22 @@ def run_indexer(spark: SparkSession, root: str) -> DataFrame:
     b = run(lake.transactions, coins).select(F.lit("coin_moves").alias("handler"), F.col("digest").alias("key"),
                                              "checkpoint", "subject", "value", "detail")
     return a.unionByName(b)
+
+
+# ---------------------------------------------------------------- nfts
+
+def _nfts(spark: SparkSession, root: str) -> DataFrame:
+    from chainlake.operators import nft
+    lake = Lake(spark, root)
+    objects = nft.object_snapshot(lake.transactions)
+    displays = nft.display_fields(ev.normalize_events(lake.chain_events))
+    return nft.nft_inventory(objects, displays)
+
+
+def nft_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return _nfts(spark, root)
+
+
+def nft_collections(spark: SparkSession, root: str) -> DataFrame:
+    from chainlake.operators import nft
+    return nft.nft_collections(_nfts(spark, root))

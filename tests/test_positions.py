@@ -79,3 +79,16 @@ def test_cost_basis_income_and_net_worth(spark):
     nw = {r.owner: r for r in pos.wallet_net_worth(holdings, clmm).collect()}
     assert (nw["o"].total_usd, nw["o"].n_objects, nw["o"].n_positions) == (14.0, 2, 1)
     assert (nw["z"].holdings_usd, nw["w"].positions_usd) == (0.0, 0.0)
+
+
+def test_nft_collections_rules(spark):
+    from chainlake.operators.nft import nft_collections
+    nfts = spark.createDataFrame(
+        [("o", "0x2", "0xm::c::Fud", "Fuddies #9999", "ipfs://X"),
+         ("o", "0x1", "0xm::c::Fud", "Fuddies #1", "https://img/1")],
+        "owner string, object_id string, type string, name string, image_url string")
+    r = nft_collections(nfts).first()
+    assert r.collection_name == "Fuddies " and r.image == "https://img/1" and r.n_items == 2
+    assert [i.token_id for i in r.items] == ["1", "9999"] and r.floor_price == 0.0
+    one = nft_collections(nfts.where("object_id = '0x2'")).first()
+    assert one.image == "https://ipfs.io/ipfs/X"
