@@ -26,6 +26,9 @@ SWAP_PAYLOAD = ", ".join([f"{f} string" for f in (
         "types_in", "types_out", "amounts_in", "amounts_out")])
 
 POOL_HANDLERS = ("cetus", "turbos", "kriya", "flowx_v3")
+# Blocks a trailing VWAP looks back over, and the donors it keeps per height.
+VWAP_WINDOW_BLOCKS = 5
+VWAP_TOP_K = 10
 
 TRADE_COLUMNS = [
     "block", "tx_hash", "log_index", "from_token_address", "to_token_address", "sender_address",
@@ -220,8 +223,8 @@ def _vwap(donors: DataFrame, token_col: str, qty_col: str, window_blocks: int, t
         F.count(F.lit(1)).alias("n_donors"))
 
 
-def trailing_vwap(trades: DataFrame, side: str = "out", window_blocks: int = 5,
-                  top_k: int = 10) -> DataFrame:
+def trailing_vwap(trades: DataFrame, side: str = "out", window_blocks: int = VWAP_WINDOW_BLOCKS,
+                  top_k: int = VWAP_TOP_K) -> DataFrame:
     """Fallback unit price per token and block from valued trades on one
     side: 'out' prices the bought token by usd / quantity out, 'in' the
     sold token by usd / quantity in."""
@@ -251,8 +254,8 @@ def quote_value(trades: DataFrame, base_tokens: DataFrame, quotes: DataFrame) ->
     return t.withColumn("quote_usd", usd).drop("a_in", "a_out", "quote_asset", "quote_price", "quote_ms")
 
 
-def apply_fallback(quoted: DataFrame, donors: DataFrame, window_blocks: int = 5,
-                   top_k: int = 10) -> DataFrame:
+def apply_fallback(quoted: DataFrame, donors: DataFrame, window_blocks: int = VWAP_WINDOW_BLOCKS,
+                   top_k: int = VWAP_TOP_K) -> DataFrame:
     """Value trades without a base token: bought-side VWAP × quantity out,
     else sold-side VWAP × quantity in, else 0; quote-valued trades keep
     their quote value."""
@@ -275,7 +278,7 @@ def apply_fallback(quoted: DataFrame, donors: DataFrame, window_blocks: int = 5,
 
 
 def value_trades(trades: DataFrame, base_tokens: DataFrame, quotes: DataFrame,
-                 window_blocks: int = 5, top_k: int = 10) -> DataFrame:
+                 window_blocks: int = VWAP_WINDOW_BLOCKS, top_k: int = VWAP_TOP_K) -> DataFrame:
     """USD value of every decoded swap (one hop: VWAP donors are the
     quote-valued trades, so the result does not depend on arrival order)."""
     quoted = quote_value(trades, base_tokens, quotes)
@@ -404,7 +407,8 @@ def rejected_events(chain_events: DataFrame, pools: DataFrame, routes: dict[str,
 
 
 def propagate_fallback(decoded: DataFrame, base_tokens: DataFrame, quotes: DataFrame,
-                       max_rounds: int = 10, window_blocks: int = 5, top_k: int = 10) -> DataFrame:
+                       max_rounds: int = 10, window_blocks: int = VWAP_WINDOW_BLOCKS,
+                       top_k: int = VWAP_TOP_K) -> DataFrame:
     """Multi-hop trailing-VWAP valuation: each round, trades valued in the
     previous round (by quote or fallback) donate to the next, until no
     trade's value changes or ``max_rounds`` is reached.  Every round is a

@@ -350,10 +350,19 @@ def _head(lake: Lake) -> tuple[int, int]:
 
 
 def price_feed_tick(spark: SparkSession, root: str) -> DataFrame:
-    """The flagship tick at the chain head."""
+    """The flagship tick at the chain head.
+
+    Only the blocks the tick can use are decoded: its own window of
+    checkpoints and the trailing-VWAP lookback before it.  The event filter
+    sits under the dedupe and the decoders, so a tick costs the same on a
+    week of history as on years of it."""
     lake = Lake(spark, root)
     head, head_ms = _head(lake)
-    return pr.price_feed_tick(_valued(spark, root), lake.tokens, head, head_ms)
+    lo = head - pr.HEAD_WINDOW - (tr.VWAP_WINDOW_BLOCKS - 1)
+    events = lake.chain_events.where(as_long("checkpoint").between(lo, head))
+    decoded = tr.swaps(events, lake.pools, lake.tokens)
+    valued = tr.value_trades(decoded, lake.base_tokens, _quotes(lake))
+    return pr.price_feed_tick(valued, lake.tokens, head, head_ms)
 
 
 def price_feed_history(spark: SparkSession, root: str) -> DataFrame:
