@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from chainlake.functions import canonical_coin, raw_digits, scale_raw
 from chainlake.functions.movetypes import type_args
 from chainlake.operators.dims import checked_broadcast, token_decimals
-from chainlake.operators.prices import price_asof
-from chainlake.registry import CETUS_COIN, NATIVE_COIN, SCA_COIN
+from chainlake.operators.prices import feed_prices, latest_price_at
+from chainlake.registry import CETUS_COIN, CHAIN, NATIVE_COIN, SCA_COIN
 
 Q64 = float(2 ** 64)
 E36 = 1e36
@@ -27,8 +27,14 @@ def _raw(c: str) -> Column:
 
 
 def _priced(df: DataFrame, price_feeds: DataFrame, token_col: str, as_of_ms: int, prefix: str) -> DataFrame:
-    return price_asof(df.withColumn("_as_of", F.lit(as_of_ms).cast("bigint")), price_feeds,
-                      token_col=token_col, time_col="_as_of", prefix=prefix).drop("_as_of")
+    """Adds ``{prefix}price``: the token's latest published price at or
+    before ``as_of``, of any age (0 when it never had one).  The latest
+    price table has one row per token, so it is a bounded dimension."""
+    latest = latest_price_at(feed_prices(price_feeds).select(
+        F.lit(CHAIN).alias("chain"), F.col("coin").alias("token_address"), "id", "price", "timestamp"), as_of_ms)
+    p = checked_broadcast(latest.select(F.col("token_address").alias("_pc"), F.col("price").alias("_pp")))
+    out = df.join(p, F.col(token_col) == F.col("_pc"), "left")
+    return out.withColumn(f"{prefix}price", F.coalesce("_pp", F.lit(0.0))).drop("_pc", "_pp")
 
 
 def _scaled(df: DataFrame, tokens: DataFrame, coin_col: str, raw_col: str, out: str) -> DataFrame:
@@ -149,18 +155,49 @@ def positions_cfmm_farm(stakes: DataFrame, pool_state: DataFrame, rewards: DataF
                       "rewards", end.alias("end_time"), F.lit("Staking").alias("tag"))
 
 
-def positions_indexed_lending(balances: DataFrame, reserves: DataFrame, tokens: DataFrame,
+def lending_balances_from_ledger(ledger: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Principal balances per wallet, coin and side rebuilt from a lending
+    ledger: supplied = deposits − withdrawals, borrowed = borrows −
+    repayments, in raw units of the coin (the ledger's amounts × 10^
+    decimals).  Returns (owner, coin_type, side, scaled_balance) with the
+    balance as digits, the shape of an index-scaled balance snapshot."""
+    flows = ledger.select("owner", F.explode(F.array(
+        F.struct(F.col("token_input").alias("coin"), F.lit("supply").alias("side"),
+                 F.when(F.col("action") == "Add", F.col("token_input_quality")).alias("q")),
+        F.struct(F.col("token_output").alias("coin"), F.lit("supply").alias("side"),
+                 F.when(F.col("action") == "Remove", -F.col("token_output_quality")).alias("q")),
+        F.struct(F.col("token_output").alias("coin"), F.lit("borrow").alias("side"),
+                 F.when(F.col("action") == "Borrow", F.col("token_output_quality")).alias("q")),
+        F.struct(F.col("token_input").alias("coin"), F.lit("borrow").alias("side"),
+                 F.when(F.col("action") == "Repay", -F.col("token_input_quality")).alias("q")))).alias("f")) \
+        .where(F.col("f.q").isNotNull() & (F.col("f.coin") != "")) \
+        .select("owner", canonical_coin("f.coin").alias("coin"), "f.side", "f.q")
+    net = flows.groupBy("owner", "coin", "side").agg(F.sum("q").alias("units"))
+    dec = checked_broadcast(token_decimals(tokens))
+    net = net.join(dec, "coin", "left").withColumn(
+        "raw", F.round(F.col("units") * F.pow(10.0, F.coalesce("decimals", F.lit(9)))).cast("decimal(38,0)"))
+    return net.where(F.col("raw") > 0).select("owner", F.col("coin").alias("coin_type"), "side",
+                                              F.col("raw").cast("string").alias("scaled_balance"))
+
+
+def positions_indexed_lending(balances: DataFrame, reserves: DataFrame | None, tokens: DataFrame,
                               price_feeds: DataFrame, as_of_ms: int) -> DataFrame:
     """Index-scaled lending: amount = scaled balance × supply or borrow
     index / 1e36 (computed in doubles; u128 products overflow decimals).
-    A wallet with any borrow lists its borrows, each with all its supplies
-    as collateral input; otherwise it lists its supplies.  Health is the
-    protocol feed's placeholder 10."""
+    Without a reserve snapshot (``reserves`` None) every index is 1e36, so
+    principal balances are valued as they stand.  A wallet with any borrow
+    lists its borrows, each with all its supplies as collateral input;
+    otherwise it lists its supplies.  Health is the protocol feed's
+    placeholder 10."""
     b = balances.withColumn("coin", canonical_coin("coin_type"))
-    r = reserves.select(canonical_coin("coin_type").alias("coin"), "supply_index", "borrow_index")
-    b = b.join(checked_broadcast(r), "coin", "left")
-    index = F.when(F.col("side") == "borrow", F.col("borrow_index")).otherwise(F.col("supply_index"))
-    b = b.withColumn("raw_amount", _raw("scaled_balance").cast("double") * index.try_cast("double") / E36)
+    if reserves is None:
+        index = F.lit(E36)
+    else:
+        r = reserves.select(canonical_coin("coin_type").alias("coin"), "supply_index", "borrow_index")
+        b = b.join(checked_broadcast(r), "coin", "left")
+        index = F.when(F.col("side") == "borrow", F.col("borrow_index")).otherwise(F.col("supply_index")) \
+            .try_cast("double")
+    b = b.withColumn("raw_amount", _raw("scaled_balance").cast("double") * index / E36)
     dec = checked_broadcast(token_decimals(tokens))
     b = b.join(dec, "coin", "left").withColumn("amount", F.col("raw_amount") / F.pow(10.0, F.coalesce("decimals", F.lit(9))))
     b = _priced(b, price_feeds, "coin", as_of_ms, "_").withColumn("value", F.col("amount") * F.col("_price"))

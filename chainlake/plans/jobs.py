@@ -569,6 +569,18 @@ def positions_cfmm(spark: SparkSession, root: str) -> DataFrame:
                                   POSITIONS_AS_OF, "AftermathFinance", "AftermathFinance", "CFMM")
 
 
+def positions_indexed_lending(spark: SparkSession, root: str) -> DataFrame:
+    """Indexed-balance lending positions: principal balances rebuilt from
+    the protocol's ledger (deposits − withdrawals, borrows − repayments);
+    the lake holds no reserve-index snapshot, so indices are 1."""
+    from chainlake.operators import protocol_positions as pp
+    lake, args = _ledger_inputs(spark, root)
+    ledger = L.ledger_lending(*args, protocols=["Navi"], with_gas=False)
+    balances = pp.lending_balances_from_ledger(ledger, lake.tokens)
+    return pp.positions_indexed_lending(balances, None, lake.tokens, lake.price_feeds, POSITIONS_AS_OF) \
+        .select("owner", "protocol", "type", "position", "input", "tokens", "value", "health")
+
+
 def position_pnl(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     valued = pos.positions_clmm(lake.clmm_positions, lake.pools, lake.price_feeds, POSITIONS_AS_OF)

@@ -80,3 +80,25 @@ def test_dividend_stake(spark, market):
     r = pp.positions_dividend_stake(locks, divs, feed, tokens, AS_OF).first()
     assert r.tokens[0].amount == 4.0 and r.rewards[0].amount == pytest.approx(1.5)
     assert r.value == pytest.approx(4.0 * 0.5 + 1.5 * 2.0)
+
+
+def test_lending_balances_from_ledger(spark, market):
+    feed, tokens = market
+    cols = ("owner string, action string, token_input string, token_input_quality double, "
+            "token_output string, token_output_quality double")
+    ledger = spark.createDataFrame([
+        ("w1", "Add", A, 5.0, "", 0.0), ("w1", "Add", "0xaaa::a::A", 1.5, "", 0.0),
+        ("w1", "Remove", "", 0.0, A, 2.0), ("w1", "Borrow", "", 0.0, A, 1.0),
+        ("w1", "Repay", A, 0.25, "", 0.0),
+        ("w2", "Add", A, 1.0, "", 0.0), ("w2", "Remove", "", 0.0, A, 1.0),
+        ("w3", "Add", "", None, "", 0.0), ("w3", "Borrow", "", 0.0, R.NATIVE_COIN, 2.0)], cols)
+    got = {(r.owner, r.coin_type, r.side): r.scaled_balance
+           for r in pp.lending_balances_from_ledger(ledger, tokens).collect()}
+    # Brute force: signed flows per (owner, coin, side) in raw units (A has 3 decimals, SUI 9).
+    assert got == {("w1", A, "supply"): "4500", ("w1", A, "borrow"): "750",
+                   ("w3", R.NATIVE_COIN, "borrow"): "2000000000"}
+    pos = pp.positions_indexed_lending(pp.lending_balances_from_ledger(ledger, tokens), None, tokens, feed, AS_OF)
+    rows = {(r.owner, r.type): r for r in pos.collect()}
+    assert set(rows) == {("w1", "Borrow"), ("w3", "Borrow")}
+    assert rows[("w1", "Borrow")].input[0].amount == pytest.approx(4.5)
+    assert rows[("w1", "Borrow")].value == pytest.approx(-0.75 * 2.0)
