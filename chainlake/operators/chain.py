@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chainlake.functions import (
     as_long, base_type, gas_total, is_json_object, positive_long, type_args, valid_day,
 )
-from chainlake.functions.bloom import WORDS, bloom_hex, key_bits, package_key_bits, text_key_bits
+from chainlake.functions.bloom import WORDS, bloom_hex, key_bits, kind_key_bits
 
 from chainlake.operators.dims import first_per_key
 
@@ -186,19 +186,15 @@ def checkpoint_blooms(checkpoints: DataFrame, events: DataFrame) -> DataFrame:
     no events get all-zero filters."""
     numbers = checkpoints.select(as_long("sequenceNumber").alias("checkpoint_seq")) \
         .where(F.col("checkpoint_seq").isNotNull()).distinct()
-    keyed = events.select(F.col("checkpoint").alias("checkpoint_seq"),
-                          F.col("event_type"), F.col("package_id"))
-    type_bits = keyed.select("event_type").distinct().where(F.col("event_type").isNotNull()) \
-        .withColumn("bits", text_key_bits("event_type"))
-    pkg_bits = keyed.select("package_id").distinct().where(F.col("package_id").isNotNull()) \
-        .withColumn("bits", package_key_bits("package_id"))
-    set_bits = keyed.select("checkpoint_seq", "event_type").distinct() \
-        .join(type_bits, "event_type") \
-        .select("checkpoint_seq", F.lit(0).alias("kind"), F.explode("bits").alias("bit")) \
-        .unionByName(
-            keyed.select("checkpoint_seq", "package_id").distinct()
-            .join(pkg_bits, "package_id")
-            .select("checkpoint_seq", F.lit(1).alias("kind"), F.explode("bits").alias("bit")))
+    # One scan of the events: distinct (checkpoint, kind, key) pairs, whose
+    # shuffle also serves the distinct keys that are hashed.
+    pairs = events.select(F.col("checkpoint").alias("checkpoint_seq"), F.inline(F.array(
+        F.struct(F.lit(0).alias("kind"), F.col("event_type").alias("key")),
+        F.struct(F.lit(1).alias("kind"), F.col("package_id").alias("key"))))) \
+        .where(F.col("key").isNotNull()).distinct()
+    hashed = pairs.select("kind", "key").distinct().withColumn("bits", kind_key_bits("kind", "key"))
+    set_bits = pairs.join(hashed, ["kind", "key"]) \
+        .select("checkpoint_seq", "kind", F.explode("bits").alias("bit"))
     set_bits = set_bits.withColumn("word", (F.col("bit") / 64).cast("int")) \
         .withColumn("mask", F.expr("shiftleft(cast(1 as bigint), bit % 64)"))
     aggs = []

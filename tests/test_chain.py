@@ -68,3 +68,32 @@ def test_checkpoint_transactions(spark):
     c, t = frames(spark, [cp("1", txs=["a", "a", "b"]), cp("2", txs=[])], [tx("a", "1"), tx("b", "9")])
     got = sorted((r.checkpoint_seq, r.tx_digest, r.landed) for r in chain.checkpoint_transactions(c, t).collect())
     assert got == [(1, "a", True), (1, "b", False)]
+
+
+def test_blooms_equal_brute_force_over_a_lake(spark):
+    from chainlake.functions.bloom import package_bytes
+    from chainlake.sources import Lake
+    from tests.conftest import data_dir
+    lake = Lake(spark, data_dir("sf0.01"))
+    events = chain.flatten_events(lake.transactions)
+    got = {r.checkpoint_seq: (r.events_bloom, r.packages_bloom)
+           for r in chain.checkpoint_blooms(lake.checkpoints, events).collect()}
+    want = {}
+    for r in lake.checkpoints.select("sequenceNumber").collect():
+        if r.sequenceNumber is not None and r.sequenceNumber.lstrip("-").isdigit():
+            want[int(r.sequenceNumber)] = [0, 0]
+    for r in events.select("checkpoint", "event_type", "package_id").collect():
+        if r.checkpoint not in want:
+            continue
+        if r.event_type is not None:
+            for b in key_bits(r.event_type.encode("utf-8")):
+                want[r.checkpoint][0] |= 1 << b
+        if r.package_id is not None:
+            try:
+                bits = key_bits(package_bytes(r.package_id))
+            except ValueError:
+                bits = []
+            for b in bits:
+                want[r.checkpoint][1] |= 1 << b
+    want = {k: tuple("0x" + format(v, "0512x") for v in vs) for k, vs in want.items()}
+    assert len(want) > 0 and got == want
