@@ -360,14 +360,20 @@ def price_feed_tick(spark: SparkSession, root: str) -> DataFrame:
     head, head_ms = _head(lake)
     lo = head - pr.HEAD_WINDOW - (tr.VWAP_WINDOW_BLOCKS - 1)
     events = lake.chain_events.where(as_long("checkpoint").between(lo, head))
-    decoded = tr.swaps(events, lake.pools, lake.tokens)
-    valued = tr.value_trades(decoded, lake.base_tokens, _quotes(lake))
+    valued = tr.value_trades(tr.swaps(events, lake.pools, lake.tokens), lake.base_tokens, _quotes(lake))
     return pr.price_feed_tick(valued, lake.tokens, head, head_ms)
 
 
+def _valued_without_gas(lake: Lake) -> DataFrame:
+    """Decoded and USD-valued trades, without the gas fee the feed never
+    reads."""
+    decoded = tr.swaps(lake.chain_events, lake.pools, lake.tokens)
+    return tr.value_trades(decoded, lake.base_tokens, _quotes(lake))
+
+
 def price_feed_history(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return pr.price_feed_history(_valued(spark, root), lake.tokens, lake.checkpoints)
+    return pr.price_feed_history(_valued_without_gas(lake), lake.tokens, lake.checkpoints)
 
 
 def latest_prices(spark: SparkSession, root: str) -> DataFrame:
