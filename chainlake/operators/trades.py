@@ -278,10 +278,21 @@ def apply_fallback(quoted: DataFrame, donors: DataFrame, window_blocks: int = VW
 
 
 def value_trades(trades: DataFrame, base_tokens: DataFrame, quotes: DataFrame,
-                 window_blocks: int = VWAP_WINDOW_BLOCKS, top_k: int = VWAP_TOP_K) -> DataFrame:
+                 window_blocks: int = VWAP_WINDOW_BLOCKS, top_k: int = VWAP_TOP_K,
+                 materialize: bool = False) -> DataFrame:
     """USD value of every decoded swap (one hop: VWAP donors are the
-    quote-valued trades, so the result does not depend on arrival order)."""
+    quote-valued trades, so the result does not depend on arrival order).
+
+    The quote-valued trades are read three times (as trades and as donors
+    of both sides).  With ``materialize`` (for whole-history runs) they are
+    written once as a table in the session's checkpoint folder, so the
+    decoding upstream runs once and a lost executor re-reads the written
+    rows instead of re-decoding; small inputs (a tick's window, a stream's
+    micro-batch) are cheaper to recompute."""
     quoted = quote_value(trades, base_tokens, quotes)
+    if materialize and not quoted.isStreaming:
+        from chainlake.sources.lake_io import materialize
+        quoted = materialize(quoted, "quoted-trades")
     donors = quoted.where(F.col("base_side").isNotNull()) \
         .withColumn("amount_usd", F.col("quote_usd"))
     return apply_fallback(quoted, donors, window_blocks, top_k)
@@ -316,11 +327,11 @@ STORED_TRADE_COLUMNS = ["id"] + TRADE_COLUMNS + ["amount_usd", "fee", "native_pr
 
 
 def build_trades(chain_events: DataFrame, pools: DataFrame, tokens: DataFrame, base_tokens: DataFrame,
-                 quotes: DataFrame, handlers=None, dedupe: bool = True) -> DataFrame:
+                 quotes: DataFrame, handlers=None, dedupe: bool = True, materialize: bool = False) -> DataFrame:
     """The whole swap indexer: route, decode, value, price gas, and give
     each trade its stable id."""
     decoded = swaps(chain_events, pools, tokens, handlers, dedupe)
-    valued = value_trades(decoded, base_tokens, quotes)
+    valued = value_trades(decoded, base_tokens, quotes, materialize=materialize)
     gassed = attach_gas_fee(valued, base_tokens, quotes)
     return gassed.withColumn("id", trade_id(F.col("chain"), F.col("tx_hash"), F.col("log_index"))) \
         .select(*STORED_TRADE_COLUMNS, "timestamp_ms", "value_rule")

@@ -255,9 +255,11 @@ def attach_gas_fee(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _valued(spark, root, dedupe=True) -> DataFrame:
+    """Every trade of the history, valued once (the quoted trades are
+    written as an intermediate table rather than decoded three times)."""
     lake = Lake(spark, root)
     return tr.build_trades(lake.chain_events, lake.pools, lake.tokens, lake.base_tokens, _quotes(lake),
-                           dedupe=dedupe)
+                           dedupe=dedupe, materialize=True)
 
 
 def value_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -368,7 +370,7 @@ def _valued_without_gas(lake: Lake) -> DataFrame:
     """Decoded and USD-valued trades, without the gas fee the feed never
     reads."""
     decoded = tr.swaps(lake.chain_events, lake.pools, lake.tokens)
-    return tr.value_trades(decoded, lake.base_tokens, _quotes(lake))
+    return tr.value_trades(decoded, lake.base_tokens, _quotes(lake), materialize=True)
 
 
 def price_feed_history(spark: SparkSession, root: str) -> DataFrame:

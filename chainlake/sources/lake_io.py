@@ -13,6 +13,17 @@ from pyspark.sql import functions as F
 from chainlake.sources.schemas import CHECKPOINT_DDL, EVENT_INDEX_DDL, RAW_TRADE_DDL, TRANSACTION_DDL
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once, as Parquet in a fresh folder of
+    the session's checkpoint root, and read it back.  Plans that use the
+    result several times read the written rows (pruned to the columns each
+    needs) instead of recomputing it, and its lineage ends here."""
+    from chainlake.session import work_path
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _dynamic(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
