@@ -225,6 +225,30 @@ def swaps_flowx_v2(spark: SparkSession, root: str) -> DataFrame:
     return _swaps(spark, root, "flowx_v2")
 
 
+def swaps_turbos(spark: SparkSession, root: str) -> DataFrame:
+    return _swaps(spark, root, "turbos")
+
+
+def swaps_flowx_v3(spark: SparkSession, root: str) -> DataFrame:
+    return _swaps(spark, root, "flowx_v3")
+
+
+def swaps_aftermath_router(spark: SparkSession, root: str) -> DataFrame:
+    return _swaps(spark, root, "aftermath_router")
+
+
+def swaps_aftermath_pool(spark: SparkSession, root: str) -> DataFrame:
+    return _swaps(spark, root, "aftermath_pool")
+
+
+def swaps_suiswap(spark: SparkSession, root: str) -> DataFrame:
+    return _swaps(spark, root, "suiswap")
+
+
+def swaps_bluemove(spark: SparkSession, root: str) -> DataFrame:
+    return _swaps(spark, root, "bluemove")
+
+
 def load_quotes(spark: SparkSession, root: str) -> DataFrame:
     return _quotes(Lake(spark, root))
 
@@ -483,6 +507,53 @@ def ledger_stake_protocols(spark: SparkSession, root: str) -> DataFrame:
     return L.ledger_stake(*args, protocols=["CETUS", "Scallop", "Kriya", "AftermathFinance"])
 
 
+def ledger_clmm_turbos(spark: SparkSession, root: str) -> DataFrame:
+    """Concentrated-liquidity ledger of the second DEX (the pool is the
+    position)."""
+    _, args = _ledger_inputs(spark, root)
+    return L.ledger_clmm(*args, protocols=["TurbosFinance"])
+
+
+def ledger_amm_flowx(spark: SparkSession, root: str) -> DataFrame:
+    _, args = _ledger_inputs(spark, root)
+    return L.ledger_amm(*args, protocols=["FlowX"])
+
+
+def ledger_amm_bluemove(spark: SparkSession, root: str) -> DataFrame:
+    _, args = _ledger_inputs(spark, root)
+    return L.ledger_amm(*args, protocols=["BlueMove"])
+
+
+def ledger_amm_suiswap(spark: SparkSession, root: str) -> DataFrame:
+    _, args = _ledger_inputs(spark, root)
+    return L.ledger_amm(*args, protocols=["SuiSwap"])
+
+
+def ledger_stake_cetus(spark: SparkSession, root: str) -> DataFrame:
+    """Token locks and LP farms of the first DEX."""
+    _, args = _ledger_inputs(spark, root)
+    return L.ledger_stake(*args, protocols=["CETUS"])
+
+
+def ledger_stake_scallop(spark: SparkSession, root: str) -> DataFrame:
+    """Stake pools and vote-escrow mints of the receipt-lending protocol."""
+    _, args = _ledger_inputs(spark, root)
+    return L.ledger_stake(*args, protocols=["Scallop"])
+
+
+def ledger_stake_kriya(spark: SparkSession, root: str) -> DataFrame:
+    """LP farm stakes, unstakes and claims of the spot DEX."""
+    _, args = _ledger_inputs(spark, root)
+    return L.ledger_stake(*args, protocols=["Kriya"])
+
+
+def ledger_stake_aftermath(spark: SparkSession, root: str) -> DataFrame:
+    """Staked multi-asset LP positions, with one row per harvested reward
+    coin."""
+    _, args = _ledger_inputs(spark, root)
+    return L.ledger_stake(*args, protocols=["AftermathFinance"])
+
+
 def ledger_cfmm_aftermath(spark: SparkSession, root: str) -> DataFrame:
     lake, args = _ledger_inputs(spark, root)
     return L.ledger_cfmm(lake.chain_events, lake.tokens, lake.price_feeds, lake.base_tokens, args[-1],
