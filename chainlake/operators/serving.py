@@ -21,6 +21,39 @@ def page_bounds(limit: int | None, offset: int | None) -> tuple[int, int]:
     return limit, offset
 
 
+def read_table(df: DataFrame, *, equals: dict | None = None, within: dict | None = None,
+               contains: dict | None = None, columns: list[str] | None = None,
+               order: list[str] | None = None, limit: int = 10, offset: int = 0) -> DataFrame:
+    """A page of a table: equality, IN and substring filters, a projection,
+    a sort (``"column"`` ascending, nulls first, or ``"column desc"``,
+    nulls last), then ``offset`` rows skipped and ``limit`` (default 10)
+    kept.
+
+    The filters are plain predicates, so they reach the Parquet scan.  The
+    sort is made total by appending every projected column of an orderable
+    atomic type, so a page holds the same rows on every run.  Spark plans
+    sort + offset + limit as a per-partition top-(offset + limit), so a
+    page never sorts the whole table."""
+    cond = F.lit(True)
+    for c, v in (equals or {}).items():
+        cond = cond & (F.col(c) == F.lit(v))
+    for c, vs in (within or {}).items():
+        cond = cond & F.col(c).isin(list(vs))
+    for c, v in (contains or {}).items():
+        cond = cond & F.col(c).contains(F.lit(v))
+    out = df.where(cond).select(*(columns or df.columns))
+    atomic = [f.name for f in out.schema.fields
+              if f.dataType.typeName() not in ("array", "map", "struct", "binary")]
+    keys, named = [], set()
+    for spec in order or []:
+        name, _, direction = spec.partition(" ")
+        named.add(name)
+        keys.append(F.col(name).desc_nulls_last() if direction.strip().lower() == "desc"
+                    else F.col(name).asc_nulls_first())
+    keys += [F.col(c).asc_nulls_first() for c in atomic if c not in named]
+    return out.orderBy(*keys).offset(max(offset, 0)).limit(limit)
+
+
 def canonicalize_tokens(tokens: DataFrame) -> DataFrame:
     return tokens.select("id", "token_address", canonical_coin("token_address").alias("canonical"))
 

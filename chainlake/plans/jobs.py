@@ -440,6 +440,19 @@ def fill_token_supply(spark: SparkSession, root: str) -> DataFrame:
     return sv.fill_token_supply(lake.tokens, sv.supply_from_coins(lake.coin_objects))
 
 
+READ_TABLE_EXCHANGES = ["CETUS", "Kriya", "TurbosFinance"]
+
+
+def read_table(spark: SparkSession, root: str) -> DataFrame:
+    """Second page (rows 11-20) of the pools of three DEXes whose first
+    token's type contains 'a', by fee (highest first, unknown last), then
+    pool id."""
+    return sv.read_table(Lake(spark, root).pools, equals={"chain": R.CHAIN},
+                         within={"exchange_name": READ_TABLE_EXCHANGES}, contains={"token0": "a"},
+                         columns=["pool", "exchange_name", "token0", "token1", "fee", "tick"],
+                         order=["fee desc", "pool"], limit=10, offset=10)
+
+
 def canonicalize_tokens(spark: SparkSession, root: str) -> DataFrame:
     return sv.canonicalize_tokens(Lake(spark, root).tokens)
 

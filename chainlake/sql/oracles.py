@@ -299,6 +299,14 @@ SELECT CAST(row_number() OVER (ORDER BY tvl DESC NULLS FIRST, apy DESC NULLS FIR
 FROM vaults WHERE chain = 'SUI' AND CAST(timezone('UTC', synced_at) AS DATE) = DATE '2024-05-20'
 """
 
+READ_TABLE_SQL = """
+SELECT pool, exchange_name, token0, token1, fee, tick FROM pools
+WHERE chain = 'SUI' AND exchange_name IN ('CETUS', 'Kriya', 'TurbosFinance') AND contains(token0, 'a')
+ORDER BY fee DESC NULLS LAST, pool, exchange_name NULLS FIRST, token0 NULLS FIRST, token1 NULLS FIRST,
+         tick NULLS FIRST
+LIMIT 10 OFFSET 10
+"""
+
 def _events(cond: str = "true") -> str:
     """Distinct events (one delivery per key, first by checkpoint, time,
     type, payload, sender) among deliveries matching ``cond``."""
@@ -583,6 +591,7 @@ ORACLES = {
     "token_holdings": TOKEN_HOLDINGS_SQL,
     "top_tokens": TOP_TOKENS_SQL,
     "top_yields": TOP_YIELDS_SQL,
+    "read_table": READ_TABLE_SQL,
     "swaps_cetus": SWAPS_CETUS_SQL,
     "swaps_kriya": SWAPS_KRIYA_SQL,
     "swaps_flowx_v2": SWAPS_FLOWX_V2_SQL,
