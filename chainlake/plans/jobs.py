@@ -603,6 +603,36 @@ def defi_ledgers(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
+# Lending events of the indexed-balance protocol and the sibling pool event
+# whose coin names their token.
+NAVI_SIBLINGS = {
+    f"{R.NAVI}::lending::DepositEvent": R.NAVI_POOL_DEPOSIT,
+    f"{R.NAVI}::lending::RepayEvent": R.NAVI_POOL_DEPOSIT,
+    f"{R.NAVI}::lending::WithdrawEvent": R.NAVI_POOL_WITHDRAW,
+    f"{R.NAVI}::lending::BorrowEvent": R.NAVI_POOL_WITHDRAW,
+}
+
+
+def attach_sibling_event(spark: SparkSession, root: str) -> DataFrame:
+    """Each lending event with the pool coin of the first (lowest-sequence)
+    sibling pool event of its transaction; a missing sibling leaves it
+    null.  Siblings are reduced to one row per (transaction, type) before
+    the join, so it is an equi-join on the transaction digest."""
+    lake = Lake(spark, root)
+    e = ev.events_of_type(lake.chain_events, exact=list(NAVI_SIBLINGS))
+    kind = None
+    for t, sib in NAVI_SIBLINGS.items():
+        kind = F.when(F.col("event_type") == t, sib) if kind is None else kind.when(F.col("event_type") == t, sib)
+    e = e.select("tx_digest", "event_seq", "event_type", kind.alias("sibling_type"))
+    sibs = None
+    for sib in sorted(set(NAVI_SIBLINGS.values())):
+        part = L.first_sibling(lake.chain_events, sib, {"pool": "sibling_pool"}) \
+            .withColumn("sibling_type", F.lit(sib))
+        sibs = part if sibs is None else sibs.unionByName(part)
+    return e.join(sibs, ["tx_digest", "sibling_type"], "left") \
+        .select("tx_digest", "event_seq", "event_type", "sibling_type", "sibling_pool")
+
+
 # ---------------------------------------------------------------- positions
 
 def _clmm_ledger(spark, root):

@@ -323,6 +323,24 @@ def _events(cond: str = "true") -> str:
 
 _EVENTS = _events()
 
+_NAVI = "0xd899cf7d2b5db716bd2cf55599fb0d5ee38a3061e7b6bb6eebf73fa5bc4c81ca"
+ATTACH_SIBLING_EVENT_SQL = f"""
+WITH lend AS (
+  SELECT tx_digest, event_seq, event_type,
+         CASE WHEN event_type IN ('{_NAVI}::lending::DepositEvent', '{_NAVI}::lending::RepayEvent')
+              THEN '{_NAVI}::pool::PoolDeposit' ELSE '{_NAVI}::pool::PoolWithdraw' END AS sibling_type
+  FROM ({_events(f"event_type IN ('{_NAVI}::lending::DepositEvent', '{_NAVI}::lending::RepayEvent', "
+                 f"'{_NAVI}::lending::WithdrawEvent', '{_NAVI}::lending::BorrowEvent')")})),
+sib AS (
+  SELECT DISTINCT ON (tx_digest, event_type) tx_digest, event_type AS sibling_type,
+         CASE WHEN json_valid(parsed_json) AND json_type(parsed_json) = 'OBJECT'
+              THEN json_extract_string(parsed_json, '$.pool') END AS sibling_pool
+  FROM ({_events(f"event_type IN ('{_NAVI}::pool::PoolDeposit', '{_NAVI}::pool::PoolWithdraw')")})
+  ORDER BY tx_digest, event_type, event_seq)
+SELECT l.tx_digest, l.event_seq, l.event_type, l.sibling_type, s.sibling_pool
+FROM lend l LEFT JOIN sib s ON l.tx_digest = s.tx_digest AND l.sibling_type = s.sibling_type
+"""
+
 _POOLS = f"""
   SELECT DISTINCT ON (pool) pool, {_canon('token0')} AS token0, token0_decimal AS dec0,
          {_canon('token1')} AS token1, token1_decimal AS dec1 FROM pools
@@ -592,6 +610,7 @@ ORACLES = {
     "top_tokens": TOP_TOKENS_SQL,
     "top_yields": TOP_YIELDS_SQL,
     "read_table": READ_TABLE_SQL,
+    "attach_sibling_event": ATTACH_SIBLING_EVENT_SQL,
     "swaps_cetus": SWAPS_CETUS_SQL,
     "swaps_kriya": SWAPS_KRIYA_SQL,
     "swaps_flowx_v2": SWAPS_FLOWX_V2_SQL,
