@@ -249,6 +249,21 @@ def swaps_bluemove(spark: SparkSession, root: str) -> DataFrame:
     return _swaps(spark, root, "bluemove")
 
 
+def attach_pool(spark: SparkSession, root: str) -> DataFrame:
+    """Every decoded swap with its pool's exchange, tokens, decimals, LP
+    type and fee; swaps naming a pool the table lacks keep nulls and
+    ``known_pool`` false.  The pool table is a dimension, broadcast after
+    a size check, so the swaps are never shuffled for it."""
+    from chainlake.operators.dims import pool_dim
+    lake = Lake(spark, root)
+    trades = tr.swaps(lake.chain_events, lake.pools, lake.tokens).select("tx_hash", "log_index", "block",
+                                                                         "pool_address")
+    dim = checked_broadcast(pool_dim(lake.pools).withColumn("known_pool", F.lit(True)))
+    out = trades.join(dim, trades["pool_address"] == dim["pool_key"], "left")
+    return out.select("tx_hash", "log_index", "block", "pool_address", "exchange_name", "token0", "dec0",
+                      "token1", "dec1", "lp_type", "fee", F.coalesce("known_pool", F.lit(False)).alias("known_pool"))
+
+
 def load_quotes(spark: SparkSession, root: str) -> DataFrame:
     return _quotes(Lake(spark, root))
 

@@ -41,3 +41,16 @@ def test_ledger_jobs_partition_the_combined_ledgers(spark):
         split += keys(getattr(jobs, name)(spark, root), ["id", "leg"])
     assert split == stake
     assert jobs.ledger_clmm_turbos(spark, root).where("protocol != 'TurbosFinance'").count() == 0
+
+
+def test_attach_pool_keeps_every_swap_and_flags_unknown_pools(spark):
+    root = data_dir("odd")
+    lake = Lake(spark, root)
+    out = jobs.attach_pool(spark, root).collect()
+    swaps = keys(tr.swaps(lake.chain_events, lake.pools, lake.tokens), ["tx_hash", "log_index"])
+    assert Counter((r.tx_hash, r.log_index) for r in out) == swaps
+    known = {r.pool: r for r in lake.pools.collect()}
+    for r in out:
+        assert r.known_pool == (r.pool_address in known)
+        if r.known_pool:
+            assert r.exchange_name == known[r.pool_address].exchange_name
