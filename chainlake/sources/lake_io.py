@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.sources.schemas import CHECKPOINT_DDL, EVENT_INDEX_DDL, RAW_TRADE_DDL, TRANSACTION_DDL
+from chainlake.sources.schemas import CHECKPOINT_DDL, EVENT_DDL, EVENT_INDEX_DDL, RAW_TRADE_DDL, TRANSACTION_DDL
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -58,6 +58,12 @@ def read_checkpoints_archive(spark, path, days=None) -> DataFrame:
     return read_archive(spark, path, CHECKPOINT_DDL, days)
 
 
+def read_events_archive(spark, path, days=None) -> DataFrame:
+    """The flat event archive: one delivered event per line under
+    ``day=YYYY-MM-DD/`` (events keep their own ``dateKey`` field)."""
+    return read_archive(spark, path, EVENT_DDL, days, day_col="day")
+
+
 def compact_archive(spark: SparkSession, src: str, dst: str, start: str, end: str | None = None,
                     transform=None) -> DataFrame:
     """Rewrite archived days [start, end) (or just ``start``) as Snappy
