@@ -1,7 +1,7 @@
 """Near-duplicate documents by SuperMinHash signatures.
 
-Documents are sets of word shingles.  Signatures propose candidate pairs,
-full sets confirm them, and the confirmed links form groups.
+Documents are sets of word shingles.  Signatures bring similar sets together,
+full sets confirm the links, and the confirmed links form groups.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ from chainlake.llm.components import connected_components
 from chainlake.llm.tables import read, saved
 from chainlake.llm.words import BLANKS, WordHasher, Words, mix, slices
 
-BANDS = 32
-BAND_ROWS = 7
-#: Texts of one bucket that are compared with the rest of the bucket at a time.
-PIVOTS = 64
+BANDS = 36
+BAND_ROWS = 8
+#: Shingles that one task links; larger families are cut.
+FAMILY_SHINGLES = 4_000_000
+#: Family members up to which their ids are sent to the texts instead of the texts to them.
+BROADCAST_ROWS = 1_000_000
 
 _FRACTION_BITS = np.uint64(48)
 _FRACTION = np.uint64((1 << 48) - 1)
@@ -125,24 +127,80 @@ def _full_sets(shingle: int):
     hasher = WordHasher(BLANKS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in slices(batches):
+        for batch, texts in slices(batches):
             sets, first = shingle_sets(hasher(texts), shingle)
             yield pa.record_batch({
                 "set_id": pa.array(_set_ids(sets, first).view(np.int64)),
+                **{name: batch.column(name) for name in ("own", "family", "blocks")},
                 "shingles": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(sets.view(np.int64)))})
 
     return run
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose full sets share at least ``percent`` of their union."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("sb"))
-    common = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(left, "a").join(right, "b")
-            .withColumn("common", common)
-            .where(F.col("common") * 100 >= (F.size("sa") + F.size("sb") - F.col("common")) * percent)
-            .select("a", "b"))
+def linked_sets(elements: np.ndarray, first: np.ndarray, percent: int) -> np.ndarray:
+    """The component of each set, where sets that share ``percent`` % of their union are linked.
+
+    Two such sets share one of their rarest elements, so candidates come from
+    short lists.  A set is compared once with all its candidates; sets of the
+    largest component need no comparison of their own, since every link that
+    could join it to another component has its other end outside.
+    """
+    sizes = np.diff(first)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, value, count = np.unique(elements, return_inverse=True, return_counts=True)
+    rarity = np.empty(len(count), np.int64)
+    rarity[np.argsort(count, kind="stable")] = np.arange(len(count))
+    ranks = rarity[value]
+    order = np.lexsort((ranks, owner))
+    ranks = ranks[order]
+    telling = sizes - (sizes * percent + 99) // 100 + 1
+    early = np.flatnonzero(np.arange(len(ranks)) - np.repeat(first[:-1], sizes) < np.repeat(telling, sizes))
+    early = early[np.argsort(ranks[early], kind="stable")]
+    holders, held = owner[early], ranks[early]
+    component = np.arange(len(sizes))
+    compared = np.zeros(len(sizes), bool)
+    marked = np.zeros(len(count), bool)
+    while True:
+        waiting = np.flatnonzero(~compared & (component != np.bincount(component).argmax()))
+        if not len(waiting):
+            return component
+        one = waiting[0]
+        compared[one] = True
+        own = ranks[first[one]:first[one + 1]]
+        start = np.searchsorted(held, own[:telling[one]], "left")
+        end = np.searchsorted(held, own[:telling[one]], "right")
+        others = np.unique(np.concatenate([holders[i:j] for i, j in zip(start, end)]))
+        others = others[(component[others] != component[one])
+                        & (np.minimum(sizes[others], sizes[one]) * 100 >= np.maximum(sizes[others], sizes[one]) * percent)]
+        if not len(others):
+            continue
+        marked[own] = True
+        common = np.array([np.count_nonzero(marked[ranks[first[i]:first[i + 1]]]) for i in others])
+        marked[own] = False
+        linked = others[common * 100 >= (sizes[others] + sizes[one] - common) * percent]
+        if len(linked):
+            joined = np.unique(np.append(component[linked], component[one]))
+            component[np.isin(component, joined)] = joined[0]
+
+
+def _links(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        table = table.select(["set_id", "shingles"])
+        lists = table["shingles"].combine_chunks()
+        first = np.concatenate((np.zeros(1, np.int64), np.cumsum(lists.value_lengths().to_numpy())))
+        component = linked_sets(lists.flatten().to_numpy(), first, percent)
+        ids = table["set_id"].to_numpy()
+        return pa.table({"a": ids[component], "b": ids})
+
+    return run
+
+
+def _families(bands: DataFrame) -> DataFrame:
+    """``set_id, family``: sets that buckets tie together, directly or through others."""
+    pivots = (bands.groupBy("band").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last"))
+              .where("a <> last").select("band", "a"))
+    ties = bands.join(pivots, "band").select("a", F.col("set_id").alias("b")).where("a <> b")
+    return connected_components(ties).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -152,13 +210,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     share ``percent`` % of their union or more; a component is everything
     reachable over links and is named by its smallest doc_id.
 
-    Documents with equal sets collapse to one node first.  Each signature
-    band puts nodes into buckets, and a bucket's nodes are compared with one
-    pivot, so a bucket of any size costs as many comparisons as it has nodes.
-    Whatever is not yet in the pivot's component is then compared with all
-    nodes of its buckets that lie in other components, ``PIVOTS`` nodes of a
-    bucket at a time, until no such comparison is left.  A pair at exactly
-    85 % shares no bucket with a chance of about 4 in a million.
+    Documents with equal sets collapse to one node.  Signature bands put nodes
+    into buckets, and overlapping buckets make a family.  A family's full sets
+    come together once and are linked there.  A family of more than
+    ``FAMILY_SHINGLES`` is cut into blocks and every pair of blocks is a task
+    of its own, so that no task grows with it and no link is lost.  A pair at
+    exactly 85 % shares no bucket with a chance of about one in 100,000.
 
     A null, empty or blank text has no shingles and is linked with nothing.
     Rows that repeat a doc_id are judged by their own texts; a row without a
@@ -168,62 +225,31 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     marked = saved(source.mapInArrow(
         _signatures(shingle), "doc_id long, n_shingles long, set_id long, bands array<long>"))
     filled = marked.where("n_shingles > 0")
-    nodes = (filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id")))
-    # Every row with the smallest doc_id of its set carries the set's bands; repeats are dropped.
-    keys = (filled.join(nodes.withColumnRenamed("set_id", "owner"),
-                        (F.col("set_id") == F.col("owner")) & (F.col("doc_id") == F.col("first_id")))
-            .select("set_id", "doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band")))
-    pivots = (keys.groupBy("band")
-              .agg(F.min("set_id").alias("pivot"), F.max("set_id").alias("other"),
-                   F.min_by("n", "set_id").alias("pivot_n")).where("pivot <> other").drop("other"))
-    shared = saved(keys.join(pivots, "band").distinct())
-
-    def near(n: str, m: str):
-        return F.least(n, m) * 100 >= F.greatest(n, m) * percent
-
-    wanted = shared.select("doc_id").distinct()
-    sets = saved(source.join(wanted, "doc_id", "left_semi")
-                 .mapInArrow(_full_sets(shingle), "set_id long, shingles array<long>")
-                 .dropDuplicates(["set_id"]))
-    pairs = (shared.where(F.col("set_id") != F.col("pivot")).where(near("n", "pivot_n"))
-             .select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct())
-    links = saved(_confirmed(pairs, sets, percent))
-    grouped = connected_components(links)
-
-    turn = 0
-    while True:
-        named = grouped.select(F.col("node").alias("set_id"), "component")
-        placed = (shared.join(named, "set_id", "left")
-                  .withColumn("component", F.coalesce("component", "set_id")))
-        heads = grouped.select(F.col("node").alias("pivot"), F.col("component").alias("head"))
-        placed = (placed.join(heads, "pivot", "left").withColumn("head", F.coalesce("head", "pivot"))
-                  .select("band", "set_id", "n", "component", "head"))
-        if turn == 0:
-            apart = placed.where("component <> head")
-            shares = apart.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / PIVOTS).alias("turns"))
-            waiting = saved(apart.join(shares, "band")
-                            .select("band", "set_id", "n", F.expr("pmod(xxhash64(set_id), turns)").alias("turn")))
-            turns = waiting.agg(F.max("turn")).first()[0]
-        if turns is None or turn > turns:
-            break
-        centres = (waiting.where(F.col("turn") == turn).join(named, "set_id", "left")
-                   .select("band", F.col("set_id").alias("a"), F.col("n").alias("m"),
-                           F.coalesce("component", "set_id").alias("own")))
-        pairs = (placed.join(centres, "band")
-                 .where((F.col("component") != F.col("own")) & near("n", "m"))
-                 .select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct())
-        found = saved(_confirmed(pairs, sets, percent))
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            grouped = connected_components(links)
-        turn += 1
-
-    named = (nodes.join(grouped, F.col("set_id") == F.col("node"), "left")
-             .select("set_id", "first_id", F.coalesce("component", "set_id").alias("component")))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    nodes = saved(filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")))
+    families = _families(filled.join(nodes, ["set_id", "doc_id"], "left_semi")
+                         .select("set_id", F.explode("bands").alias("band")))
+
+    members = nodes.where("doc_id is not null").join(families, "set_id")
+    blocks = members.groupBy("family").agg(F.ceil(F.sum("n") / FAMILY_SHINGLES).cast("int").alias("blocks"))
+    members = saved(members.join(blocks, "family").select("doc_id", F.col("set_id").alias("own"), "family", "blocks"))
+    if members.count() <= BROADCAST_ROWS:
+        members = F.broadcast(members)
+    block = F.pmod(F.xxhash64("own"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    links = saved(
+        source.join(members, "doc_id")
+        .mapInArrow(_full_sets(shingle), "set_id long, own long, family long, blocks int, shingles array<long>")
+        .where("set_id = own").withColumn("block", block).withColumn("other", other)
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .groupBy("family", "low", "high").applyInArrow(_links(percent), "a long, b long")
+        .where("a <> b"))
+
+    grouped = connected_components(links).withColumnRenamed("node", "set_id")
+    named = nodes.join(grouped, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     labels = named.join(smallest, "component").select("set_id", "component_id")
-    return (marked.join(labels, "set_id", "left")
-            .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
+    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return (marked.drop("bands").join(labels, "set_id", "left").withColumn("component_id", own)
             .select("doc_id", "n_shingles", "component_id",
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
