@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -12,6 +13,8 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 REMEMBERED = 500_000
 
 _SMALL = bytes(range(256)).lower()
+_PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
+_MARK = b"\x01"
 
 
 def tokenizer_file(folder: str | None = None, name: str = WORD_VOCABULARY) -> bytes:
@@ -29,21 +32,50 @@ class WordEncoder:
     """
 
     def __init__(self, file: bytes):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(file)
         self._tokenizer.encode_special_tokens = True
+        self._mark, = self._tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids
         self._ids: dict[bytes, bytes] = {}
 
-    def __call__(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        words = text.translate(_SMALL).split()
+    def __call__(self, texts: list[bytes | None]) -> list[bytes]:
+        """The ids of UTF-8 texts, each as little-endian unsigned 32-bit integers."""
+        split = [text.translate(_SMALL).split() if text else [] for text in texts]
+        if len(self._ids) > REMEMBERED:
+            self._ids.clear()
+        self._learn(set().union(*split).difference(self._ids))
+        return [b"".join(map(self._ids.__getitem__, words)) for words in split]
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words, many in one text with a mark between them."""
         known = self._ids
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = [w for w in set(words) if w not in known]
-            for word, coded in zip(new, self._tokenizer.encode_batch_fast(
-                    [w.decode() for w in new], add_special_tokens=False)):
-                known[word] = np.array(coded.ids, "<u4").tobytes()
-            return b"".join(map(known.__getitem__, words))
+        parts: dict[bytes, tuple[bytes, bytes]] = {}
+        for word in words:
+            # Punctuation after an ASCII letter or digit is a token of its own.
+            stem = word.rstrip(_PUNCTUATION)
+            if len(stem) < len(word) and stem[-1:].isalnum():
+                parts[word] = stem, word[len(stem):]
+        new = {*words.difference(parts), *(part for pair in parts.values() for part in pair)}.difference(known)
+        plain = [word for word in new if _MARK not in word]
+        blocks = [plain[i:i + 256] for i in range(0, len(plain), 256)] + [[word] for word in new if _MARK in word]
+        coded = self._tokenizer.encode_batch_fast(
+            [(b" " + _MARK + b" ").join(block).decode() for block in blocks], add_special_tokens=False)
+        for block, one in zip(blocks, coded):
+            ids = np.array(one.ids, "<u4")
+            raw = ids.tobytes()
+            if len(block) == 1:
+                known[block[0]] = raw
+                continue
+            ends = [*(np.flatnonzero(ids == self._mark) * 4).tolist(), len(raw)]
+            start = 0
+            for word, end in zip(block, ends, strict=True):
+                known[word] = raw[start:end]
+                start = end + 4
+        for word, (stem, tail) in parts.items():
+            known[word] = known[stem] + known[tail]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(file: bytes) -> WordEncoder:
+    """The encoder of this process; tasks that follow each other share the words it remembers."""
+    return WordEncoder(file)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.llm.encoding import WordEncoder, tokenizer_file
+from chainlake.llm.encoding import tokenizer_file, word_encoder
 from chainlake.llm.tables import read, saved
 from chainlake.llm.words import slices
 
@@ -121,12 +121,12 @@ def evolve(sizes: list[int], capacity: int, seed: int, elites: list[Packing] = (
 
 def _pieces(file: bytes, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(file)
+        encode = word_encoder(file)
         end = bytes(4)
         for batch, texts in slices(batches):
             row, piece, start, length, crc = [], [], [], [], []
-            for i, text in enumerate(texts):
-                ids = memoryview(encode(text or b"") + end)
+            for i, coded in enumerate(encode(texts)):
+                ids = memoryview(coded + end)
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     row.append(i)
