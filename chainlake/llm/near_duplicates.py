@@ -19,6 +19,8 @@ from chainlake.llm.words import BLANKS, WordHasher, Words, mix, slices
 
 BANDS = 36
 BAND_ROWS = 8
+#: Text signed at a time; short texts keep a slot order for each of their shingles.
+SIGNED_BYTES = 1 << 19
 #: Shingles that one task links; larger families are cut.
 FAMILY_SHINGLES = 4_000_000
 #: Family members up to which their ids are sent to the texts instead of the texts to them.
@@ -106,7 +108,7 @@ def _signatures(shingle: int):
     hasher = WordHasher(BLANKS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches):
+        for batch, texts in slices(batches, limit=SIGNED_BYTES):
             sets, first = shingle_sets(hasher(texts), shingle)
             sizes = np.diff(first)
             signature = super_minhash(sets, first, BANDS * BAND_ROWS).reshape(len(texts), BANDS, BAND_ROWS)
