@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 #: Distinct words a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 _SMALL = bytes(range(256)).lower()
 _PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
