@@ -409,7 +409,9 @@ def decode_ledger(chain_events: DataFrame, pools: DataFrame, tokens: DataFrame,
 def _scale_legs(e: DataFrame, tokens: DataFrame) -> DataFrame:
     dec = checked_broadcast(token_decimals(tokens))
     for n in (1, 2):
-        e = e.withColumn(f"l{n}_token", canonical_coin(f"l{n}_token_raw"))
+        # Position and farm ids stay as they are; only coin types have spellings.
+        raw = F.col(f"l{n}_token_raw")
+        e = e.withColumn(f"l{n}_token", F.when(raw.contains("::"), canonical_coin(raw)).otherwise(raw))
         e = e.join(dec.select(F.col("coin").alias(f"l{n}_token"), F.col("decimals").alias(f"l{n}_tdec")),
                    f"l{n}_token", "left")
     for n, other in ((1, 2), (2, 1)):

@@ -36,7 +36,7 @@ def display_fields(events: DataFrame) -> DataFrame:
     newest version's 'name' and 'image_url' entries."""
     d = events.where(F.col("event_type").startswith("0x2::display::VersionUpdated<")).select(
         F.get(type_args("event_type"), 0).alias("type"),
-        F.get_json_object("parsed_json", "$.version").cast("bigint").alias("version"),
+        F.get_json_object("parsed_json", "$.version").try_cast("bigint").alias("version"),
         F.from_json(F.get_json_object("parsed_json", "$.fields.contents"),
                     "array<struct<key:string,value:string>>").alias("c"))
     d = d.select("type", "version", F.map_from_entries("c").alias("m"))

@@ -15,6 +15,11 @@ Q64 = float(2 ** 64)
 LEG = "struct<amount:double,value:double,token:string>"
 
 
+def _whole(x: Column) -> Column:
+    """Floor of a double that may exceed a long; from 2^53 on doubles are whole."""
+    return F.when(F.abs(x) < float(1 << 53), F.floor(x).cast("double")).otherwise(x)
+
+
 def _at(df: DataFrame, as_of_ms: int) -> DataFrame:
     return df.withColumn("_as_of", F.lit(as_of_ms).cast("bigint"))
 
@@ -47,8 +52,8 @@ def positions_clmm(positions: DataFrame, pools: DataFrame, price_feeds: DataFram
     p = p.withColumn("_lo", lo).withColumn("_hi", hi).withColumn("_q", q)
     s = F.least(F.greatest(F.col("_q"), F.col("_lo")), F.col("_hi"))
     p = p.withColumn("_s", s)
-    raw_a = F.floor(L * (F.lit(1.0) / F.col("_s") - F.lit(1.0) / F.col("_hi")))
-    raw_b = F.floor(L * (F.col("_s") - F.col("_lo")))
+    raw_a = _whole(L * (F.lit(1.0) / F.col("_s") - F.lit(1.0) / F.col("_hi")))
+    raw_b = _whole(L * (F.col("_s") - F.col("_lo")))
     shift = _pow10(F.col("da") - F.col("db"))
     p = p.withColumn("amount_a", raw_a / _pow10(F.col("da"))) \
         .withColumn("amount_b", raw_b / _pow10(F.col("db"))) \

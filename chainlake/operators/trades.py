@@ -418,11 +418,13 @@ def rejected_events(chain_events: DataFrame, pools: DataFrame, routes: dict[str,
 
 
 def propagate_fallback(decoded: DataFrame, base_tokens: DataFrame, quotes: DataFrame,
-                       max_rounds: int = 10, window_blocks: int = VWAP_WINDOW_BLOCKS,
+                       tolerance: float = 1e-9, max_rounds: int = 1000,
+                       window_blocks: int = VWAP_WINDOW_BLOCKS,
                        top_k: int = VWAP_TOP_K) -> DataFrame:
     """Multi-hop trailing-VWAP valuation: each round, trades valued in the
     previous round (by quote or fallback) donate to the next, until no
-    trade's value changes or ``max_rounds`` is reached.  Every round is a
+    trade's value changes by more than ``tolerance`` of itself; values that still move after
+    ``max_rounds`` are an error.  Every round is a
     distributed job whose result is checkpointed to the session's
     checkpoint folder, so lineage stays one round deep."""
     from chainlake.session import checkpoint_root
@@ -437,8 +439,9 @@ def propagate_fallback(decoded: DataFrame, base_tokens: DataFrame, quotes: DataF
         nxt = apply_fallback(quoted, donors, window_blocks, top_k).withColumn("round", F.lit(rnd))
         nxt = nxt.checkpoint()
         changed = nxt.alias("n").join(current.alias("c"), ["tx_hash", "log_index"]) \
-            .where(~F.col("n.amount_usd").eqNullSafe(F.col("c.amount_usd"))).limit(1).count()
+            .where(F.abs(F.col("n.amount_usd") - F.col("c.amount_usd")) > tolerance * F.abs(F.col("n.amount_usd"))) \
+            .limit(1).count()
         current = nxt
         if changed == 0:
-            break
-    return current
+            return current
+    raise RuntimeError(f"fallback prices still change after {max_rounds} rounds")

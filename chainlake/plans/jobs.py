@@ -401,17 +401,8 @@ def price_feed_tick(spark: SparkSession, root: str) -> DataFrame:
     head, head_ms = _head(lake)
     lo = head - pr.HEAD_WINDOW - (tr.VWAP_WINDOW_BLOCKS - 1)
     events = lake.chain_events.where(as_long("checkpoint").between(lo, head))
-    # Checkpoint times rise with their numbers and an event is delivered on
-    # or after its block's UTC day, so no event of the window lies in a day
-    # folder before the last checkpoint preceding the window.  On a lake
-    # partitioned by day this prunes every older folder; day keys that are
-    # not plain dates are kept.
-    before = lake.checkpoints.select(as_long("sequenceNumber").alias("s"), as_long("timestampMs").alias("t")) \
-        .where((F.col("s") < lo) & F.col("t").isNotNull()).agg(F.max("t")).first()[0]
-    if before is not None:
-        first_day = datetime.fromtimestamp(before / 1000, tz=timezone.utc).strftime("%Y-%m-%d")
-        events = events.where((F.col("dateKey") >= first_day)
-                              | ~F.coalesce(F.col("dateKey"), F.lit("")).rlike(r"^\d{4}-\d{2}-\d{2}$"))
+    # The filter goes by block number alone: a wrong time on some checkpoint
+    # must not hide events from the tick.
     valued = tr.value_trades(tr.swaps(events, lake.pools, lake.tokens), lake.base_tokens, _quotes(lake))
     return pr.price_feed_tick(valued, lake.tokens, head, head_ms)
 
@@ -525,7 +516,7 @@ def ledger_lending_navi(spark: SparkSession, root: str) -> DataFrame:
     _, args = _ledger_inputs(spark, root)
     return L.ledger_lending(*args, protocols=["Navi"], with_gas=False).select(
         "tx_hash", "log_index", "owner", "position", "action", "token_input", "token_input_quality",
-        "token_input_price", "token_output", "token_output_quality", "token_output_price", "protocol", "chain")
+        "token_input_price", "token_output", "token_output_quality", "token_output_price", "protocol")
 
 
 def ledger_lending_scallop(spark: SparkSession, root: str) -> DataFrame:

@@ -24,16 +24,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _dynamic(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 def write_archive(df: DataFrame, path: str, day_col: str = "datekey") -> None:
     """Gzip JSON lines under ``{day_col}=YYYY-MM-DD/``; touched days are
     replaced.  Rows are clustered by day first so each day's files come
     from few tasks."""
-    _dynamic(df.sparkSession)
-    df.repartition(day_col).write.mode("overwrite").partitionBy(day_col) \
+    df.repartition(day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(day_col) \
         .option("compression", "gzip").json(path)
 
 
@@ -78,8 +74,8 @@ def compact_archive(spark: SparkSession, src: str, dst: str, start: str, end: st
     rows = arch.where(cond)
     if transform is not None:
         rows = transform(rows)
-    _dynamic(spark)
-    rows.repartitionByRange("datekey", "checkpoint").write.mode("overwrite").partitionBy("datekey") \
+    rows.repartitionByRange("datekey", "checkpoint").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("datekey") \
         .option("compression", "snappy").parquet(dst)
     return spark.read.parquet(dst).where(cond)
 
@@ -124,7 +120,7 @@ def upsert_partitioned(spark: SparkSession, path: str, updates: DataFrame, keys:
     column's own type (no inference turns day text into dates)."""
     from pyspark.sql.types import StructType
     updates = updates.dropDuplicates(keys)
-    current_schema = spark.read.parquet(path).schema
+    current_schema = spark.read.option("mergeSchema", "true").parquet(path).schema
     fields = {f.name: f for f in current_schema.fields}
     for f in updates.schema.fields:
         fields[f.name] = f
@@ -135,9 +131,10 @@ def upsert_partitioned(spark: SparkSession, path: str, updates: DataFrame, keys:
     kept = touched.join(updates.select(*keys), keys, "left_anti")
     merged = kept.unionByName(updates, allowMissingColumns=True)
     staged = f"{path.rstrip('/')}__staged"
-    merged.write.mode("overwrite").partitionBy(day_col).parquet(staged)
-    _dynamic(spark)
-    spark.read.schema(schema).parquet(staged).write.mode("overwrite").partitionBy(day_col).parquet(path)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(day_col).parquet(staged)
+    spark.read.schema(schema).parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(day_col).parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -151,8 +148,8 @@ def append_new(spark: SparkSession, path: str, rows: DataFrame, keys: list[str])
 
 
 def write_event_index(index: DataFrame, path: str) -> None:
-    _dynamic(index.sparkSession)
-    index.write.mode("overwrite").partitionBy("date_key").parquet(path)
+    index.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("date_key").parquet(path)
 
 
 EVENT_INDEX_SCHEMA = EVENT_INDEX_DDL

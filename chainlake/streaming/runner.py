@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +68,7 @@ def append_keyed(batch: DataFrame, path: str, keys: list[str]) -> None:
     try:
         stored = spark.read.schema(batch.schema).parquet(path).select(*keys)
         fresh = fresh.join(stored, keys, "left_anti")
-    except Exception:  # first batch: the table does not exist yet
-        pass
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":  # only the first batch finds no table
+            raise
     fresh.write.mode("append").parquet(path)
