@@ -28,15 +28,17 @@ TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
 LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Links of this form need no more than the site in front.
+SITE, ROOTED = re.compile(r"https?://[^/?#]+"), re.compile(r"/[^/.?#;\s][^.?#;\s]*")
 SPACE = re.compile(r"[^\S\n]+")
 
 FIELDS = ("warc_type string, record_id string, refers_to string, target_uri string, source_digest string, "
           "block_digest string, record string")
 
 
-def plain_text(source: str) -> str:
-    """The visible text of a page, one line for each block element."""
-    text = BLOCKS.sub("\n", HIDDEN.sub(" ", source))
+def plain_text(shown: str) -> str:
+    """The text of a page without its hidden elements, one line for each block element."""
+    text = BLOCKS.sub("\n", shown)
     text = html.unescape(TAG.sub("", text))
     return "\n".join(line for line in map(str.strip, SPACE.sub(" ", text).split("\n")) if line)
 
@@ -75,9 +77,13 @@ def _derive(created: str):
                 page, payload_digest = payload.decode("utf-8", "replace"), digest(payload)
                 source = source or _identity("response", uri, payload_digest)
                 title, language = TITLE.search(page), LANGUAGE.search(page)
-                links = []
-                for found in LINK.finditer(HIDDEN.sub(" ", page)):
+                shown, links = HIDDEN.sub(" ", page), []
+                site = SITE.match(uri)
+                for found in LINK.finditer(shown):
                     href = html.unescape(next((g for g in found.groups() if g is not None), "")).strip()
+                    if site and ROOTED.fullmatch(href):
+                        links.append(site[0] + href)
+                        continue
                     try:
                         links.append(urljoin(uri, href))
                     except ValueError:
@@ -90,7 +96,7 @@ def _derive(created: str):
                 rows.append(_record("metadata", _identity("metadata", source), source, uri, payload_digest, created,
                                     "application/json", json.dumps(about, ensure_ascii=False)))
                 rows.append(_record("conversion", _identity("conversion", source), source, uri, payload_digest,
-                                    created, "text/plain; charset=utf-8", plain_text(page)))
+                                    created, "text/plain; charset=utf-8", plain_text(shown)))
             derived = {name.split()[0]: pa.array([row[k] for row in rows], pa.string())
                        for k, name in enumerate(FIELDS.split(", "))}
             yield pa.record_batch({"page_id": batch.column("page_id").take(pa.array(owner, pa.int64())), **derived})
