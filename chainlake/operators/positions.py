@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.functions import canonical_coin, raw_digits, scale_raw
-from chainlake.operators.dims import checked_broadcast, token_decimals
+from chainlake.operators.dims import checked_broadcast, first_per_key, token_decimals
 from chainlake.operators.prices import price_asof
 from chainlake.registry import NATIVE_COIN
 
@@ -90,12 +90,12 @@ def positions_native_stake(stakes: DataFrame, price_feeds: DataFrame, as_of_ms:
                     F.lit("Stake").alias("type"), F.lit(False).alias("claimable"))
 
 
-def lp_holdings_legs(lp_holdings: DataFrame, pools: DataFrame, exchange: str) -> DataFrame:
+def lp_holdings_legs(lp_holdings: DataFrame, pools: DataFrame, exchange: str | None) -> DataFrame:
     """Pro-rata pool positions: a wallet's LP coins summed per LP type;
     share = held / LP supply; each reserve coin × share, valued at the
     feed.  Works for two-asset and multi-asset pools alike."""
-    state = pools.where(F.col("exchange_name") == exchange).select(
-        "pool", canonical_coin("lp_type").alias("lp"), F.col("lp_supply").try_cast("double").alias("supply"),
+    state = pools.where(F.lit(exchange is None) | (F.col("exchange_name") == exchange)).select(
+        "pool", "exchange_name", canonical_coin("lp_type").alias("lp"), F.col("lp_supply").try_cast("double").alias("supply"),
         "reserves")
     held = lp_holdings.select("owner", canonical_coin("coin_type").alias("lp"),
                               F.coalesce(raw_digits("balance"), F.lit("0")).cast("decimal(38,0)").alias("b"))
@@ -103,7 +103,7 @@ def lp_holdings_legs(lp_holdings: DataFrame, pools: DataFrame, exchange: str) ->
         .where(F.col("lp_balance") > 0)
     j = held.join(checked_broadcast(state), "lp")
     j = j.withColumn("share", F.try_divide(F.col("lp_balance"), F.col("supply")))
-    legs = j.select("owner", "pool", "lp", "lp_balance", "share",
+    legs = j.select("owner", "pool", "exchange_name", "lp", "lp_balance", "share",
                     F.posexplode("reserves").alias("i", "r"))
     legs = legs.withColumn("coin", canonical_coin("r.coin_type")) \
         .withColumn("raw_amount", F.col("share") * F.col("r.amount").try_cast("double"))
@@ -111,10 +111,10 @@ def lp_holdings_legs(lp_holdings: DataFrame, pools: DataFrame, exchange: str) ->
 
 
 def value_lp_positions(lp_holdings: DataFrame, pools: DataFrame, tokens: DataFrame,
-                       price_feeds: DataFrame, as_of_ms: int, exchange: str, protocol: str,
+                       price_feeds: DataFrame, as_of_ms: int, exchange: str | None = None,
                        type_label: str = "AMM") -> DataFrame:
-    """LP positions of one exchange with every reserve leg scaled and
-    valued, one row per wallet and LP type."""
+    """LP positions of one exchange, or of all, with every reserve leg
+    scaled and valued, one row per wallet and LP type."""
     legs = lp_holdings_legs(lp_holdings, pools, exchange)
     dec = checked_broadcast(token_decimals(tokens))
     legs = legs.join(dec, "coin", "left") \
@@ -122,10 +122,10 @@ def value_lp_positions(lp_holdings: DataFrame, pools: DataFrame, tokens: DataFra
     legs = price_asof(_at(legs, as_of_ms), price_feeds, token_col="coin", time_col="_as_of", prefix="_")
     legs = legs.withColumn("value", F.col("amount") * F.col("_price"))
     leg = F.struct(F.col("i"), F.col("amount"), F.col("value"), F.col("coin").alias("token"))
-    g = legs.groupBy("owner", "pool", "lp").agg(
+    g = legs.groupBy("owner", "pool", "exchange_name", "lp").agg(
         F.first("lp_balance").alias("lp_balance"), F.first("share").alias("share"),
         F.sort_array(F.collect_list(leg)).alias("_legs"), F.sum("value").alias("value"))
-    return g.select("owner", F.lit(protocol).alias("protocol"), F.lit(type_label).alias("type"),
+    return g.select("owner", F.col("exchange_name").alias("protocol"), F.lit(type_label).alias("type"),
                     F.col("lp").alias("position"), "pool", "lp_balance", "share",
                     F.transform("_legs", lambda s: F.struct(s["amount"].alias("amount"),
                                                             s["value"].alias("value"),
@@ -205,10 +205,6 @@ def wallet_net_worth(holdings: DataFrame, clmm_values: DataFrame) -> DataFrame:
                     "n_objects", "n_positions")
 
 
-PORTFOLIO_COLUMNS = ["owner", "protocol", "type", "position", "pool", "tokens", "value", "tag",
-                     "claimable"]
-
-
 def portfolio(parts: list[DataFrame], protocol: str | None = None) -> DataFrame:
     """All position kinds in one wide tagged table (``unionByName`` with
     missing fields null), optionally for one protocol."""
@@ -220,14 +216,29 @@ def portfolio(parts: list[DataFrame], protocol: str | None = None) -> DataFrame:
     return out
 
 
-def clmm_as_portfolio(valued: DataFrame) -> DataFrame:
+def balance_sheet(positions: DataFrame) -> DataFrame:
+    """Assets, claimable rewards and debts per wallet and protocol over
+    portfolio rows.  A row that doesn't split its value is all assets;
+    collateral that several borrows share counts once."""
+    zero = F.lit(0.0)
+    g = positions.groupBy("owner", "protocol").agg(
+        (F.sum(F.coalesce("asset_value", "value", zero)) + F.coalesce(F.max("shared_collateral"), zero)).alias("assets"),
+        F.coalesce(F.sum("reward_value"), zero).alias("rewards"), F.coalesce(F.sum("debt_value"), zero).alias("debts"))
+    return g.withColumn("net", F.col("assets") + F.col("rewards") - F.col("debts"))
+
+
+def clmm_as_portfolio(valued: DataFrame, pools: DataFrame) -> DataFrame:
     legs = F.array(
         F.struct(F.col("amount_a").alias("amount"), (F.col("amount_a") * F.col("price_a")).alias("value"),
                  F.col("token0").alias("token")),
         F.struct(F.col("amount_b").alias("amount"), (F.col("amount_b") * F.col("price_b")).alias("value"),
                  F.col("token1").alias("token")))
-    return valued.select("owner", F.lit("CETUS").alias("protocol"), F.lit("CLMM").alias("type"),
-                         "position", "pool", legs.alias("tokens"), "value", "tag",
+    fees = F.col("fee_a") * F.col("price_a") + F.col("fee_b") * F.col("price_b")
+    exchange = checked_broadcast(first_per_key(pools.select("pool", "exchange_name", "id"), ["pool"], ["id"]).drop("id"))
+    return valued.join(exchange, "pool").select(
+                         "owner", F.col("exchange_name").alias("protocol"), F.lit("CLMM").alias("type"),
+                         "position", "pool", legs.alias("tokens"), (F.col("value") + fees).alias("value"),
+                         F.col("value").alias("asset_value"), fees.alias("reward_value"), "tag",
                          F.lit(True).alias("claimable"), "in_range", "lower_price", "upper_price",
                          "current_price", "fee_a", "fee_b")
 
@@ -239,20 +250,3 @@ def stake_as_portfolio(stakes: DataFrame) -> DataFrame:
                          F.col("validator").alias("position"), F.lit(None).cast("string").alias("pool"),
                          legs.alias("tokens"), "value", F.lit("").alias("tag"), "claimable",
                          F.col("principal"), F.col("reward"))
-
-
-def lp_as_portfolio(lp: DataFrame) -> DataFrame:
-    return lp.select("owner", "protocol", "type", "position", "pool", "tokens", "value",
-                     F.lit("").alias("tag"), F.lit(True).alias("claimable"), "share")
-
-
-def lp_balances_from_ledger(ledger: DataFrame, pools: DataFrame) -> DataFrame:
-    """LP coin balances reconstructed from a liquidity ledger: per owner
-    and pool, LP minted by adds minus LP burned by removes, as the pool's
-    LP coin type.  Only positive balances are kept."""
-    signed = F.when(F.col("action") == "Add", F.col("lp_amount")) \
-        .when(F.col("action") == "Remove", -F.col("lp_amount")).otherwise(F.lit(0.0))
-    net = ledger.groupBy("owner", "pool").agg(F.sum(signed.cast("decimal(38,0)")).alias("net")) \
-        .where(F.col("net") > 0)
-    lp = checked_broadcast(pools.select("pool", F.col("lp_type").alias("coin_type")).dropDuplicates(["pool"]))
-    return net.join(lp, "pool").select("owner", "coin_type", F.col("net").cast("string").alias("balance"))

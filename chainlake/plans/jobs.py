@@ -687,39 +687,6 @@ def wallet_net_worth(spark: SparkSession, root: str) -> DataFrame:
     return pos.wallet_net_worth(holdings, clmm)
 
 
-def positions_amm(spark: SparkSession, root: str) -> DataFrame:
-    """Spot-DEX LP positions: LP balances rebuilt from the AMM liquidity
-    ledger (minted minus burned), valued pro rata of the pool reserves."""
-    lake, args = _ledger_inputs(spark, root)
-    ledger = L.ledger_amm(*args, protocols=["Kriya"], with_gas=False)
-    holdings = pos.lp_balances_from_ledger(ledger, lake.pools)
-    return pos.value_lp_positions(holdings, lake.pools, lake.tokens, lake.price_feeds,
-                                  POSITIONS_AS_OF, "Kriya", "Kriya", "AMM")
-
-
-def positions_cfmm(spark: SparkSession, root: str) -> DataFrame:
-    """Multi-asset pool LP positions: LP balances rebuilt from the CFMM
-    ledger, each pool coin times balance over LP supply."""
-    lake, args = _ledger_inputs(spark, root)
-    ledger = L.ledger_cfmm(lake.chain_events, lake.tokens, lake.price_feeds, lake.base_tokens, args[-1],
-                           with_gas=False)
-    holdings = pos.lp_balances_from_ledger(ledger, lake.pools)
-    return pos.value_lp_positions(holdings, lake.pools, lake.tokens, lake.price_feeds,
-                                  POSITIONS_AS_OF, "AftermathFinance", "AftermathFinance", "CFMM")
-
-
-def positions_indexed_lending(spark: SparkSession, root: str) -> DataFrame:
-    """Indexed-balance lending positions: principal balances rebuilt from
-    the protocol's ledger (deposits − withdrawals, borrows − repayments);
-    the lake holds no reserve-index snapshot, so indices are 1."""
-    from chainlake.operators import protocol_positions as pp
-    lake, args = _ledger_inputs(spark, root)
-    ledger = L.ledger_lending(*args, protocols=["Navi"], with_gas=False)
-    balances = pp.lending_balances_from_ledger(ledger, lake.tokens)
-    return pp.positions_indexed_lending(balances, None, lake.tokens, lake.price_feeds, POSITIONS_AS_OF) \
-        .select("owner", "protocol", "type", "position", "input", "tokens", "value", "health")
-
-
 def position_pnl(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     valued = pos.positions_clmm(lake.clmm_positions, lake.pools, lake.price_feeds, POSITIONS_AS_OF)

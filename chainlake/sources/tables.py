@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHAIN_TABLES = (
     "checkpoints", "transactions", "chain_events", "tokens", "pools", "base_tokens",
     "quote_responses", "price_feeds", "block_status", "vaults", "coin_objects",
-    "clmm_positions",
+    "clmm_positions", "protocol_markets", "protocol_positions", "receipt_coins", "lending_ledger",
 )
 
 

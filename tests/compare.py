@@ -11,7 +11,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ("checkpoints", "transactions", "chain_events", "tokens", "pools", "base_tokens",
-          "quote_responses", "price_feeds", "block_status", "vaults", "coin_objects", "clmm_positions")
+          "quote_responses", "price_feeds", "block_status", "vaults", "coin_objects", "clmm_positions",
+          "protocol_markets", "protocol_positions", "receipt_coins", "lending_ledger")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -24,13 +24,14 @@ def test_indexed_lending_borrows_carry_supplies(spark, market):
     reserves = spark.createDataFrame([(A, str(10 ** 27), str(2 * 10 ** 27))],
                                      "coin_type string, supply_index string, borrow_index string")
     balances = spark.createDataFrame(
-        [("w1", A, "supply", str(5 * 10 ** 12)), ("w1", A, "borrow", str(10 ** 12)),
-         ("w2", A, "supply", str(10 ** 12))], "owner string, coin_type string, side string, scaled_balance string")
+        [("w1", A, "supply", str(5 * 10 ** 9)), ("w1", A, "borrow", str(10 ** 9)),
+         ("w2", A, "supply", str(10 ** 9)), ("w2", "0xother::o::O", "supply", str(10 ** 9))], "owner string, coin_type string, side string, scaled_balance string")
     rows = {(r.owner, r.type): r for r in pp.positions_indexed_lending(balances, reserves, tokens, feed, AS_OF).collect()}
     assert set(rows) == {("w1", "Borrow"), ("w2", "Lending")}
     b = rows[("w1", "Borrow")]
     assert b.tokens[0].amount == pytest.approx(2.0) and b.input[0].amount == pytest.approx(5.0)
     assert rows[("w2", "Lending")].value == pytest.approx(2.0) and b.health == 10.0
+    assert b.shared_collateral == pytest.approx(10.0) and b.debt_value == pytest.approx(4.0)
 
 
 def test_farm_reward_formula(spark, market):
@@ -51,9 +52,9 @@ def test_receipt_spool_obligation_and_escrow(spark, market):
                                    ("o", A, "5")], "owner string, coin_type string, balance string")
     markets = spark.createDataFrame([(A, 1.5)], "coin_type string, conversion_rate double")
     basis = spark.createDataFrame([("o", A, 1.0)], "owner string, coin string, cost double")
-    r = pp.positions_receipt_lending(coins, markets, basis, tokens, feed, AS_OF, "0xm::reserve::MarketCoin<").first()
-    assert r.tokens[0].amount == pytest.approx(3.0) and r.value == pytest.approx(6.0) and r.yield_ == 5.0 \
-        if hasattr(r, "yield_") else r["yield"] == pytest.approx(5.0)
+    r = pp.positions_receipt_lending(coins, markets, basis, tokens, feed, AS_OF, "::reserve::MarketCoin<").first()
+    assert r.tokens[0].amount == pytest.approx(3.0) and r.value == pytest.approx(6.0)
+    assert r["yield"] == pytest.approx(5.0)
     spools = spark.createDataFrame([("o", A, "1", "1000", R.NATIVE_COIN, "2000000000"), ("o", A, "0", "9", A, "1")],
                                    "owner string, coin_type string, supplied string, staked string, "
                                    "reward_coin_type string, claimable string")
@@ -93,11 +94,11 @@ def test_lending_balances_from_ledger(spark, market):
         ("w2", "Add", A, 1.0, "", 0.0), ("w2", "Remove", "", 0.0, A, 1.0),
         ("w3", "Add", "", None, "", 0.0), ("w3", "Borrow", "", 0.0, R.NATIVE_COIN, 2.0)], cols)
     got = {(r.owner, r.coin_type, r.side): r.scaled_balance
-           for r in pp.lending_balances_from_ledger(ledger, tokens).collect()}
-    # Brute force: signed flows per (owner, coin, side) in raw units (A has 3 decimals, SUI 9).
-    assert got == {("w1", A, "supply"): "4500", ("w1", A, "borrow"): "750",
+           for r in pp.lending_balances_from_ledger(ledger).collect()}
+    # Brute force: signed flows per (owner, coin, side) at nine decimals.
+    assert got == {("w1", A, "supply"): "4500000000", ("w1", A, "borrow"): "750000000",
                    ("w3", R.NATIVE_COIN, "borrow"): "2000000000"}
-    pos = pp.positions_indexed_lending(pp.lending_balances_from_ledger(ledger, tokens), None, tokens, feed, AS_OF)
+    pos = pp.positions_indexed_lending(pp.lending_balances_from_ledger(ledger), None, tokens, feed, AS_OF)
     rows = {(r.owner, r.type): r for r in pos.collect()}
     assert set(rows) == {("w1", "Borrow"), ("w3", "Borrow")}
     assert rows[("w1", "Borrow")].input[0].amount == pytest.approx(4.5)
