@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions import as_long
@@ -56,3 +56,32 @@ def missing_checkpoints(spark: SparkSession, block_status: DataFrame, checkpoint
     numbers = spark.range(lo_v, head - lag + 1, numPartitions=parts).select(F.col("id").alias("block_number"))
     known = block_status.select("block_number").distinct()
     return numbers.join(known, "block_number", "left_anti")
+
+
+def reconcile_event_delivery(archived: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Faults between flattened archive events and the delivered topic, one
+    row per event and fault: 'missing' (never delivered), 'orphan' (never
+    archived), 'repeated', and 'altered' (a delivery differs in type, sender,
+    package, payload or checkpoint).
+
+    Contents are compared by hash and deliveries combined before the
+    shuffle, so neither payloads nor an often repeated event move."""
+    def content(kind: str, sender: str, package: str, payload: str, checkpoint: Column) -> Column:
+        return F.sha2(F.to_json(F.struct(
+            F.col(kind).alias("t"), F.col(sender).alias("s"), F.col(package).alias("p"), F.col(payload).alias("j"),
+            checkpoint.alias("c"))), 256)
+
+    a = archived.select("tx_digest", "event_seq", content(
+        "event_type", "sender", "package_id", "parsed_json", F.col("checkpoint")).alias("content"))
+    d = delivered.select(F.col("id.txDigest").alias("tx_digest"), as_long("id.eventSeq").alias("event_seq"), content(
+        "type", "sender", "packageId", "parsedJson", as_long("checkpoint")).alias("copy")) \
+        .where("tx_digest is not null and event_seq is not null") \
+        .groupBy("tx_digest", "event_seq").agg(F.count(F.lit(1)).alias("deliveries"), F.min("copy").alias("lo"),
+                                               F.max("copy").alias("hi"))
+    j = a.join(d, ["tx_digest", "event_seq"], "full")
+    gone, stray = F.col("deliveries").isNull(), F.col("content").isNull()
+    differs = (F.col("lo") != F.col("content")) | (F.col("hi") != F.col("content"))
+    faults = F.array(F.when(gone, "missing"), F.when(stray, "orphan"), F.when(F.col("deliveries") > 1, "repeated"),
+                     F.when(differs, "altered"))
+    return j.select("tx_digest", "event_seq", F.explode(F.array_compact(faults)).alias("fault"),
+                    F.coalesce("deliveries", F.lit(0)).cast("bigint").alias("deliveries"))

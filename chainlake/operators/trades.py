@@ -351,7 +351,7 @@ def trade_legs(trades: DataFrame) -> DataFrame:
     return t.where(F.col("leg.quantity") > 0).select(
         "tx_hash", "log_index", "block", "timestamp_ms", F.col("leg.token_address").alias("token_address"),
         F.col("leg.side").alias("side"),
-        (F.col("amount_usd") / F.col("leg.quantity")).alias("unit_price"))
+        (F.col("amount_usd") / F.col("leg.quantity")).alias("unit_price"), "amount_usd")
 
 
 def dedupe_trades(trades: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chainlake import registry as R
 from chainlake.functions import as_long, canonical_coin, positive_long, raw_digits, scale_raw
 from chainlake.operators import audit, chain, events as ev, ledgers as L, positions as pos
-from chainlake.operators import prices as pr, quotes as qu, serving as sv, trades as tr
+from chainlake.operators import markets as mk, prices as pr, quotes as qu, serving as sv, trades as tr
 from chainlake.operators.dims import checked_broadcast
 from chainlake.session import work_path
 from chainlake.sources import Lake
@@ -161,6 +161,12 @@ def missing_checkpoints(spark: SparkSession, root: str) -> DataFrame:
     return audit.missing_checkpoints(spark, lake.block_status, lake.checkpoints)
 
 
+def reconcile_event_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Events the topic lost, invented, repeated or changed, by the archive."""
+    lake = Lake(spark, root)
+    return audit.reconcile_event_delivery(chain.flatten_events(lake.transactions), lake.chain_events)
+
+
 def ingest_lag(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     return audit.ingest_lag(lake.block_status, lake.checkpoints)
@@ -324,7 +330,18 @@ def dedupe_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trade_legs(spark: SparkSession, root: str) -> DataFrame:
-    return tr.trade_legs(_valued(spark, root))
+    return tr.trade_legs(_valued(spark, root)).drop("amount_usd")
+
+
+def dex_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly price candles and volume per token over all swaps."""
+    return mk.candles(_valued(spark, root))
+
+
+def pool_liquidity_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Active liquidity between neighbouring position bounds of every pool."""
+    lake = Lake(spark, root)
+    return mk.pool_liquidity_depth(lake.clmm_positions, lake.pools)
 
 
 def trailing_vwap(spark: SparkSession, root: str) -> DataFrame:

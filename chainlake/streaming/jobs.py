@@ -13,9 +13,10 @@ from chainlake.functions import as_long, positive_long
 from chainlake.operators import chain, ledgers as L, prices as pr, quotes as qu, trades as tr
 from chainlake.operators.events import EVENT_KEY, normalize_events
 from chainlake.sources import Lake
-from chainlake.sources.schemas import EVENT_DDL, TRANSACTION_DDL
+from chainlake.sources.schemas import CHECKPOINT_DDL, EVENT_DDL, TRANSACTION_DDL
 from chainlake.streaming.runner import append_keyed, run_batches, run_to_files, table_stream
 
+CHECKPOINT_DDL_WITH_DAY = f"{CHECKPOINT_DDL}, datekey string"
 TX_DDL_WITH_DAY = f"{TRANSACTION_DDL}, datekey string"
 
 
@@ -67,8 +68,9 @@ def stream_archive(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 def stream_chain_fanout(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Landed transactions as a stream; each micro-batch emits accepted
-    transactions, flattened events, event-index rows and one record per
-    valid checkpoint it touches, all appended by natural key."""
+    transactions, flattened events and event-index rows.  Checkpoints are a
+    stream of their own, so that blocks without transactions are recorded
+    too.  All outputs are appended by natural key."""
     lake = Lake(spark, root)
     checkpoints = lake.checkpoints
     s = table_stream(spark, root, "transactions", TX_DDL_WITH_DAY)
@@ -85,13 +87,16 @@ def stream_chain_fanout(spark: SparkSession, root: str, out: str) -> DataFrame:
         append_keyed(events, f"{out}/events", EVENT_KEY)
         index = chain.build_event_index(events, checkpoints)
         append_keyed(index, f"{out}/index", ["checkpoint_seq", "tx_digest", "event_seq"])
-        touched = b.select(as_long("checkpoint").alias("seq")).distinct()
-        cps = chain.valid_checkpoints(checkpoints).join(touched, "seq", "left_semi") \
-            .select(F.col("seq").alias("checkpoint_seq"), "digest", as_long("timestampMs").alias("timestamp_ms"),
-                    "epoch", "datekey")
-        append_keyed(cps, f"{out}/checkpoints", ["checkpoint_seq"])
         b.unpersist()
 
+    def checkpoint_batch(b: DataFrame, _: int) -> None:
+        cps = chain.valid_checkpoints(b).select(
+            F.col("seq").alias("checkpoint_seq"), "digest", as_long("timestampMs").alias("timestamp_ms"),
+            "epoch", "datekey")
+        append_keyed(cps, f"{out}/checkpoints", ["checkpoint_seq"])
+
+    run_batches(table_stream(spark, root, "checkpoints", CHECKPOINT_DDL_WITH_DAY), f"{out}/_checkpoint_blocks",
+                checkpoint_batch)
     run_batches(s, f"{out}/_checkpoint", batch)
     return spark.read.parquet(f"{out}/index")
 

@@ -2,7 +2,9 @@
 
 import tempfile
 
+from chainlake.operators import chain
 from chainlake.plans import jobs
+from chainlake.sources import Lake
 from chainlake.streaming import jobs as sj
 from tests.conftest import data_dir
 
@@ -18,6 +20,8 @@ def test_fanout_index_equals_batch_and_restart_is_idempotent(spark):
     again = keys(sj.stream_chain_fanout(spark, root, out), ["checkpoint_seq", "tx_digest", "event_seq"])
     batch = keys(jobs.build_event_index(spark, root), ["checkpoint_seq", "tx_digest", "event_seq"])
     assert first == again == batch
+    valid = chain.valid_checkpoints(Lake(spark, root).checkpoints).selectExpr("seq as checkpoint_seq")
+    assert keys(spark.read.parquet(f"{out}/checkpoints"), ["checkpoint_seq"]) == keys(valid, ["checkpoint_seq"])
 
 
 def test_dedupe_stream_keeps_one_per_key(spark):
