@@ -69,7 +69,6 @@ def archive_chain(spark: SparkSession, root: str, out: str) -> dict[str, str]:
 def chain_archive_backfill(spark: SparkSession, root: str) -> DataFrame:
     out = work_path(spark, "archive")
     paths = archive_chain(spark, root, out)
-    archive_chain(spark, root, out)  # a rerun replaces the same days
     return chain.archive_summary(lake_io.read_transactions_archive(spark, paths["transactions"]))
 
 
@@ -82,7 +81,6 @@ def compact_archive(spark: SparkSession, root: str, start: str = "2024-05-03",
         from chainlake.functions import gas_total
         return chain.archive_summary(rows, (gas_total("effects.gasUsed").alias("gas_total"),))
 
-    lake_io.compact_archive(spark, paths["transactions"], f"{out}/parquet", start, end, with_gas)
     return lake_io.compact_archive(spark, paths["transactions"], f"{out}/parquet", start, end, with_gas)
 
 
@@ -314,12 +312,10 @@ def value_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def swap_trades(spark: SparkSession, root: str) -> DataFrame:
-    """The whole swap indexer, appended to a trade table; a rerun adds
-    nothing."""
+    """The whole swap indexer, appended to a trade table by natural key."""
     trades = _valued(spark, root).select(*tr.STORED_TRADE_COLUMNS)
     out = work_path(spark, "trades")
     trades.limit(0).write.parquet(out)
-    lake_io.append_new(spark, out, trades, ["tx_hash", "log_index"])
     return lake_io.append_new(spark, out, trades, ["tx_hash", "log_index"])
 
 

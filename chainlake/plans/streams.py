@@ -1,6 +1,5 @@
 """Streaming jobs over a lake root, each run over all available input
-into fresh folders under the checkpoint root, then run once more against
-the same checkpoints to show a restart adds nothing."""
+into fresh folders under the checkpoint root."""
 
 from __future__ import annotations
 
@@ -10,34 +9,28 @@ from chainlake.session import work_path
 from chainlake.streaming import jobs as sj
 
 
-def _twice(fn, spark, root, name, **kw) -> DataFrame:
-    out = work_path(spark, name)
-    fn(spark, root, out, **kw)
-    return fn(spark, root, out, **kw)
-
-
 def stream_source(spark: SparkSession, root: str, after: int = 31010000) -> DataFrame:
-    return _twice(sj.stream_source, spark, root, "stream_source", after=after)
+    return sj.stream_source(spark, root, work_path(spark, "stream_source"), after=after)
 
 
 def stream_dedupe_events(spark: SparkSession, root: str) -> DataFrame:
-    return _twice(sj.stream_dedupe_events, spark, root, "stream_dedupe")
+    return sj.stream_dedupe_events(spark, root, work_path(spark, "stream_dedupe"))
 
 
 def stream_archive(spark: SparkSession, root: str) -> DataFrame:
-    return _twice(sj.stream_archive, spark, root, "stream_archive")
+    return sj.stream_archive(spark, root, work_path(spark, "stream_archive"))
 
 
 def stream_chain_fanout(spark: SparkSession, root: str) -> DataFrame:
-    return _twice(sj.stream_chain_fanout, spark, root, "stream_fanout")
+    return sj.stream_chain_fanout(spark, root, work_path(spark, "stream_fanout"))
 
 
 def stream_trades(spark: SparkSession, root: str) -> DataFrame:
-    return _twice(sj.stream_trades, spark, root, "stream_trades")
+    return sj.stream_trades(spark, root, work_path(spark, "stream_trades"))
 
 
 def stream_ledgers(spark: SparkSession, root: str) -> DataFrame:
-    return _twice(sj.stream_ledgers, spark, root, "stream_ledgers")
+    return sj.stream_ledgers(spark, root, work_path(spark, "stream_ledgers"))
 
 
 def stream_price_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,11 @@
-"""Importers match columns by name; upserts keep columns that later updates lack."""
+"""Importers match columns by name; upserts keep columns that later updates lack;
+archived days are replaced whole."""
 
+from chainlake.plans import jobs
+from chainlake.sources import lake_io
 from chainlake.sources.imports import import_trades_csv
 from chainlake.sources.lake_io import upsert_partitioned
+from tests.conftest import data_dir
 
 
 def test_files_with_other_column_orders_load_by_name(spark, tmp_path):
@@ -21,3 +25,11 @@ def test_an_added_column_survives_later_upserts(spark, tmp_path):
     last = upsert_partitioned(spark, path, spark.createDataFrame([("d", "2024-05-02")], "id string, day string"),
                               ["id"], "day")
     assert {r.id: r.extra for r in last.collect()} == {"a": None, "b": None, "c": 5, "d": None}
+
+
+def test_rerun_of_the_archiver_replaces_its_days(spark, tmp_path):
+    root = data_dir("sf0.001")
+    paths = jobs.archive_chain(spark, root, str(tmp_path))
+    first = lake_io.read_transactions_archive(spark, paths["transactions"]).count()
+    jobs.archive_chain(spark, root, str(tmp_path))
+    assert lake_io.read_transactions_archive(spark, paths["transactions"]).count() == first > 0
