@@ -71,18 +71,34 @@ def valid_checkpoints(checkpoints: DataFrame) -> DataFrame:
                          ["seq"], CHECKPOINT_ORDER)
 
 
+def failed_checkpoints(transactions: DataFrame) -> DataFrame:
+    """Numbers (``checkpoint_num``) of checkpoints that hold a bad transaction."""
+    return transaction_reasons(transactions.select("digest", "checkpoint", "timestampMs")) \
+        .where(F.col("reject_reason").isNotNull() & F.col("checkpoint_num").isNotNull()) \
+        .select("checkpoint_num").distinct()
+
+
 def accepted_transactions(checkpoints: DataFrame, transactions: DataFrame) -> DataFrame:
     """Transactions that pass validation, whose checkpoint passes too and
     whose checkpoint has no bad transaction: one row per digest, with the
-    source columns kept and the parsed numbers and UTC day added."""
+    source columns kept and the parsed numbers and UTC day added.
+
+    Validation reads four narrow columns and settles which row stands for a
+    digest; the full rows, with their events and object changes, then
+    shuffle once, by digest."""
     good_numbers = checkpoint_reasons(checkpoints).where(F.col("reject_reason").isNull()) \
         .select(F.col("seq").alias("checkpoint_num")).distinct()
-    t = transaction_reasons(transactions).where(F.col("reject_reason").isNull()).drop("reject_reason")
-    t = t.join(good_numbers, "checkpoint_num", "left_semi")
     ts = as_long("timestampMs")
-    t = t.withColumn("timestamp_ms", ts) \
-        .withColumn("day", F.coalesce(valid_day("datekey"), F.to_date(F.timestamp_millis(ts))))
-    return first_per_key(t, ["digest"], ["checkpoint_num", "timestamp_ms", "day"])
+    parsed = {"checkpoint_num": as_long("checkpoint"), "timestamp_ms": ts,
+              "day": F.coalesce(valid_day("datekey"), F.to_date(F.timestamp_millis(ts)))}
+    order = list(parsed)
+    passing = transaction_reasons(transactions.select("digest", "checkpoint", "timestampMs", "datekey")) \
+        .where(F.col("reject_reason").isNull()).join(good_numbers, "checkpoint_num", "left_semi")
+    chosen = first_per_key(passing.withColumns(parsed).select("digest", *order), ["digest"], order) \
+        .select("digest", F.struct(*order).alias("_chosen"))
+    rows = transactions.withColumns(parsed).join(chosen, "digest") \
+        .where(F.struct(*order).eqNullSafe(F.col("_chosen"))).drop("_chosen")
+    return first_per_key(rows, ["digest"], order).select(*transactions.columns, *order)
 
 
 def quarantined_records(checkpoints: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -300,6 +300,11 @@ def ledger_events(chain_events: DataFrame, handlers: list[Handler]) -> DataFrame
     return e.where(is_json_object("parsed_json")).withColumn("p", F.from_json("parsed_json", LEDGER_PAYLOAD))
 
 
+def paired_types() -> list[str]:
+    """Types of the lending events that need a sibling, and of those siblings."""
+    return sorted({t for h in HANDLERS if h.exact and h.sibling for t in (h.topic, h.sibling)})
+
+
 def first_sibling(chain_events: DataFrame, sibling_type: str, fields: dict[str, str]) -> DataFrame:
     """Per transaction, the lowest-sequence event of an exact type and the
     named payload fields of it (the first sibling wins)."""

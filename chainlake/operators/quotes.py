@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake.functions import as_long, canonical_coin
-from chainlake.operators.temporal import nearest_asof
+from chainlake.operators.temporal import HOUR_MS, nearest_asof
 from chainlake.registry import NATIVE_COIN
 
 
@@ -43,3 +43,27 @@ def attach_nearest_quote(df: DataFrame, quotes: DataFrame, *, asset_col: str, ti
     out = nearest_asof(df, q, left_key=asset_col, left_time=time_col,
                        right_key="_qa", right_time="_qt", carry=[price_alias])
     return out.withColumnRenamed("_match_t", time_alias)
+
+
+def nearest_quotes_of_all(events: DataFrame, tokens: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Every event with every token and its asset's quote nearest in time
+    (``price``, ``quote_ms``), before or after; the earlier wins a tie and
+    both are null for an asset without quotes.
+
+    The quotes of an asset divide the quoted span among them, so a moment
+    falls into one interval per token.  Intervals are listed under the hours
+    they touch and events find them by their hour; times outside the span
+    count as its ends."""
+    first, last = quotes.agg(F.min("timestamp_ms"), F.max("timestamp_ms")).first()
+    first, last = F.lit(first or 0), F.lit(last or 0)
+    w = Window.partitionBy("asset_id").orderBy("timestamp_ms")
+    t = F.col("timestamp_ms")
+    spans = quotes.select(
+        "asset_id", "price", t.alias("quote_ms"),
+        (F.floor((F.lag(t).over(w) + t) / 2) + 1).alias("low"), F.floor((t + F.lead(t).over(w)) / 2).alias("high"))
+    spans = tokens.join(spans, "asset_id", "left") \
+        .withColumns({"low": F.coalesce("low", first), "high": F.coalesce("high", last)}) \
+        .withColumn("hour", F.explode(F.sequence(F.floor(F.col("low") / HOUR_MS), F.floor(F.col("high") / HOUR_MS))))
+    at = events.withColumn("_at", F.least(F.greatest("timestamp_ms", first), last)) \
+        .withColumn("hour", F.floor(F.col("_at") / HOUR_MS))
+    return at.join(spans, "hour").where("_at between low and high").drop("_at", "hour", "low", "high")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chainlake import registry as R
 from chainlake.functions import as_long, canonical_coin, positive_long, raw_digits, scale_raw
 from chainlake.operators import audit, chain, events as ev, ledgers as L, positions as pos
-from chainlake.operators import markets as mk, prices as pr, quotes as qu, serving as sv, trades as tr
+from chainlake.operators import markets as mk, prices as pr, quotes as qu, serving as sv, topics, trades as tr
 from chainlake.operators.dims import checked_broadcast
 from chainlake.session import work_path
 from chainlake.sources import Lake
@@ -139,6 +139,16 @@ def to_topic_records(spark: SparkSession, root: str) -> DataFrame:
     return records
 
 
+def publish_chain_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Publish checkpoints, transactions, events, index rows and prices; the
+    records are read back from the sinks."""
+    lake = Lake(spark, root)
+    records = topics.chain_topics(lake.checkpoints, lake.transactions, lake.price_feeds)
+    out = work_path(spark, "chain_topics")
+    lake_io.publish_topics(records, out)
+    return spark.read.schema(records.schema).json(out).select(*records.columns)
+
+
 def export_raw_trades(spark: SparkSession, root: str, day: str = "2024-05-07") -> DataFrame:
     rows = chain.raw_pool_swaps(chain.flatten_events(Lake(spark, root).transactions), day,
                                 R.SWAP_TOPICS["aftermath_pool"])
@@ -276,16 +286,8 @@ def nearest_quote(spark: SparkSession, root: str) -> DataFrame:
     """Nearest quote of every base token at each native staking request."""
     lake = Lake(spark, root)
     e = ev.events_of_type(lake.chain_events, exact=[STAKE_REQUEST]).where(F.col("timestamp_ms").isNotNull())
-    base = lake.base_tokens.select("token_address", "asset_id")
-    n = base.count()
-    if n > 100_000:
-        raise ValueError("base token table too large to expand per event")
-    pairs = [F.struct(F.lit(r.token_address).alias("token_address"), F.lit(r.asset_id).alias("asset_id"))
-             for r in base.collect()]
-    x = e.select("tx_digest", "event_seq", "timestamp_ms", F.explode(F.array(*pairs)).alias("b")) \
-        .select("tx_digest", "event_seq", "timestamp_ms", "b.token_address", "b.asset_id")
-    out = qu.attach_nearest_quote(x, _quotes(lake), asset_col="asset_id", time_col="timestamp_ms",
-                                  price_alias="price", time_alias="quote_ms")
+    out = qu.nearest_quotes_of_all(e.select("tx_digest", "event_seq", "timestamp_ms"),
+                                   lake.base_tokens.select("token_address", "asset_id"), _quotes(lake))
     return out.select("tx_digest", "event_seq", "token_address", "asset_id", "quote_ms",
                       F.coalesce("price", F.lit(0.0)).alias("price"))
 

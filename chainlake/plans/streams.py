@@ -34,7 +34,6 @@ def stream_ledgers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_price_feed(spark: SparkSession, root: str) -> DataFrame:
-    trades_out = work_path(spark, "stream_trades")
-    sj.stream_trades(spark, root, trades_out)
-    out = work_path(spark, "stream_feed")
-    return sj.stream_price_feed(spark, root, out, f"{trades_out}/trades")
+    trades = work_path(spark, "trades")
+    sj.stream_trades(spark, root, work_path(spark, "stream_trades")).write.parquet(trades)
+    return sj.stream_price_feed(spark, work_path(spark, "stream_feed"), trades)

@@ -27,8 +27,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 def write_archive(df: DataFrame, path: str, day_col: str = "datekey") -> None:
     """Gzip JSON lines under ``{day_col}=YYYY-MM-DD/``; touched days are
     replaced.  Rows are clustered by day first so each day's files come
-    from few tasks."""
-    df.repartition(day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    from few tasks; adaptive execution splits a day too large for one."""
+    df.hint("rebalance", F.col(day_col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(day_col) \
         .option("compression", "gzip").json(path)
 
@@ -108,6 +108,16 @@ def write_topic_records(records: DataFrame, path: str, topic: str,
         kv.write.mode("append").json(f"{path}/{topic}")
 
 
+def publish_topics(records: DataFrame, path: str, kafka_servers: str | None = None) -> None:
+    """Publish (topic, key, value) records, each to its own topic: in Kafka
+    when servers are given, else JSON lines under ``topic=NAME/``."""
+    if kafka_servers:
+        records.select("topic", "key", "value").write.format("kafka") \
+            .option("kafka.bootstrap.servers", kafka_servers).save()
+    else:
+        records.write.mode("append").partitionBy("topic").json(path)
+
+
 def upsert_partitioned(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
                        day_col: str) -> DataFrame:
     """Upsert by primary key into a day-partitioned Parquet table.

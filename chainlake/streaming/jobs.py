@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions import as_long, positive_long
-from chainlake.operators import chain, ledgers as L, prices as pr, quotes as qu, trades as tr
-from chainlake.operators.events import EVENT_KEY, normalize_events
+from chainlake.operators import chain, ledgers as L, quotes as qu, trades as tr
+from chainlake.operators.dims import first_per_key
+from chainlake.operators.events import EVENT_KEY
+from chainlake.operators.prices import FIVE_MIN_MS
+from chainlake.registry import CHAIN
 from chainlake.sources import Lake
 from chainlake.sources.schemas import CHECKPOINT_DDL, EVENT_DDL, TRANSACTION_DDL
 from chainlake.streaming.runner import append_keyed, run_batches, run_to_files, table_stream
 
 CHECKPOINT_DDL_WITH_DAY = f"{CHECKPOINT_DDL}, datekey string"
+TRADE_KEY = ["tx_hash", "log_index"]
 TX_DDL_WITH_DAY = f"{TRANSACTION_DDL}, datekey string"
 
 
@@ -66,14 +70,18 @@ def stream_archive(spark: SparkSession, root: str, out: str) -> DataFrame:
         .json(f"{out}/archive").select("day", "tx_digest", "event_seq", "timestamp_ms")
 
 
-def stream_chain_fanout(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Landed transactions as a stream; each micro-batch emits accepted
+def stream_chain_fanout(spark: SparkSession, root: str, out: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed transactions as a stream; each micro-batch emits valid
     transactions, flattened events and event-index rows.  Checkpoints are a
     stream of their own, so that blocks without transactions are recorded
-    too.  All outputs are appended by natural key."""
+    too.  All outputs are appended by natural key.
+
+    A bad transaction fails its whole checkpoint, also in other batches;
+    ``accepted_so_far`` reads the transactions that stand."""
     lake = Lake(spark, root)
     checkpoints = lake.checkpoints
-    s = table_stream(spark, root, "transactions", TX_DDL_WITH_DAY)
+    s = table_stream(spark, root, "transactions", TX_DDL_WITH_DAY, max_files_per_trigger)
 
     def batch(b: DataFrame, _: int) -> None:
         b = b.persist()
@@ -82,7 +90,8 @@ def stream_chain_fanout(spark: SparkSession, root: str, out: str) -> DataFrame:
                                 F.col("day").alias("datekey"), "timestamp_ms",
                                 F.size("events").alias("n_events"),
                                 F.col("effects.status.status").alias("status")),
-                     f"{out}/transactions", ["digest"])
+                     f"{out}/transactions", ["digest", "checkpoint"])
+        append_keyed(chain.failed_checkpoints(b), f"{out}/failed_checkpoints", ["checkpoint_num"])
         events = chain.flatten_events(b)
         append_keyed(events, f"{out}/events", EVENT_KEY)
         index = chain.build_event_index(events, checkpoints)
@@ -101,33 +110,68 @@ def stream_chain_fanout(spark: SparkSession, root: str, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/index")
 
 
-def stream_trades(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """The swap indexer per micro-batch of the event stream, appended to
-    the trade table without duplicates.  Fallback valuation sees the
-    quote-valued trades of the same batch."""
+def accepted_so_far(spark: SparkSession, out: str) -> DataFrame:
+    """The transactions of ``stream_chain_fanout`` without those of failed
+    checkpoints, one per digest."""
+    failed = spark.read.parquet(f"{out}/failed_checkpoints").withColumnRenamed("checkpoint_num", "checkpoint")
+    standing = spark.read.parquet(f"{out}/transactions").join(failed, "checkpoint", "left_anti")
+    return first_per_key(standing, ["digest"], ["checkpoint", "timestamp_ms", "datekey"])
+
+
+def stream_trades(spark: SparkSession, root: str, out: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The swap indexer per micro-batch of the event stream.
+
+    A trade without a base token takes its price from trades of the blocks
+    just before it, which may arrive earlier or later.  So each batch stores
+    its trades by key and values anew all stored trades whose price it can
+    touch; the last value of each trade stands, as if all had come at once."""
     lake = Lake(spark, root)
     pools, tokens, base = lake.pools, lake.tokens, lake.base_tokens
     quotes = qu.load_quotes(lake.quote_responses)
-    s = table_stream(spark, root, "chain_events", EVENT_DDL)
-
-    def batch(b: DataFrame, _: int) -> None:
-        t = tr.build_trades(b, pools, tokens, base, quotes).select(*tr.STORED_TRADE_COLUMNS)
-        append_keyed(t, f"{out}/trades", ["tx_hash", "log_index"])
+    s = table_stream(spark, root, "chain_events", EVENT_DDL, max_files_per_trigger)
+    reach = tr.VWAP_WINDOW_BLOCKS - 1
+
+    def batch(b: DataFrame, number: int) -> None:
+        quoted = tr.attach_gas_fee(tr.quote_value(tr.swaps(b, pools, tokens), base, quotes), base, quotes) \
+            .withColumn("id", tr.trade_id(F.col("chain"), F.col("tx_hash"), F.col("log_index"))).persist()
+        append_keyed(quoted, f"{out}/quoted", TRADE_KEY)
+        blocks = quoted.select(F.explode(F.sequence("block", F.col("block") + reach)).alias("block")).distinct().persist()
+        first, last = blocks.agg(F.min("block"), F.max("block")).first()
+        if first is not None:
+            stored = spark.read.schema(quoted.schema).parquet(f"{out}/quoted") \
+                .where(F.col("block").between(first - reach, last))
+            donors = stored.where("base_side is not null").withColumn("amount_usd", F.col("quote_usd"))
+            tr.apply_fallback(stored.join(blocks, "block", "left_semi"), donors) \
+                .select(*tr.STORED_TRADE_COLUMNS, F.lit(number).alias("revision")) \
+                .write.mode("overwrite").parquet(f"{out}/revisions/batch={number}")
+        blocks.unpersist()
+        quoted.unpersist()
 
     run_batches(s, f"{out}/_checkpoint", batch)
-    return spark.read.parquet(f"{out}/trades")
+    return first_per_key(spark.read.parquet(f"{out}/revisions"), TRADE_KEY, [F.col("revision").desc()]) \
+        .select(*tr.STORED_TRADE_COLUMNS)
 
 
-def stream_ledgers(spark: SparkSession, root: str, out: str) -> DataFrame:
+def stream_ledgers(spark: SparkSession, root: str, out: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """All DeFi handlers per micro-batch into the five ledger tables,
-    exactly once across restarts through id-keyed appends.  Sibling events
-    travel in the same delivery batch as their transaction."""
+    exactly once across restarts through id-keyed appends.
+
+    Lending events need another event of their transaction.  Both kinds are
+    stored, and a batch that brings one of them also handles those that came
+    before, so it does not matter which batch holds which."""
     lake = Lake(spark, root)
     dims = (lake.pools, lake.tokens, lake.price_feeds, lake.base_tokens, qu.load_quotes(lake.quote_responses))
-    s = table_stream(spark, root, "chain_events", EVENT_DDL)
+    s = table_stream(spark, root, "chain_events", EVENT_DDL, max_files_per_trigger)
+    key = {"tx_digest": F.col("id.txDigest"), "event_seq": F.col("id.eventSeq")}
 
     def batch(b: DataFrame, _: int) -> None:
-        b = b.persist()
+        paired = b.where(F.col("type").isin(*L.paired_types())).withColumns(key)
+        append_keyed(paired, f"{out}/paired_events", list(key))
+        partners = spark.read.schema(paired.schema).parquet(f"{out}/paired_events") \
+            .join(paired.select("tx_digest").distinct(), "tx_digest", "left_semi").select(*b.columns)
+        b = b.unionByName(partners).persist()
         for name, df in L.defi_ledgers(b, *dims).items():
             append_keyed(df, f"{out}/{name}", ["id"])
         b.unpersist()
@@ -145,22 +189,36 @@ def stream_ledgers(spark: SparkSession, root: str, out: str) -> DataFrame:
     return result
 
 
-def stream_price_feed(spark: SparkSession, root: str, out: str, trades_path: str,
-                      lateness: str = "10 minutes") -> DataFrame:
-    """Five-minute event-time windows of valued trade legs, read as a
-    stream from the trade table: the unweighted mean unit price per token
-    and window, emitted once the watermark passes the window, to a table
-    and to keyed topic records ('chain-token')."""
-    trades = spark.readStream.schema(spark.read.parquet(trades_path).schema).parquet(trades_path)
-    legs = tr.trade_legs(trades.withColumn("timestamp_ms", F.unix_millis("timestamp")))
-    legs = legs.withColumn("ts", F.timestamp_millis("timestamp_ms")).withWatermark("ts", lateness)
-    agg = legs.groupBy(F.window("ts", "5 minutes"), "token_address").agg(
-        F.avg("unit_price").alias("price"), F.count(F.lit(1)).alias("n_legs"))
-    feed = agg.select("token_address", "price", "n_legs",
-                      F.unix_millis(F.col("window.start")).alias("timestamp"),
-                      F.concat(F.lit("SUI-"), F.col("token_address")).alias("key"))
-    run_to_files(feed, f"{out}/feed", f"{out}/_checkpoint")
-    fed = spark.read.parquet(f"{out}/feed")
-    fed.select("key", F.to_json(F.struct("token_address", "price", "timestamp")).alias("value")) \
-        .write.mode("overwrite").json(f"{out}/topic")
-    return fed
+def stream_price_feed(spark: SparkSession, out: str, trades_path: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Five-minute event-time windows of valued trade legs, read as a stream
+    from the trade table: the unweighted mean unit price per token and window.
+
+    Each batch stores its sums, and a window's price is the quotient of all
+    sums so far.  A trade that comes days late still counts, the newest
+    windows are there at once, and every price that a batch changes goes out
+    as a new topic record keyed 'chain-token'."""
+    reader = spark.readStream.schema(spark.read.parquet(trades_path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    trades = reader.parquet(trades_path)
+    keys = ["token_address", "timestamp"]
+
+    def prices(sums: DataFrame) -> DataFrame:
+        return sums.groupBy(*keys).agg((F.sum("total") / F.sum("n")).alias("price"), F.sum("n").alias("n_legs"))
+
+    def batch(b: DataFrame, number: int) -> None:
+        legs = tr.trade_legs(b.withColumn("timestamp_ms", F.unix_millis("timestamp")))
+        start = F.floor(F.col("timestamp_ms") / FIVE_MIN_MS) * FIVE_MIN_MS
+        legs.groupBy("token_address", start.alias("timestamp")) \
+            .agg(F.sum("unit_price").alias("total"), F.count(F.lit(1)).alias("n")) \
+            .write.mode("overwrite").parquet(f"{out}/sums/batch={number}")
+        changed = spark.read.parquet(f"{out}/sums/batch={number}").select(*keys)
+        prices(spark.read.parquet(f"{out}/sums").join(changed, keys, "left_semi")).select(
+            F.concat(F.lit(f"{CHAIN}-"), "token_address").alias("key"),
+            F.to_json(F.struct("token_address", "price", "timestamp")).alias("value")) \
+            .write.mode("overwrite").json(f"{out}/topic/batch={number}")
+
+    run_batches(trades, f"{out}/_checkpoint", batch)
+    return prices(spark.read.parquet(f"{out}/sums")).select(
+        "token_address", "price", "n_legs", "timestamp", F.concat(F.lit(f"{CHAIN}-"), "token_address").alias("key"))

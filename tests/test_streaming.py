@@ -1,10 +1,14 @@
 """Streams equal their batch form, and a restart adds nothing."""
 
 import tempfile
+from pathlib import Path
+
+import pytest
 
 from chainlake.operators import chain
 from chainlake.plans import jobs
 from chainlake.sources import Lake
+from chainlake.sources.schemas import CHECKPOINT_DDL, TRANSACTION_DDL
 from chainlake.streaming import jobs as sj
 from tests.conftest import data_dir
 
@@ -37,9 +41,60 @@ def test_dedupe_stream_keeps_one_per_key(spark):
     assert got.count() == src.count()
 
 
-def test_stream_trades_equal_batch_trades(spark):
-    root = data_dir("sf0.001")
-    out = tempfile.mkdtemp(prefix="trades-")
-    streamed = keys(sj.stream_trades(spark, root, out), ["tx_hash", "log_index"])
-    batch = keys(jobs.value_trades(spark, root), ["tx_hash", "log_index"])
-    assert streamed == batch
+@pytest.fixture(scope="module")
+def scattered(spark, tmp_path_factory):
+    """The small lake with its events dealt over several files, so that events
+    of one transaction and of neighbouring blocks arrive in different batches."""
+    source, root = Path(data_dir("sf0.001")), tmp_path_factory.mktemp("scattered")
+    for table in source.glob("*.parquet"):
+        if table.stem != "chain_events":
+            (root / table.name).symlink_to(table)
+    spark.read.parquet(str(source / "chain_events.parquet")).repartition(3, "type", "id.eventSeq") \
+        .write.parquet(str(root / "chain_events.parquet"))
+    return str(root)
+
+
+def values(df):
+    return {(r.tx_hash, r.log_index): r.amount_usd for r in df.select("tx_hash", "log_index", "amount_usd").collect()}
+
+
+def test_trades_have_their_batch_values_whatever_the_batches(spark, scattered, tmp_path):
+    want = values(jobs._valued(spark, scattered))
+    got = values(sj.stream_trades(spark, scattered, str(tmp_path / "out"), max_files_per_trigger=1))
+    assert len(list((tmp_path / "out/revisions").glob("batch=*"))) > 1
+    assert got == pytest.approx(want) and any(want.values())
+
+
+def test_lending_rows_find_partners_of_other_batches(spark, scattered, tmp_path):
+    want = keys(jobs.defi_ledgers(spark, scattered), ["ledger", "id"])
+    got = keys(sj.stream_ledgers(spark, scattered, str(tmp_path / "out"), max_files_per_trigger=1), ["ledger", "id"])
+    assert got == want
+
+
+def test_late_trades_count_in_their_price_window(spark, tmp_path):
+    day = 86_400_000
+    for i, rows in enumerate([[("a", 0, 10.0), ("b", 3 * day, 5.0)], [("c", 1000, 30.0)]]):
+        spark.createDataFrame([(tx, 0, 1, ms, usd, "0x2", "0x3", 1.0, 2.0) for tx, ms, usd in rows],
+                              "tx_hash string, log_index int, block long, ms long, amount_usd double, "
+                              "from_token_address string, to_token_address string, quanlity_in double, "
+                              "quanlity_out double") \
+            .selectExpr("*", "timestamp_millis(ms) as timestamp").coalesce(1).write.mode("append") \
+            .parquet(str(tmp_path / "trades"))
+    out = str(tmp_path / "out")
+    for _ in range(2):
+        feed = sj.stream_price_feed(spark, out, str(tmp_path / "trades"), max_files_per_trigger=1)
+        assert {(r.token_address, r.timestamp): (r.price, r.n_legs) for r in feed.collect()} == {
+            ("0x2", 0): (20.0, 2), ("0x3", 0): (10.0, 2), ("0x2", 3 * day): (5.0, 1), ("0x3", 3 * day): (2.5, 1)}
+
+
+def test_a_bad_transaction_of_another_batch_fails_its_checkpoint(spark, tmp_path):
+    root = tmp_path / "lake"
+    checkpoints = [{"epoch": "1", "sequenceNumber": n, "digest": n, "timestampMs": "1"} for n in "12"]
+    spark.createDataFrame(checkpoints, f"{CHECKPOINT_DDL}, datekey string").write.parquet(str(root / "checkpoints.parquet"))
+    for tx, number, time in (("a", "1", "5"), ("b", "2", "5"), ("c", "1", "never")):
+        spark.createDataFrame([{"digest": tx, "checkpoint": number, "timestampMs": time, "events": []}],
+                              f"{TRANSACTION_DDL}, datekey string").coalesce(1) \
+            .write.mode("append").parquet(str(root / "transactions.parquet"))
+    out = str(tmp_path / "out")
+    sj.stream_chain_fanout(spark, str(root), out, max_files_per_trigger=1)
+    assert keys(sj.accepted_so_far(spark, out), ["digest"]) == [("b",)]
