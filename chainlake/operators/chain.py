@@ -96,8 +96,9 @@ def accepted_transactions(checkpoints: DataFrame, transactions: DataFrame) -> Da
         .where(F.col("reject_reason").isNull()).join(good_numbers, "checkpoint_num", "left_semi")
     chosen = first_per_key(passing.withColumns(parsed).select("digest", *order), ["digest"], order) \
         .select("digest", F.struct(*order).alias("_chosen"))
+    # An equality would become a join key and cost the full rows a second shuffle.
     rows = transactions.withColumns(parsed).join(chosen, "digest") \
-        .where(F.struct(*order).eqNullSafe(F.col("_chosen"))).drop("_chosen")
+        .where(F.struct(*order).between(F.col("_chosen"), F.col("_chosen"))).drop("_chosen")
     return first_per_key(rows, ["digest"], order).select(*transactions.columns, *order)
 
 
