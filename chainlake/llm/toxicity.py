@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,23 @@ def segments(place: list[int], gain: list[float], drift: float = DRIFT) -> list[
     return [(a, b, high - low) for a, b, low, high in found]
 
 
+class Passages(NamedTuple):
+    """Scoring segments of several texts, flat and in order; text ``i`` owns ``counts[i]`` of them."""
+
+    counts: np.ndarray
+    first: np.ndarray
+    end: np.ndarray
+    #: Every occurrence of a word counts.
+    score: np.ndarray
+    #: A word counts once a text, in the best segment that holds it.
+    once: np.ndarray
+
+    @property
+    def owner(self) -> np.ndarray:
+        """The text number of each segment."""
+        return np.repeat(np.arange(len(self.counts)), self.counts)
+
+
 class ToxicityModel:
     """Word log-odds and the calibration of passage scores, learned from labelled texts."""
 
@@ -103,32 +121,38 @@ class ToxicityModel:
         telling = np.flatnonzero(chance > self.share)
         p = np.minimum(chance[telling].astype(float), 1 - 1e-6)
         gain[telling] += np.log(p / (1 - p)) - base
-        # A word says what it says once; a text that repeats it is not more toxic.
-        telling = telling[gain[telling] > 0]
-        once = np.unique(mix(words.hashes[telling] + words.owner[telling].astype(np.uint64)), return_index=True)[1]
-        again = np.ones(len(telling), bool)
-        again[once] = False
-        gain[telling[again]] = -DRIFT
         return gain
 
-    def passages(self, words: Words, label: np.ndarray | None = None) -> list[list[tuple[int, int, float]]]:
+    def passages(self, words: Words, label: np.ndarray | None = None) -> Passages:
         """Scoring segments of each text, by word."""
         gain = self.gains(words, label)
         place = np.flatnonzero(gain > 0)
         cut = np.searchsorted(place, words.first)
-        return [segments((place[a:b] - base).tolist(), gain[place[a:b]].tolist()) if b > a else []
-                for a, b, base in zip(cut[:-1], cut[1:], words.first[:-1])]
-
-    def significant(self, found: list[tuple[int, int, float]], n: int) -> list[tuple[int, int, float]]:
-        """Segments that a clean text of ``n`` words would hardly show, with their excess."""
-        level = self.shift + np.log(max(n, 1))
-        return [(a, b, self.scale * s - level) for a, b, s in found if self.scale * s > level]
-
-    def features(self, passages: list, counts: np.ndarray) -> np.ndarray:
-        rows = np.zeros((len(passages), 4))
-        for row, found, n in zip(rows, passages, counts.tolist()):
-            excess = [e for _, _, e in self.significant(found, n)]
-            row[:] = (max([0.0, *excess]), np.sqrt(sum(excess)), max([0.0, *(s for _, _, s in found)]), 1.0)
+        found = [segments((place[a:b] - base).tolist(), gain[place[a:b]].tolist())
+                 for a, b, base in zip(cut[:-1], cut[1:], words.first[:-1])]
+        counts = np.array([len(own) for own in found], np.int64)
+        first, end, score = np.array([s for own in found for s in own], float).reshape(-1, 3).T
+        base = np.repeat(words.first[:-1], counts)
+        first, end = first.astype(np.int64) + base, end.astype(np.int64) + base
+        segment = np.searchsorted(first, place, "right") - 1
+        word = mix(words.hashes[place] + words.owner[place].astype(np.uint64))
+        order = np.lexsort((segment, -score[segment], word))
+        again = order[1:][word[order[1:]] == word[order[:-1]]]
+        return Passages(counts, first, end, score,
+                        score - np.bincount(segment[again], gain[place[again]], len(score)))
+
+    def excess(self, score: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """How far segments exceed what clean texts of ``n`` words would hardly show."""
+        return self.scale * score - self.shift - np.log(np.maximum(n, 1))
+
+    def features(self, scores: np.ndarray, owner: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What the segments of each text say together; a text that repeats a word is not more toxic."""
+        rows = np.zeros((len(counts), 4))
+        excess = np.maximum(self.excess(scores, counts[owner]), 0)
+        np.maximum.at(rows[:, 0], owner, excess)
+        rows[:, 1] = np.sqrt(np.bincount(owner, excess, len(counts)))
+        np.maximum.at(rows[:, 2], owner, scores)
+        rows[:, 3] = 1.0
         return rows
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
@@ -141,8 +165,8 @@ def _best_segments(model: ToxicityModel):
         for batch, texts in slices(batches):
             words = hasher(texts, STEMS)
             label = np.asarray(batch.column("label"), np.int64)
-            scores = [[s for _, _, s in sorted(found, key=lambda x: -x[2])[:50]]
-                      for found in model.passages(words, label)]
+            found = model.passages(words, label)
+            scores = [sorted(own.tolist(), reverse=True)[:50] for own in np.split(found.once, np.cumsum(found.counts)[:-1])]
             yield pa.record_batch({"label": batch.column("label"), "n": pa.array(words.counts),
                                    "scores": pa.array(scores, pa.list_(pa.float64()))})
 
@@ -154,7 +178,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
 
     Best segments of clean texts follow an extreme-value law whose scale and
     shift set the level of significance; a logistic curve over what exceeds it
-    gives the score.  Without texts of both labels every text gets the same
+    gives the score.  Both take a word once a text: the law does not hold for
+    texts that stutter, and a few of them would hide most passages.  Without texts of both labels every text gets the same
     score.
     """
     sample = training_documents(docs, labels, "toxic", rows)
@@ -174,14 +199,16 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     seen = sample.mapInArrow(_best_segments(model), "label int, n long, scores array<double>").toArrow()
     label, n = np.asarray(seen["label"]), np.asarray(seen["n"])
     scores = seen["scores"].to_pylist()
-    best = np.array([max([0.0, *s]) for s in scores])
+    owner = np.repeat(np.arange(len(n)), [len(s) for s in scores])
+    scores = np.array([x for s in scores for x in s], float)
+    best = np.zeros(len(n))
+    np.maximum.at(best, owner, scores)
     clean = best[(label == 0) & (n > 0)]
     # Gumbel law by moments, with the mean growing with the logarithm of the length.
     model.scale = np.pi / np.sqrt(6) / max(clean.std(), 0.25) if len(clean) else 1.0
     excess = model.scale * best - np.log(np.maximum(n, 1))
     model.shift = float(np.quantile(excess[(label == 0) & (n > 0)], 0.99)) if len(clean) else 0.0
-    features = model.features([[(0, 0, x) for x in s] for s in scores], n)
-    model.weights = logistic(features, label)
+    model.weights = logistic(model.features(scores, owner, n), label)
     return model
 
 
@@ -191,15 +218,16 @@ def _score(model: ToxicityModel):
         for batch, texts in slices(batches):
             words = hasher(texts, STEMS)
             found = model.passages(words)
-            spans = []
-            for i, own in enumerate(found):
-                base, zero = int(words.first[i]), int(words.text_starts[i])
-                spans.append([{"start": int(words.starts[base + a]) - zero, "end": int(words.ends[base + b - 1]) - zero,
-                               "score": float(s)} for a, b, s in model.significant(own, int(words.counts[i]))])
+            owner, n = found.owner, words.counts
+            kept = np.flatnonzero(model.excess(found.score, n[owner]) > 0)
+            zero = words.text_starts[owner[kept]]
+            ends = np.cumsum(np.bincount(owner[kept], minlength=len(texts)))
+            spans = pa.StructArray.from_arrays(
+                [pa.array(words.starts[found.first[kept]] - zero), pa.array(words.ends[found.end[kept] - 1] - zero),
+                 pa.array(found.score[kept])], ["start", "end", "score"])
             columns = {name: batch.column(name) for name in batch.schema.names}
-            columns["toxicity"] = pa.array(model.probabilities(model.features(found, words.counts)))
-            columns["passages"] = pa.array(spans, pa.list_(pa.struct(
-                [("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])))
+            columns["toxicity"] = pa.array(model.probabilities(model.features(found.once, owner, n)))
+            columns["passages"] = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), spans)
             yield pa.record_batch(columns)
 
     return run
