@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainlake.llm.labelled import TRAINING_ROWS, held_out, logistic, training_documents
-from chainlake.llm.tables import read
+from chainlake.llm.tables import read, saved
 from chainlake.llm.words import NON_ALPHANUMERIC, WordHasher, Words, mix, slices
 
 #: Word beginnings, in bytes, that lend evidence to rare words of the same stem.
@@ -159,16 +159,29 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights, -30, 30)))
 
 
-def _best_segments(model: ToxicityModel):
+def _segment_scores(model: ToxicityModel):
+    """Scores of all segments of the labelled texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(NON_ALPHANUMERIC)
         for batch, texts in slices(batches):
             words = hasher(texts, STEMS)
-            label = np.asarray(batch.column("label"), np.int64)
-            found = model.passages(words, label)
-            scores = [sorted(own.tolist(), reverse=True)[:50] for own in np.split(found.once, np.cumsum(found.counts)[:-1])]
-            yield pa.record_batch({"label": batch.column("label"), "n": pa.array(words.counts),
-                                   "scores": pa.array(scores, pa.list_(pa.float64()))})
+            found = model.passages(words, np.asarray(batch.column("label"), np.int64))
+            best = np.zeros(len(texts))
+            np.maximum.at(best, found.owner, found.once)
+            ends = np.concatenate(([0], np.cumsum(found.counts)))
+            yield pa.record_batch({"label": batch.column("label"), "n": pa.array(words.counts), "best": pa.array(best),
+                                   "scores": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found.once))})
+
+    return run
+
+
+def _features(model: ToxicityModel):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores, n = batch.column("scores"), np.asarray(batch.column("n"))
+            owner = np.repeat(np.arange(len(n)), np.asarray(scores.value_lengths()))
+            rows = model.features(np.asarray(scores.flatten()), owner, n)
+            yield pa.record_batch({"label": batch.column("label"), **{f"f{i}": pa.array(f) for i, f in enumerate(rows.T)}})
 
     return run
 
@@ -196,19 +209,17 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     model = ToxicityModel(counts, texts)
     if not texts.all():
         return model
-    seen = sample.mapInArrow(_best_segments(model), "label int, n long, scores array<double>").toArrow()
-    label, n = np.asarray(seen["label"]), np.asarray(seen["n"])
-    scores = seen["scores"].to_pylist()
-    owner = np.repeat(np.arange(len(n)), [len(s) for s in scores])
-    scores = np.array([x for s in scores for x in s], float)
-    best = np.zeros(len(n))
-    np.maximum.at(best, owner, scores)
+    # Segments stay with the tasks; only a few numbers of each text are collected.
+    scored = saved(sample.mapInArrow(_segment_scores(model), "label int, n long, best double, scores array<double>"))
+    seen = scored.select("label", "n", "best").toArrow()
+    label, n, best = (np.asarray(seen[name]) for name in ("label", "n", "best"))
     clean = best[(label == 0) & (n > 0)]
     # Gumbel law by moments, with the mean growing with the logarithm of the length.
     model.scale = np.pi / np.sqrt(6) / max(clean.std(), 0.25) if len(clean) else 1.0
     excess = model.scale * best - np.log(np.maximum(n, 1))
     model.shift = float(np.quantile(excess[(label == 0) & (n > 0)], 0.99)) if len(clean) else 0.0
-    model.weights = logistic(model.features(scores, owner, n), label)
+    rows = scored.mapInArrow(_features(model), "label int, f0 double, f1 double, f2 double, f3 double").toArrow()
+    model.weights = logistic(np.column_stack([np.asarray(rows[f"f{i}"]) for i in range(4)]), np.asarray(rows["label"]))
     return model
 
 
