@@ -35,14 +35,22 @@ HEX_ALPHABETS = ("0123456789abcdef", "ABCDEF")
 DIGITS = ("0123456789",)
 
 HONORIFIC = r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?)\.? "
+ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\p{N}]|\.\d)"
+#: Country codes by the number of digits that follow them, where that is fixed.
+NATIONAL_DIGITS = {8: "45|47|65", 9: "27|31|33|34|40|41|48|51|56|61|66|351|380|420|421",
+                   10: "1|7|20|30|44|52|57|58|63|90|91|92"}
+#: A digit of a phone number with what may stand before it; a blank or dot before an IP address ends the number.
+PHONE_DIGIT = rf"(?:[ .-](?!{ADDRESS}))?\(?\d\)?"
+COMPLETE = "|".join(rf"(?:{codes})(?:[ .-]?\(0\))?(?:{PHONE_DIGIT}){{{n}}}" for n, codes in NATIONAL_DIGITS.items())
 #: Patterns by kind, tried from the top where several fit.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "access_key": r"(?<![\p{L}\p{N}])(?:AKIA|ASIA)[0-9A-Z]{16}(?![\p{L}\p{N}])",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}+|[0-9A-F]{32,128}+)(?![\p{L}\p{N}])",
-    "ip": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\p{N}]|\.\d)",
-    "phone": r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}+"
-             r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\p{N})",
+    "ip": rf"(?<![\p{{N}}.]){ADDRESS}",
+    # Numbers of other countries end with the last group that leaves them at 15 digits or fewer.
+    "phone": rf"(?<![\p{{L}}\p{{N}}+])(?:\+(?:{COMPLETE})(?!\p{{N}})|\+\d{{1,3}}(?:{PHONE_DIGIT}){{6,12}}(?!\p{{N}})"
+             r"|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\p{N})|\d{3}[.-]\d{3}[.-]\d{4}(?!\p{N}))",
     "identity": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{N}-])",
     "card": r"(?<![\p{L}\p{N}])(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{13,19}+)(?!\p{N})",
     "person": rf"(?<!\p{{L}}){HONORIFIC}\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++){{0,2}}",
