@@ -17,12 +17,34 @@ from chainlake.llm.tables import read
 
 KEY_SETTING = "chainlake.surrogate.key"
 
-#: Given names by gender; replacements stay in the list of the original.
+#: Given names by script and gender; replacements stay in the list of the original.
 GIVEN_NAMES = (
-    ("Anna", "Clara", "Elena", "Emma", "Eva", "Greta", "Helen", "Ines", "Julia", "Laura", "Lucia", "Maria",
-     "Marie", "Martha", "Nina", "Olivia", "Paula", "Sarah", "Sofia", "Vera"),
-    ("Adam", "Bruno", "Carlos", "Daniel", "David", "Emil", "Felix", "Hugo", "Ivan", "James", "John", "Jonas",
-     "Karl", "Lucas", "Martin", "Oscar", "Pablo", "Paul", "Peter", "Thomas"),
+    ("Alice", "Amelia", "Andrea", "Angela", "Anna", "Anne", "Barbara", "Beatriz", "Camille", "Carmen", "Caroline",
+     "Catherine", "Charlotte", "Chloé", "Christine", "Clara", "Claudia", "Cristina", "Diana", "Dorothy", "Elena",
+     "Elizabeth", "Emily", "Emma", "Eva", "Florence", "Greta", "Hannah", "Heike", "Helen", "Ines", "Ingrid",
+     "Isabel", "Jennifer", "Jessica", "Julia", "Karen", "Katharina", "Laura", "Linda", "Lisa", "Lucia", "Lucía",
+     "Margaret", "Maria", "Marie", "Marta", "Martha", "Mary", "María", "Monika", "Nancy", "Nathalie", "Nicole",
+     "Nina", "Olivia", "Patricia", "Paula", "Petra", "Pilar", "Rebecca", "Rosa", "Ruth", "Sabine", "Sandra",
+     "Sarah", "Sofia", "Sophie", "Susan", "Susanne", "Teresa", "Ursula", "Valérie", "Vera", "Victoria"),
+    ("Adam", "Alberto", "Alejandro", "Alexander", "Andreas", "Andrew", "Anthony", "Antonio", "Benjamin", "Bernd",
+     "Brian", "Bruno", "Carlos", "Charles", "Christian", "Christopher", "Daniel", "David", "Diego", "Edward",
+     "Emil", "Felix", "Fernando", "Francisco", "Frank", "François", "Frédéric", "George", "Guillaume", "Hans",
+     "Henri", "Henry", "Hugo", "Ivan", "James", "Javier", "Jean", "Johannes", "John", "Jonas", "Jorge", "Joseph",
+     "José", "Juan", "Jürgen", "Karl", "Kevin", "Klaus", "Laurent", "Louis", "Lucas", "Luis", "Manuel", "Mark",
+     "Markus", "Martin", "Matthew", "Michael", "Michel", "Miguel", "Nicolas", "Olivier", "Oscar", "Pablo",
+     "Patrick", "Paul", "Pedro", "Peter", "Philippe", "Pierre", "Rafael", "Richard", "Robert", "Stefan", "Steven",
+     "Thomas", "Tobias", "William", "Wolfgang"),
+    ("Александра", "Алина", "Анастасия", "Анна", "Валентина", "Вера", "Виктория", "Галина", "Дарья", "Екатерина",
+     "Елена", "Ирина", "Ксения", "Людмила", "Марина", "Мария", "Надежда", "Наталья", "Нина", "Оксана", "Ольга",
+     "Светлана", "Софья", "Татьяна", "Юлия"),
+    ("Александр", "Алексей", "Анатолий", "Андрей", "Антон", "Борис", "Василий", "Виктор", "Владимир", "Дмитрий",
+     "Евгений", "Иван", "Игорь", "Константин", "Максим", "Михаил", "Николай", "Олег", "Павел", "Петр", "Роман",
+     "Сергей", "Степан", "Юрий"),
+    ("Άννα", "Αγγελική", "Αικατερίνη", "Αναστασία", "Βασιλική", "Γεωργία", "Δήμητρα", "Ειρήνη", "Ελένη",
+     "Ευαγγελία", "Ιωάννα", "Κωνσταντίνα", "Μαρία", "Παναγιώτα", "Σοφία", "Χριστίνα"),
+    ("Αθανάσιος", "Αλέξανδρος", "Ανδρέας", "Αντώνης", "Βασίλης", "Γεώργιος", "Γιάννης", "Γιώργος", "Δημήτρης",
+     "Ιωάννης", "Κωνσταντίνος", "Κώστας", "Μιχάλης", "Νίκος", "Νικόλαος", "Πέτρος", "Παναγιώτης", "Παύλος",
+     "Χρήστος"),
 )
 #: Characters trade places within one alphabet, which keeps case, script, vowels and consonants.
 NAME_ALPHABETS = ("aeiou", "AEIOU", "bcdfghjklmnpqrstvwxyz", "BCDFGHJKLMNPQRSTVWXYZ",
@@ -34,7 +56,14 @@ PLAIN_ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOP
 HEX_ALPHABETS = ("0123456789abcdef", "ABCDEF")
 DIGITS = ("0123456789",)
 
-HONORIFIC = r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?)\.? "
+HONORIFIC = (r"(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?"
+             r"|[Гг]-н|[Гг]-жа|[Гг]осподин|[Гг]оспожа|[Дд]-р|[Дд]октор|[Пп]роф|[Пп]рофессор|[Пп]ан|[Пп]ані"
+             r"|[Κκ]|[Κκ]ος|[Κκ]α|[Κκ]ύριος|[Κκ]ύριο|[Κκ]υρία|[Δδ]ρ|[Κκ]αθ)\.? ")
+#: One part of a name, such as Smith, O'Brien, McDonald or Jean-Pierre.
+NAME = r"\p{Lu}(?:\p{Ll}++|['’](?=\p{Lu}))(?:[-'’]?\p{Lu}\p{Ll}++)*+"
+NEXT_NAME = rf" (?:\p{{Lu}}\. )?{NAME}"
+#: A capitalised word that may repeat part of a name.
+MENTION = r"(?<!\p{L})\p{Lu}\p{L}*+(?:['’-]\p{Lu}\p{L}*+)*+"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\p{N}]|\.\d)"
 #: Country codes by the number of digits that follow them, where that is fixed.
 NATIONAL_DIGITS = {8: "45|47|65", 9: "27|31|33|34|40|41|48|51|56|61|66|351|380|420|421",
@@ -53,7 +82,8 @@ PATTERNS = {
              r"|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\p{N})|\d{3}[.-]\d{3}[.-]\d{4}(?!\p{N}))",
     "identity": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{N}-])",
     "card": r"(?<![\p{L}\p{N}])(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{13,19}+)(?!\p{N})",
-    "person": rf"(?<!\p{{L}}){HONORIFIC}\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++){{0,2}}",
+    "person": rf"(?<!\p{{L}})(?:{HONORIFIC}{NAME}(?:{NEXT_NAME}){{0,2}}"
+              rf"|(?=\p{{Lu}})(?:{'|'.join(name for names in GIVEN_NAMES for name in names)})(?:{NEXT_NAME}){{1,2}})",
 }
 ANY = "|".join(p.replace(r"([ -])", r"(?<gap>[ -])").replace(r"\1", r"\k<gap>") for p in PATTERNS.values())
 
@@ -127,21 +157,45 @@ def _card(value: Column, key: str) -> Column:
         moved, F.pmod(F.substring(value, -1, 1).cast("int") + _check_sum(body) - _check_sum(moved), F.lit(10)).cast("string")))
 
 
+def _name(word: Column, key: str) -> Column:
+    """Given names trade places within their list, other names change letter by letter."""
+    out = _text(word, key, "person", NAME_ALPHABETS)
+    for group, names in enumerate(GIVEN_NAMES):
+        listed = F.array(*map(F.lit, names))
+        shift = F.pmod(F.xxhash64(F.lit(key), F.lit(group)), F.lit(len(names) - 1)) + 1
+        at = F.array_position(listed, word)
+        out = F.when(at > 0, F.element_at(listed, ((at - 1 + shift) % len(names) + 1).cast("int"))).otherwise(out)
+    return out
+
+
+def _names(person: Column) -> Column:
+    """The parts of a person's name without the title."""
+    return F.split(F.regexp_replace(person, f"^{HONORIFIC}", ""), " ")
+
+
 def _person(value: Column, key: str) -> Column:
-    """Title kept; given names traded within their gender, other names letter by letter."""
-    title = F.regexp_extract(value, f"^{HONORIFIC}", 0)
+    """Title kept, every part of the name replaced on its own."""
+    return F.concat(F.regexp_extract(value, f"^{HONORIFIC}", 0),
+                    F.array_join(F.transform(_names(value), lambda word: _name(word, key)), " "))
+
+
+def _without_mentions(gaps: Column, found: Column, key: str) -> Column:
+    """Replace what repeats a part of a name in ``found``, also in capitals, in the text between entities."""
+    people = F.filter(found, lambda e: e.rlike(f"^(?:{PATTERNS['person']})$"))
+    names = F.array_distinct(F.flatten(F.transform(people, _names)))
+
+    def replaced(pairs: Column) -> Column:
+        def one(word: Column) -> Column:
+            same = F.filter(pairs, lambda p: (p["old"] == word) | (F.upper(p["old"]) == word))
+            return _once(F.get(same, F.lit(0)), lambda p: F.when(p["old"] == word, p["new"]).otherwise(
+                F.coalesce(F.upper(p["new"]), word)))
 
-    def name(word: Column) -> Column:
-        out = _text(word, key, "person", NAME_ALPHABETS)
-        for gender, names in enumerate(GIVEN_NAMES):
-            listed = F.array(*map(F.lit, names))
-            shift = F.pmod(F.xxhash64(F.lit(key), F.lit(gender)), F.lit(len(names) - 1)) + 1
-            at = F.array_position(listed, word)
-            out = F.when(at > 0, F.element_at(listed, ((at - 1 + shift) % len(names) + 1).cast("int"))).otherwise(out)
-        return out
+        return F.transform(gaps, lambda gap: F.array_join(F.flatten(F.zip_with(
+            F.split(gap, MENTION, -1), F.transform(F.regexp_extract_all(gap, F.lit(MENTION), F.lit(0)), one),
+            lambda between, new: F.array(between, F.coalesce(new, F.lit(""))))), ""))
 
-    names = F.split(F.substring(value, F.length(title) + 1, F.length(value)), " ")
-    return F.concat(title, F.array_join(F.transform(names, name), " "))
+    return _once(names, lambda known: F.when(F.size(known) > 0, _once(
+        F.transform(known, lambda n: F.struct(n.alias("old"), _name(n, key).alias("new"))), replaced)).otherwise(gaps))
 
 
 def kind_of(entity: Column) -> Column:
@@ -177,15 +231,17 @@ def surrogate(entity: Column, key: str) -> Column:
 
 
 def replace_private_data(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
-    """Replace e-mail and IP addresses, phone, card and identity numbers, secrets and titled names.
+    """Replace e-mail and IP addresses, phone, card and identity numbers, secrets and names.
 
+    A name is known by its title or by a listed given name before a surname.
+    Each of its parts is then replaced wherever the same text repeats it.
     All other columns and all other characters stay as they are.  A null text
     stays null; a text without entities is returned unchanged.
     """
     text = F.col(column)
 
     def rebuilt(found: Column) -> Column:
-        gaps = F.split(text, ANY, -1)
+        gaps = _without_mentions(F.split(text, ANY, -1), found, key)
         joined = F.array_join(F.flatten(F.zip_with(
             gaps, F.transform(found, lambda e: surrogate(e, key)),
             lambda gap, new: F.array(gap, F.coalesce(new, F.lit(""))))), "")
