@@ -6,6 +6,7 @@ full sets confirm the links, and the confirmed links form groups.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,9 @@ from chainlake.llm.components import connected_components
 from chainlake.llm.tables import read, saved
 from chainlake.llm.words import BLANKS, WordHasher, Words, mix, slices
 
-BANDS = 36
+#: Chance that two documents exactly at the threshold share no bucket.
+MISS_RATE = 1 / 90_000
+#: Signature slots in a band at most.
 BAND_ROWS = 8
 #: Text signed at a time; short texts keep a slot order for each of their shingles.
 SIGNED_BYTES = 1 << 19
@@ -104,18 +107,30 @@ def _set_ids(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64))
 
 
-def _signatures(shingle: int):
+def band_shape(percent: int) -> tuple[int, int]:
+    """Bands, and slots in each, that keep the ``MISS_RATE`` for sets sharing ``percent`` %.
+
+    More slots bring fewer unlike sets together but ask for more bands; a band
+    of several slots is shared by a fifth of the pairs at the threshold or more.
+    """
+    share = percent / 100
+    rows = max([1, *(r for r in range(2, BAND_ROWS + 1) if share ** r >= 0.2)])
+    return (math.ceil(math.log(MISS_RATE) / math.log1p(-share ** rows)) if share < 1 else 1), rows
+
+
+def _signatures(shingle: int, percent: int):
     hasher = WordHasher(BLANKS)
+    bands, rows = band_shape(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, limit=SIGNED_BYTES):
             sets, first = shingle_sets(hasher(texts), shingle)
             sizes = np.diff(first)
-            signature = super_minhash(sets, first, BANDS * BAND_ROWS).reshape(len(texts), BANDS, BAND_ROWS)
-            keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(texts), BANDS)).copy()
-            for k in range(BAND_ROWS):
+            signature = super_minhash(sets, first, bands * rows).reshape(len(texts), bands, rows)
+            keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (len(texts), bands)).copy()
+            for k in range(rows):
                 keys = mix(keys + signature[:, :, k])
-            offsets = np.concatenate((np.zeros(1, np.int64), np.cumsum(np.where(sizes > 0, BANDS, 0))))
+            offsets = np.concatenate((np.zeros(1, np.int64), np.cumsum(np.where(sizes > 0, bands, 0))))
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes),
                 "set_id": pa.array(_set_ids(sets, first).view(np.int64)),
@@ -216,8 +231,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     into buckets, and overlapping buckets make a family.  A family's full sets
     come together once and are linked there.  A family of more than
     ``FAMILY_SHINGLES`` is cut into blocks and every pair of blocks is a task
-    of its own, so that no task grows with it and no link is lost.  A pair at
-    exactly 85 % shares no bucket with a chance of about one in 100,000.
+    of its own, so that no task grows with it and no link is lost.  A pair
+    exactly at ``percent`` shares no bucket with a chance of ``MISS_RATE`` at most.
 
     A null, empty or blank text has no shingles and is linked with nothing.
     Rows that repeat a doc_id are judged by their own texts; a row without a
@@ -225,7 +240,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80)
     """
     source = docs.select("doc_id", "text")
     marked = saved(source.mapInArrow(
-        _signatures(shingle), "doc_id long, n_shingles long, set_id long, bands array<long>"))
+        _signatures(shingle, percent), "doc_id long, n_shingles long, set_id long, bands array<long>"))
     filled = marked.where("n_shingles > 0")
     nodes = saved(filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n")))
     families = _families(filled.join(nodes, ["set_id", "doc_id"], "left_semi")
