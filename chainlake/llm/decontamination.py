@@ -24,7 +24,7 @@ SPANS = "array<struct<first_word:long,end_word:long,first_byte:long,end_byte:lon
 class Phrases:
     """The distinct windows of a block of benchmark items and the items each belongs to."""
 
-    def __init__(self, items: list[tuple[str, bytes]], window: int):
+    def __init__(self, items: list[tuple[str | None, bytes]], window: int):
         words = WordHasher(NON_ALPHANUMERIC)([text for _, text in items])
         self.vocabulary, symbols = np.unique(words.hashes, return_inverse=True)
         owners: dict[tuple, set[int]] = {}
@@ -96,7 +96,9 @@ def _search(phrases: Phrases):
             pairs = np.unique(np.repeat(owner, size) * len(phrases.names) + phrases.items[entry])
             found = [set(f) for f in batch.column("items").to_pylist()]
             for pair in pairs.tolist():
-                found[pair // len(phrases.names)].add(phrases.names[pair % len(phrases.names)])
+                name = phrases.names[pair % len(phrases.names)]
+                if name is not None:
+                    found[pair // len(phrases.names)].add(name)
             edge = np.zeros(len(hit), bool)
             edge[words.first[:-1][words.counts > 0]] = True
             begins = np.flatnonzero(hit & (edge | ~np.concatenate(([False], hit[:-1]))))
@@ -115,12 +117,11 @@ def _search(phrases: Phrases):
     return run
 
 
-def _item_blocks(items: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
+def _item_blocks(items: DataFrame) -> Iterator[list[tuple[str | None, bytes]]]:
     """Benchmark items in blocks of bounded size."""
-    block: list[tuple[str, bytes]] = []
+    block: list[tuple[str | None, bytes]] = []
     size = 0
-    rows = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).where(
-        "item_id is not null and text is not null")
+    rows = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).where("text is not null")
     for name, text in rows.toLocalIterator():
         block.append((name, bytes(text)))
         size += len(text)
@@ -137,9 +138,9 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13) -> Da
     ``spans`` are the merged stretches of words that lie inside an occurrence
     of a ``window``-word passage of a benchmark item, by word and by UTF-8
     byte, ready for removal; ``items`` are the ids of the items found.  An
-    item of fewer words is searched whole.  Items without text, words or id
-    are skipped; ids given twice count once.  A null or empty document has no
-    words.  Items are searched in blocks of ``ITEM_BLOCK_BYTES``.
+    item of fewer words is searched whole.  Items without text or words
+    are skipped, those without an id give spans only; ids given twice count
+    once.  A null or empty document has no words.  Items are searched in blocks of ``ITEM_BLOCK_BYTES``.
     """
     marked = docs.drop("n_words", "items", "spans").select(
         "*", F.lit(0).cast("long").alias("n_words"), F.array().cast("array<string>").alias("items"),
