@@ -16,7 +16,7 @@ from chainlake.llm.words import NON_ALPHANUMERIC, WordHasher, slices
 #: Benchmark text searched in one pass over the documents.
 ITEM_BLOCK_BYTES = 32 << 20
 #: Document text under one index.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 
 SPANS = "array<struct<first_word:long,end_word:long,first_byte:long,end_byte:long>>"
 

@@ -25,7 +25,7 @@ BAND_ROWS = 8
 #: Text signed at a time; short texts keep a slot order for each of their shingles.
 SIGNED_BYTES = 1 << 19
 #: Shingles that one task links; larger families are cut.
-FAMILY_SHINGLES = 4_000_000
+FAMILY_SHINGLES = 2_000_000
 #: Family members up to which their ids are sent to the texts instead of the texts to them.
 BROADCAST_ROWS = 1_000_000
 

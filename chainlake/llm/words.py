@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLANKS = b" \t\n\r\x0b\x0c"
 #: Every ASCII byte that is neither a letter nor a digit.
@@ -106,20 +107,23 @@ def text_bytes(column: pa.Array) -> list[bytes | None]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-           limit: int = 1 << 21) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
+           limit: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes | None]]]:
     """Cut record batches so that each piece holds about ``limit`` bytes of text.
 
     A longer text makes a piece of its own, so working memory follows the
     longest text, not the number of rows in a batch.
     """
     for batch in batches:
-        texts = text_bytes(batch.column(column))
-        start = size = 0
-        for i, text in enumerate(texts):
-            n = len(text or b"")
-            if i > start and size + n > limit:
-                yield batch.slice(start, i - start), texts[start:i]
-                start, size = i, 0
-            size += n
-        if start < len(texts):
-            yield batch.slice(start), texts[start:]
+        if not batch.num_rows:
+            continue
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lengths, dtype=np.int64)
+        start = 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
+            piece = batch.slice(start, end - start)
+            yield piece, text_bytes(piece.column(column))
+            start = end
+    # Idle workers give back what the batches took.
+    pa.default_memory_pool().release_unused()
