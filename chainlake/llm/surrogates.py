@@ -9,6 +9,7 @@ replacement, and one entity receives the same one in every document.
 from __future__ import annotations
 
 from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ PHONE_DIGIT = rf"(?:[ .-](?!{ADDRESS}))?\(?\d\)?"
 COMPLETE = "|".join(rf"(?:{codes})(?:[ .-]?\(0\))?(?:{PHONE_DIGIT}){{{n}}}" for n, codes in NATIONAL_DIGITS.items())
 #: Patterns by kind, tried from the top where several fit.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "access_key": r"(?<![\p{L}\p{N}])(?:AKIA|ASIA)[0-9A-Z]{16}(?![\p{L}\p{N}])",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}+|[0-9A-F]{32,128}+)(?![\p{L}\p{N}])",
     "ip": rf"(?<![\p{{N}}.]){ADDRESS}",
@@ -88,6 +89,8 @@ PATTERNS = {
 ANY = "|".join(p.replace(r"([ -])", r"(?<gap>[ -])").replace(r"\1", r"\k<gap>") for p in PATTERNS.values())
 
 PASSES = 4
+#: How often a name changes at most before it is none of the listed names; fewer than one in 1,000 need a second time.
+WALKS = 6
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -158,13 +161,20 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _name(word: Column, key: str) -> Column:
-    """Given names trade places within their list, other names change letter by letter."""
-    out = _text(word, key, "person", NAME_ALPHABETS)
-    for group, names in enumerate(GIVEN_NAMES):
-        listed = F.array(*map(F.lit, names))
-        shift = F.pmod(F.xxhash64(F.lit(key), F.lit(group)), F.lit(len(names) - 1)) + 1
+    """Given names trade places within their list, other names change letter by letter.
+
+    A name that changes into a listed one changes again until it is none, so
+    no two names ever meet.
+    """
+    every = F.array(*(F.lit(name) for names in GIVEN_NAMES for name in names))
+    out = F.aggregate(F.sequence(F.lit(1), F.lit(WALKS)), F.lit(None).cast("string"), lambda now, _: F.when(
+        now.isNull() | F.array_contains(every, now), _text(F.coalesce(now, word), key, "person", NAME_ALPHABETS)).otherwise(now))
+    for names in GIVEN_NAMES:
+        # The key sets an order; each name is replaced by the next.
+        order = sorted(names, key=lambda name: sha256(f"{key}\0{name}".encode()).digest())
+        listed = F.array(*map(F.lit, order))
         at = F.array_position(listed, word)
-        out = F.when(at > 0, F.element_at(listed, ((at - 1 + shift) % len(names) + 1).cast("int"))).otherwise(out)
+        out = F.when(at > 0, F.element_at(listed, (at % len(order) + 1).cast("int"))).otherwise(out)
     return out
 
 
