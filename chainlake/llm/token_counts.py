@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,10 @@ BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of blanks that are set apart before the pattern splits the rest.
+BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_BLANKS = re.compile(BLANK + "{10000,}")
+
 RULES = ("start", "end", "most")
 
 
@@ -44,6 +49,22 @@ def attribute(token_ends: np.ndarray, section_ends: np.ndarray, rule: str) -> np
     return chosen
 
 
+def encoded(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids of a whole text.
+
+    The split pattern can't match very long runs of blanks.  It takes a run
+    without the last blank before a word as one piece, so such runs are
+    encoded as that piece by themselves and the tokens stay the same.
+    """
+    parts, start = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[start:run.start()], disallowed_special=()),
+                  np.array(encoding._encode_single_piece(text[run.start():end]), np.uint32)]
+        start = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[start:], disallowed_special=())])
+
+
 def _count(file: bytes, rule: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines())}
@@ -56,7 +77,7 @@ def _count(file: bytes, rule: str):
             for i, text in enumerate(texts):
                 if not text:
                     continue
-                token_ends = np.cumsum(length[encoding.encode_to_numpy(text.decode(), disallowed_special=())])
+                token_ends = np.cumsum(length[encoded(encoding, text.decode())])
                 breaks = np.flatnonzero(np.frombuffer(text, np.uint8) == 10) + 1
                 section_ends = breaks if len(breaks) and breaks[-1] == len(text) else np.append(breaks, len(text))
                 section = attribute(token_ends, section_ends, rule)
