@@ -27,8 +27,8 @@ class WordEncoder:
     """Encodes with a vocabulary that folds case and drops white space.
 
     No token of such a vocabulary spans white space, so the ids of a text are
-    those of its words in a row and each distinct word is encoded once.
-    Strings that look like special tokens are ordinary text.
+    those of its words in a row and each distinct word is encoded once.  A text
+    that spells out a special token is encoded as a whole and gets its id.
     """
 
     def __init__(self, file: bytes):
@@ -36,15 +36,24 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_buffer(file)
         self._tokenizer.encode_special_tokens = True
         self._mark, = self._tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids
+        self._special = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._ids: dict[bytes, bytes] = {}
 
     def __call__(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of UTF-8 texts, each as little-endian unsigned 32-bit integers."""
-        split = [text.translate(_SMALL).split() if text else [] for text in texts]
+        whole = {i: self._whole(text) for i, text in enumerate(texts)
+                 if text and b"<|" in text and any(token in text for token in self._special)}
+        split = [text.translate(_SMALL).split() if text and i not in whole else [] for i, text in enumerate(texts)]
         if len(self._ids) > REMEMBERED:
             self._ids.clear()
         self._learn(set().union(*split).difference(self._ids))
-        return [b"".join(map(self._ids.__getitem__, words)) for words in split]
+        return [whole.get(i) or b"".join(map(self._ids.__getitem__, words)) for i, words in enumerate(split)]
+
+    def _whole(self, text: bytes) -> bytes:
+        self._tokenizer.encode_special_tokens = False
+        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+        self._tokenizer.encode_special_tokens = True
+        return np.array(ids, "<u4").tobytes()
 
     def _learn(self, words: set[bytes]) -> None:
         """Encode new words, many in one text with a mark between them."""

@@ -96,7 +96,9 @@ def evolve(sizes: list[int], capacity: int, seed: int, elites: list[Packing] = (
     """The best packing after some generations, starting from ``elites`` and best-fit packings."""
     draw = np.random.default_rng(seed)
     least = math.ceil(sum(sizes) / capacity)
-    population = list(elites)
+    population = sorted(elites, key=Packing.cost)
+    if population and len(population[0].bins) <= least:
+        return population[0]
     while len(population) < POPULATION:
         start = Packing([], [])
         if population:
@@ -109,6 +111,8 @@ def evolve(sizes: list[int], capacity: int, seed: int, elites: list[Packing] = (
         else:
             start.insert(list(range(len(sizes))), sizes, capacity)
         population.append(start)
+        if len(start.bins) <= least:
+            return start
     population.sort(key=Packing.cost)
     for _ in range(GENERATIONS):
         if len(population[0].bins) <= least:
