@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chainlake.llm.fm_index import FMIndex
 from chainlake.llm.tables import read
-from chainlake.llm.words import NON_ALPHANUMERIC, WordHasher, slices
+from chainlake.llm.words import NON_ALPHANUMERIC, WordHasher, reused, slices
 
 #: Benchmark text searched in one pass over the documents.
 ITEM_BLOCK_BYTES = 32 << 20
@@ -76,9 +76,9 @@ class Phrases:
 
 
 def _search(phrases: Phrases):
-    hasher = WordHasher(NON_ALPHANUMERIC)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = reused(WordHasher, NON_ALPHANUMERIC)
         for batch, texts in slices(batches, limit=SHARD_BYTES):
             words = hasher(texts)
             phrase, at = phrases.occurrences(words)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -82,9 +81,3 @@ class WordEncoder:
                 start = end + 4
         for word, (stem, tail) in parts.items():
             known[word] = known[stem] + known[tail]
-
-
-@lru_cache(maxsize=1)
-def word_encoder(file: bytes) -> WordEncoder:
-    """The encoder of this process; tasks that follow each other share the words it remembers."""
-    return WordEncoder(file)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chainlake.llm.components import connected_components
 from chainlake.llm.tables import read, saved
-from chainlake.llm.words import BLANKS, WordHasher, Words, mix, slices
+from chainlake.llm.words import BLANKS, WordHasher, Words, mix, reused, slices
 
 #: Chance that two documents exactly at the threshold share no bucket.
 MISS_RATE = 1 / 90_000
@@ -119,10 +119,10 @@ def band_shape(percent: int) -> tuple[int, int]:
 
 
 def _signatures(shingle: int, percent: int):
-    hasher = WordHasher(BLANKS)
     bands, rows = band_shape(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = reused(WordHasher, BLANKS)
         for batch, texts in slices(batches, limit=SIGNED_BYTES):
             sets, first = shingle_sets(hasher(texts), shingle)
             sizes = np.diff(first)
@@ -141,9 +141,9 @@ def _signatures(shingle: int, percent: int):
 
 
 def _full_sets(shingle: int):
-    hasher = WordHasher(BLANKS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = reused(WordHasher, BLANKS)
         for batch, texts in slices(batches):
             sets, first = shingle_sets(hasher(texts), shingle)
             yield pa.record_batch({

@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.llm.encoding import tokenizer_file, word_encoder
+from chainlake.llm.encoding import tokenizer_file, WordEncoder
 from chainlake.llm.tables import read, saved
-from chainlake.llm.words import slices
+from chainlake.llm.words import reused, slices
 
 #: Pieces that one island packs.
 ISLAND_PIECES = 16_000
@@ -125,7 +125,7 @@ def evolve(sizes: list[int], capacity: int, seed: int, elites: list[Packing] = (
 
 def _pieces(file: bytes, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(file)
+        encode = reused(WordEncoder, file)
         end = bytes(4)
         for batch, texts in slices(batches):
             row, piece, start, length, crc = [], [], [], [], []

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from chainlake.llm.labelled import TRAINING_ROWS, held_out, logistic, training_documents
 from chainlake.llm.tables import read, saved
-from chainlake.llm.words import NON_ALPHANUMERIC, WordHasher, Words, mix, slices
+from chainlake.llm.words import NON_ALPHANUMERIC, WordHasher, Words, mix, reused, slices
 
 #: Word beginnings, in bytes, that lend evidence to rare words of the same stem.
 STEMS = (4, 5)
@@ -33,7 +33,7 @@ def _units(words: Words) -> list[np.ndarray]:
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts of each label hold each unit."""
-    hasher = WordHasher(NON_ALPHANUMERIC)
+    hasher = reused(WordHasher, NON_ALPHANUMERIC)
     counts = [np.zeros((2, n), np.int64) for n in SLOTS]
     for batch, texts in slices(batches):
         words = hasher(texts, STEMS)
@@ -162,7 +162,7 @@ class ToxicityModel:
 def _segment_scores(model: ToxicityModel):
     """Scores of all segments of the labelled texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(NON_ALPHANUMERIC)
+        hasher = reused(WordHasher, NON_ALPHANUMERIC)
         for batch, texts in slices(batches):
             words = hasher(texts, STEMS)
             found = model.passages(words, np.asarray(batch.column("label"), np.int64))
@@ -225,7 +225,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
 
 def _score(model: ToxicityModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(NON_ALPHANUMERIC)
+        hasher = reused(WordHasher, NON_ALPHANUMERIC)
         for batch, texts in slices(batches):
             words = hasher(texts, STEMS)
             found = model.passages(words)

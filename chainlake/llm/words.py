@@ -7,7 +7,7 @@ from one running sum over the bytes, so no Python object is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +101,21 @@ class WordHasher:
         return int(self([word.encode()]).hashes[0])
 
 
+_kept: dict[tuple, object] = {}
+
+
+def reused(make: Callable, *args):
+    """``make(*args)``, kept in this process for the tasks that follow.
+
+    Only one object is kept, so that an idle worker does not hold what an
+    operator before needed.
+    """
+    if (make, args) not in _kept:
+        _kept.clear()
+        _kept[make, args] = make(*args)
+    return _kept[make, args]
+
+
 def text_bytes(column: pa.Array) -> list[bytes | None]:
     """Texts as UTF-8 bytes."""
     return column.cast(pa.large_binary()).to_pylist()
