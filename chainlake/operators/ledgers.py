@@ -300,9 +300,14 @@ def ledger_events(chain_events: DataFrame, handlers: list[Handler]) -> DataFrame
     return e.where(is_json_object("parsed_json")).withColumn("p", F.from_json("parsed_json", LEDGER_PAYLOAD))
 
 
-def paired_types() -> list[str]:
-    """Types of the lending events that need a sibling, and of those siblings."""
-    return sorted({t for h in HANDLERS if h.exact and h.sibling for t in (h.topic, h.sibling)})
+def is_paired(event_type: str) -> Column:
+    """Whether an event needs a sibling of its transaction or is such a sibling."""
+    paired = F.lit(False)
+    for h in HANDLERS:
+        if h.sibling:
+            own = F.col(event_type) == h.topic if h.exact else F.col(event_type).startswith(h.topic)
+            paired = paired | own | (F.col(event_type) == h.sibling)
+    return paired
 
 
 def first_sibling(chain_events: DataFrame, sibling_type: str, fields: dict[str, str]) -> DataFrame:

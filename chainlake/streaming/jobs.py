@@ -16,11 +16,14 @@ from chainlake.operators.events import EVENT_KEY
 from chainlake.operators.prices import FIVE_MIN_MS
 from chainlake.registry import CHAIN
 from chainlake.sources import Lake
-from chainlake.sources.schemas import CHECKPOINT_DDL, EVENT_DDL, TRANSACTION_DDL
-from chainlake.streaming.runner import append_keyed, run_batches, run_to_files, table_stream
+from chainlake.sources.schemas import CHECKPOINT_DDL, EVENT_DDL, EVENT_INDEX_DDL, TRANSACTION_DDL
+from chainlake.streaming.runner import (
+    append_keyed, keyed_state, read_keyed, read_spans, run_batches, run_to_files, span_of, spans_of, table_stream)
 
 CHECKPOINT_DDL_WITH_DAY = f"{CHECKPOINT_DDL}, datekey string"
 TRADE_KEY = ["tx_hash", "log_index"]
+DAY_MS = 86_400_000
+STANDING_DDL = "digest string, checkpoint bigint, datekey date, timestamp_ms bigint, n_events int, status string"
 TX_DDL_WITH_DAY = f"{TRANSACTION_DDL}, datekey string"
 
 
@@ -37,15 +40,17 @@ def stream_source(spark: SparkSession, root: str, out: str, after: int,
     return spark.read.parquet(f"{out}/data")
 
 
-def stream_dedupe_events(spark: SparkSession, root: str, out: str) -> DataFrame:
+def stream_dedupe_events(spark: SparkSession, root: str, out: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Drop redelivered events by (checkpoint, digest, sequence), however
-    late the copy: each micro-batch is deduplicated, then anti-joined with
-    the keys already stored, so state is the output table itself."""
-    keys = ["checkpoint", "tx_digest", "event_seq"]
-    s = table_stream(spark, root, "chain_events", EVENT_DDL).select(
+    late the copy.  The keys seen so far are Spark's keyed state: a batch
+    looks up its own keys and never reads the output, and a null in a key
+    equals another null."""
+    s = table_stream(spark, root, "chain_events", EVENT_DDL, max_files_per_trigger).select(
         as_long("checkpoint").alias("checkpoint"), F.col("id.txDigest").alias("tx_digest"),
         as_long("id.eventSeq").alias("event_seq"), F.col("type").alias("event_type"), "sender")
-    run_batches(s, f"{out}/_checkpoint", lambda b, _: append_keyed(b, f"{out}/data", keys))
+    with keyed_state(spark):
+        run_to_files(s.dropDuplicates(["checkpoint", "tx_digest", "event_seq"]), f"{out}/data", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/data")
 
 
@@ -85,36 +90,37 @@ def stream_chain_fanout(spark: SparkSession, root: str, out: str,
 
     def batch(b: DataFrame, _: int) -> None:
         b = b.persist()
+        spans = spans_of(b, as_long("checkpoint"))
         acc = chain.accepted_transactions(checkpoints, b)
         append_keyed(acc.select("digest", as_long("checkpoint").alias("checkpoint"),
                                 F.col("day").alias("datekey"), "timestamp_ms",
                                 F.size("events").alias("n_events"),
                                 F.col("effects.status.status").alias("status")),
-                     f"{out}/transactions", ["digest", "checkpoint"])
-        append_keyed(chain.failed_checkpoints(b), f"{out}/failed_checkpoints", ["checkpoint_num"])
+                     f"{out}/transactions", ["digest", "checkpoint"], "checkpoint", spans)
+        append_keyed(chain.failed_checkpoints(b), f"{out}/failed_checkpoints", ["checkpoint_num"], "checkpoint_num", spans)
         events = chain.flatten_events(b)
-        append_keyed(events, f"{out}/events", EVENT_KEY)
+        append_keyed(events, f"{out}/events", EVENT_KEY, "checkpoint", spans)
         index = chain.build_event_index(events, checkpoints)
-        append_keyed(index, f"{out}/index", ["checkpoint_seq", "tx_digest", "event_seq"])
+        append_keyed(index, f"{out}/index", ["checkpoint_seq", "tx_digest", "event_seq"], "checkpoint_seq", spans)
         b.unpersist()
 
     def checkpoint_batch(b: DataFrame, _: int) -> None:
         cps = chain.valid_checkpoints(b).select(
             F.col("seq").alias("checkpoint_seq"), "digest", as_long("timestampMs").alias("timestamp_ms"),
             "epoch", "datekey")
-        append_keyed(cps, f"{out}/checkpoints", ["checkpoint_seq"])
+        append_keyed(cps, f"{out}/checkpoints", ["checkpoint_seq"], "checkpoint_seq", spans_of(b, as_long("sequenceNumber")))
 
     run_batches(table_stream(spark, root, "checkpoints", CHECKPOINT_DDL_WITH_DAY), f"{out}/_checkpoint_blocks",
                 checkpoint_batch)
     run_batches(s, f"{out}/_checkpoint", batch)
-    return spark.read.parquet(f"{out}/index")
+    return read_keyed(spark, f"{out}/index", EVENT_INDEX_DDL)
 
 
 def accepted_so_far(spark: SparkSession, out: str) -> DataFrame:
     """The transactions of ``stream_chain_fanout`` without those of failed
     checkpoints, one per digest."""
-    failed = spark.read.parquet(f"{out}/failed_checkpoints").withColumnRenamed("checkpoint_num", "checkpoint")
-    standing = spark.read.parquet(f"{out}/transactions").join(failed, "checkpoint", "left_anti")
+    failed = read_keyed(spark, f"{out}/failed_checkpoints", "checkpoint_num bigint").withColumnRenamed("checkpoint_num", "checkpoint")
+    standing = read_keyed(spark, f"{out}/transactions", STANDING_DDL).join(failed, "checkpoint", "left_anti")
     return first_per_key(standing, ["digest"], ["checkpoint", "timestamp_ms", "datekey"])
 
 
@@ -135,11 +141,12 @@ def stream_trades(spark: SparkSession, root: str, out: str,
     def batch(b: DataFrame, number: int) -> None:
         quoted = tr.attach_gas_fee(tr.quote_value(tr.swaps(b, pools, tokens), base, quotes), base, quotes) \
             .withColumn("id", tr.trade_id(F.col("chain"), F.col("tx_hash"), F.col("log_index"))).persist()
-        append_keyed(quoted, f"{out}/quoted", TRADE_KEY)
+        spans = spans_of(quoted, F.col("block") - reach, F.col("block") + reach)
+        append_keyed(quoted, f"{out}/quoted", TRADE_KEY, "block", spans)
         blocks = quoted.select(F.explode(F.sequence("block", F.col("block") + reach)).alias("block")).distinct().persist()
         first, last = blocks.agg(F.min("block"), F.max("block")).first()
         if first is not None:
-            stored = spark.read.schema(quoted.schema).parquet(f"{out}/quoted") \
+            stored = read_spans(spark, f"{out}/quoted", spans, quoted.schema) \
                 .where(F.col("block").between(first - reach, last))
             donors = stored.where("base_side is not null").withColumn("amount_usd", F.col("quote_usd"))
             tr.apply_fallback(stored.join(blocks, "block", "left_semi"), donors) \
@@ -156,30 +163,34 @@ def stream_trades(spark: SparkSession, root: str, out: str,
 def stream_ledgers(spark: SparkSession, root: str, out: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """All DeFi handlers per micro-batch into the five ledger tables,
-    exactly once across restarts through id-keyed appends.
+    exactly once across restarts.
 
-    Lending events need another event of their transaction.  Both kinds are
-    stored, and a batch that brings one of them also handles those that came
-    before, so it does not matter which batch holds which."""
+    Some events need another event of their transaction: lending events their
+    pool's, rewards the unlock that names their position.  Both kinds are
+    stored, and a batch that brings one of them handles those that came
+    before anew.  A row is known by its id and the last batch's stands, so it
+    does not matter which batch holds which event."""
     lake = Lake(spark, root)
     dims = (lake.pools, lake.tokens, lake.price_feeds, lake.base_tokens, qu.load_quotes(lake.quote_responses))
     s = table_stream(spark, root, "chain_events", EVENT_DDL, max_files_per_trigger)
-    key = {"tx_digest": F.col("id.txDigest"), "event_seq": F.col("id.eventSeq")}
+    key = {"tx_digest": F.col("id.txDigest"), "event_seq": F.col("id.eventSeq"), "number": as_long("checkpoint")}
 
-    def batch(b: DataFrame, _: int) -> None:
-        paired = b.where(F.col("type").isin(*L.paired_types())).withColumns(key)
-        append_keyed(paired, f"{out}/paired_events", list(key))
-        partners = spark.read.schema(paired.schema).parquet(f"{out}/paired_events") \
+    def batch(b: DataFrame, number: int) -> None:
+        paired = b.where(L.is_paired("type")).withColumns(key).persist()
+        spans = spans_of(paired, "number")
+        append_keyed(paired, f"{out}/paired_events", list(key), "number", spans)
+        partners = read_spans(spark, f"{out}/paired_events", spans, paired.schema) \
             .join(paired.select("tx_digest").distinct(), "tx_digest", "left_semi").select(*b.columns)
         b = b.unionByName(partners).persist()
         for name, df in L.defi_ledgers(b, *dims).items():
-            append_keyed(df, f"{out}/{name}", ["id"])
+            df.write.mode("overwrite").parquet(f"{out}/{name}/revision={number}")
         b.unpersist()
+        paired.unpersist()
 
     run_batches(s, f"{out}/_checkpoint", batch)
     parts = []
     for name in L.LEDGER_TABLES:
-        t = spark.read.parquet(f"{out}/{name}")
+        t = first_per_key(spark.read.parquet(f"{out}/{name}"), ["id"], [F.col("revision").desc()]).drop("revision")
         parts.append(t.select(F.lit(name).alias("ledger"), "id", "tx_hash", "log_index", "owner", "position",
                               "action", "protocol", "block", "timestamp",
                               F.to_json(F.struct(*t.columns)).alias("row")))
@@ -194,8 +205,8 @@ def stream_price_feed(spark: SparkSession, out: str, trades_path: str,
     """Five-minute event-time windows of valued trade legs, read as a stream
     from the trade table: the unweighted mean unit price per token and window.
 
-    Each batch stores its sums, and a window's price is the quotient of all
-    sums so far.  A trade that comes days late still counts, the newest
+    Each batch stores its sums by day, and a window's price is the quotient of
+    all its sums so far.  A trade that comes days late still counts, the newest
     windows are there at once, and every price that a batch changes goes out
     as a new topic record keyed 'chain-token'."""
     reader = spark.readStream.schema(spark.read.parquet(trades_path).schema)
@@ -210,14 +221,17 @@ def stream_price_feed(spark: SparkSession, out: str, trades_path: str,
     def batch(b: DataFrame, number: int) -> None:
         legs = tr.trade_legs(b.withColumn("timestamp_ms", F.unix_millis("timestamp")))
         start = F.floor(F.col("timestamp_ms") / FIVE_MIN_MS) * FIVE_MIN_MS
-        legs.groupBy("token_address", start.alias("timestamp")) \
-            .agg(F.sum("unit_price").alias("total"), F.count(F.lit(1)).alias("n")) \
-            .write.mode("overwrite").parquet(f"{out}/sums/batch={number}")
-        changed = spark.read.parquet(f"{out}/sums/batch={number}").select(*keys)
-        prices(spark.read.parquet(f"{out}/sums").join(changed, keys, "left_semi")).select(
+        sums = legs.groupBy("token_address", start.alias("timestamp")) \
+            .agg(F.sum("unit_price").alias("total"), F.count(F.lit(1)).alias("n")).persist()
+        sums.withColumns({"span": span_of("timestamp", DAY_MS), "batch": F.lit(number)}) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("span", "batch") \
+            .parquet(f"{out}/sums")
+        near = read_spans(spark, f"{out}/sums", spans_of(sums, "timestamp", size=DAY_MS), sums.schema)
+        prices(near.join(sums.select(*keys), keys, "left_semi")).select(
             F.concat(F.lit(f"{CHAIN}-"), "token_address").alias("key"),
             F.to_json(F.struct("token_address", "price", "timestamp")).alias("value")) \
             .write.mode("overwrite").json(f"{out}/topic/batch={number}")
+        sums.unpersist()
 
     run_batches(trades, f"{out}/_checkpoint", batch)
     return prices(spark.read.parquet(f"{out}/sums")).select(

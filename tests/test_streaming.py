@@ -1,15 +1,17 @@
 """Streams equal their batch form, and a restart adds nothing."""
 
+import json
 import tempfile
 from pathlib import Path
 
 import pytest
 
-from chainlake.operators import chain
+from chainlake.operators import chain, ledgers
 from chainlake.plans import jobs
 from chainlake.sources import Lake
-from chainlake.sources.schemas import CHECKPOINT_DDL, TRANSACTION_DDL
+from chainlake.sources.schemas import CHECKPOINT_DDL, EVENT_DDL, TRANSACTION_DDL
 from chainlake.streaming import jobs as sj
+from chainlake.streaming.runner import append_keyed, read_spans, spans_of
 from tests.conftest import data_dir
 
 
@@ -41,6 +43,40 @@ def test_dedupe_stream_keeps_one_per_key(spark):
     assert got.count() == src.count()
 
 
+def event(tx, seq, checkpoint, kind="0x9::a::B", payload="{}", time="1714600000000"):
+    """A made-up delivery."""
+    return {"id": {"txDigest": tx, "eventSeq": seq}, "type": kind, "checkpoint": checkpoint, "sender": "0x5",
+            "parsedJson": payload, "timestampMs": time, "gasUsed": {}}
+
+
+def deliver(spark, root, events):
+    spark.createDataFrame(events, EVENT_DDL).coalesce(1).write.mode("append").parquet(f"{root}/chain_events.parquet")
+
+
+def test_late_copies_are_dropped_by_keyed_state(spark, tmp_path):
+    root, out = str(tmp_path), str(tmp_path / "out")
+    odd = [event("t1", "0", "n/a"), event(None, "0", "7"), event("t1", None, "7"), event("t1", "0", "7")]
+    deliver(spark, root, odd + odd[:1])
+    assert sj.stream_dedupe_events(spark, root, out).count() == 4
+    deliver(spark, root, odd)
+    deliver(spark, root, [event("t2", "0", "900000000"), *odd])
+    got = sj.stream_dedupe_events(spark, root, out, max_files_per_trigger=1)
+    assert got.count() == 5 and got.where("tx_digest = 't2'").count() == 1
+    assert list((tmp_path / "out/_checkpoint/state").rglob("*.changelog"))
+
+
+def test_appends_open_only_their_own_spans(spark, tmp_path):
+    path, schema = str(tmp_path / "table"), "id string, block long"
+    for rows in ([("a", 1), (None, 2), ("old", 50_000)], [("a", 1), (None, 2), ("b", None)], [("b", None), ("c", 3)]):
+        batch = spark.createDataFrame(rows, schema)
+        append_keyed(batch, path, ["id", "block"], "block", spans_of(batch, "block"))
+        # A folder that no later batch touches may even be unreadable.
+        for file in (tmp_path / "table/span=5").glob("part-*"):
+            file.write_bytes(b"unreadable")
+    assert sorted(map(str, read_spans(spark, path, [0, -1, 77], schema).collect())) == sorted(
+        map(str, spark.createDataFrame([("a", 1), (None, 2), ("b", None), ("c", 3)], schema).collect()))
+
+
 @pytest.fixture(scope="module")
 def scattered(spark, tmp_path_factory):
     """The small lake with its events dealt over several files, so that events
@@ -71,6 +107,25 @@ def test_lending_rows_find_partners_of_other_batches(spark, scattered, tmp_path)
     assert got == want
 
 
+def test_a_reward_before_its_unlock_event_gets_its_position(spark, tmp_path):
+    source, root = Path(data_dir("sf0.001")), tmp_path / "lake"
+    root.mkdir()
+    for table in source.glob("*.parquet"):
+        if table.stem != "chain_events":
+            (root / table.name).symlink_to(table)
+    harvest = next(h for h in ledgers.HANDLERS if h.name == "aftermath_harvest")
+    reward = event("t", "3", "31000001", harvest.topic, json.dumps(
+        {"harvester": "0x5", "reward_types": ["0x2::sui::SUI"], "reward_amounts": ["5000000000"]}))
+    unlock = event("t", "1", "31000001", harvest.sibling, json.dumps({"staked_position_id": "0xabc"}))
+    found = []
+    for delivery in (reward, unlock, reward):
+        deliver(spark, root, [delivery])
+        rows = sj.stream_ledgers(spark, str(root), str(tmp_path / "out"), max_files_per_trigger=1)
+        found.append([r.position for r in rows.where("ledger = 'defi_stake'").collect()])
+    batch = jobs.defi_ledgers(spark, str(root)).where("ledger = 'defi_stake'").collect()
+    assert found == [[""], ["0xabc"], ["0xabc"]] and [r.position for r in batch] == ["0xabc"]
+
+
 def test_late_trades_count_in_their_price_window(spark, tmp_path):
     day = 86_400_000
     for i, rows in enumerate([[("a", 0, 10.0), ("b", 3 * day, 5.0)], [("c", 1000, 30.0)]]):
