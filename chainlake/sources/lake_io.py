@@ -7,11 +7,20 @@ overwrite), so a rerun replaces a day instead of doubling it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from functools import reduce
+from operator import and_
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainlake.sources.schemas import CHECKPOINT_DDL, EVENT_DDL, EVENT_INDEX_DDL, RAW_TRADE_DDL, TRANSACTION_DDL
 
+#: Folders of an upserted table; plain readers pass over names that begin so.
+COMMITS, VERSIONS = "_commits", "_versions"
+
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result once, as Parquet in a fresh folder of
@@ -118,34 +127,72 @@ def publish_topics(records: DataFrame, path: str, kafka_servers: str | None = No
         records.write.mode("append").partitionBy("topic").json(path)
 
 
+def _matching(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, Column]:
+    """The keys of ``rows`` and the condition to join by them; a null equals a null."""
+    own = rows.select(*(F.col(k).alias(f"_{k}") for k in keys)).distinct()
+    return own, reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+
+
+def _committed_days(spark: SparkSession, path: str) -> DataFrame:
+    """``day, version, columns`` of every committed change of a day."""
+    ddl = "day string, version bigint, columns string"
+    try:
+        return spark.read.schema(ddl).json(f"{path}/{COMMITS}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":  # a table as it was first written
+            raise
+        return spark.createDataFrame([], ddl)
+
+
+def read_versioned(spark: SparkSession, path: str, day_col: str) -> DataFrame:
+    """The table of the last commit: for each day the folder that was written
+    last, for days without a change the one the table began with."""
+    commits = _committed_days(spark, path)
+    last = commits.orderBy(F.col("version").desc()).select("columns").first()
+    if last is None:
+        begun = spark.read.option("mergeSchema", "true").parquet(path)
+        return spark.read.schema(begun.schema).parquet(path)
+    schema = StructType.fromJson(json.loads(last["columns"]))
+    current = commits.groupBy(F.col("day").alias("_day")).agg(F.max("version").alias("_version"))
+    same_day = F.col(day_col).cast("string").eqNullSafe(F.col("_day"))
+    begun = spark.read.schema(schema).parquet(path).join(F.broadcast(current), same_day, "left_anti")
+    changed = spark.read.schema(schema).parquet(f"{path}/{VERSIONS}") \
+        .join(F.broadcast(current), same_day & (F.col("version") == F.col("_version")), "left_semi")
+    return begun.unionByName(changed.drop("version"))
+
+
+def _commit(days: DataFrame, path: str, version: int, schema: StructType) -> None:
+    """One file appears at once or not at all, and with it the new version."""
+    days.select(F.col(days.columns[0]).cast("string").alias("day"), F.lit(version).alias("version"),
+                F.lit(schema.json()).alias("columns")).coalesce(1).write.mode("append").json(f"{path}/{COMMITS}")
+
+
 def upsert_partitioned(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
                        day_col: str) -> DataFrame:
-    """Upsert by primary key into a day-partitioned Parquet table.
+    """Upsert by primary key into a day-partitioned Parquet table, as one
+    atomic change.
 
     Only the days that updates touch are read and rewritten: current rows
     of those days whose key has no update stay, updates replace or add
     rows, and columns new in the updates are added (null in old rows).
-    Untouched days are left on disk as they are.  Keys are assumed to
-    stay within one day, as event locators do.  Partition values keep the
-    column's own type (no inference turns day text into dates)."""
-    from pyspark.sql.types import StructType
+    Keys are assumed to stay within one day, as event locators do.
+
+    Rewritten days go to a folder of their own, which ``read_versioned``
+    opens once the commit names it.  A run that dies before leaves the last
+    version as it was, and no reader sees half of a change.  Older versions
+    stay on disk.  There is one writer at a time."""
+    path = path.rstrip("/")
     updates = updates.dropDuplicates(keys)
-    current_schema = spark.read.option("mergeSchema", "true").parquet(path).schema
-    fields = {f.name: f for f in current_schema.fields}
-    for f in updates.schema.fields:
-        fields[f.name] = f
+    current = read_versioned(spark, path, day_col)
+    fields = {f.name: f for f in [*current.schema.fields, *updates.schema.fields]}
+    touched = current.join(*_matching(updates, [day_col]), "left_semi")
+    merged = touched.join(*_matching(updates, keys), "left_anti").unionByName(updates, allowMissingColumns=True)
+    version = (_committed_days(spark, path).agg(F.max("version")).first()[0] or 0) + 1
+    written = f"{path}/{VERSIONS}/version={version}"
     schema = StructType(list(fields.values()))
-    days = updates.select(day_col).distinct()
-    current = spark.read.schema(schema).parquet(path)
-    touched = current.join(days, day_col, "left_semi")
-    kept = touched.join(updates.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(updates, allowMissingColumns=True)
-    staged = f"{path.rstrip('/')}__staged"
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(day_col).parquet(staged)
-    spark.read.schema(schema).parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(day_col).parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    merged.write.mode("overwrite").partitionBy(day_col).parquet(written)
+    _commit(spark.read.schema(schema).parquet(written).select(day_col).distinct(), path, version, schema)
+    return read_versioned(spark, path, day_col)
 
 
 def append_new(spark: SparkSession, path: str, rows: DataFrame, keys: list[str]) -> DataFrame:

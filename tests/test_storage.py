@@ -1,6 +1,8 @@
 """Importers match columns by name; upserts keep columns that later updates lack;
 archived days are replaced whole."""
 
+import pytest
+
 from chainlake.plans import jobs
 from chainlake.sources import lake_io
 from chainlake.sources.imports import import_trades_csv
@@ -27,6 +29,37 @@ def test_an_added_column_survives_later_upserts(spark, tmp_path):
     assert {r.id: r.extra for r in last.collect()} == {"a": None, "b": None, "c": 5, "d": None}
 
 
+def test_an_upsert_shows_whole_or_not_at_all(spark, tmp_path, monkeypatch):
+    path, schema = str(tmp_path / "table"), "id string, value int, day string"
+
+    def upsert(*rows):
+        return upsert_partitioned(spark, path, spark.createDataFrame(rows, schema), ["id"], "day")
+
+    def stored():
+        return {r.id: (r.value, r.day) for r in lake_io.read_versioned(spark, path, "day").collect()}
+
+    first = {"a": (1, "d1"), "b": (1, "d2"), "c": (1, "d3"), "n": (1, None), "m": (1, None)}
+    spark.createDataFrame([(k, *v) for k, v in first.items()], schema).write.partitionBy("day").parquet(path)
+    assert stored() == first
+
+    def killed(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(lake_io, "_commit", killed)
+        with pytest.raises(KeyboardInterrupt):
+            upsert(("a", 2, "d1"), ("b", 2, "d2"))
+    # Both days are written, yet none of them shows.
+    assert len(list((tmp_path / "table/_versions/version=1").glob("day=*"))) == 2 and stored() == first
+
+    upsert(("a", 3, "d1"), ("x", 3, "d2"))
+    for _ in range(2):
+        upsert(("a", 4, "d1"), ("n", 4, None))
+    assert stored() == {"a": (4, "d1"), "b": (1, "d2"), "x": (3, "d2"), "c": (1, "d3"), "n": (4, None), "m": (1, None)}
+    # A day that no update touched is never written again.
+    assert not list((tmp_path / "table/_versions").glob("version=*/day=d3"))
+
+
 def test_rerun_of_the_archiver_replaces_its_days(spark, tmp_path):
     root = data_dir("sf0.001")
     paths = jobs.archive_chain(spark, root, str(tmp_path))
