@@ -149,6 +149,40 @@ def position_cost_basis(clmm_ledger: DataFrame) -> DataFrame:
         F.sum(F.col("s") * F.col("l.q") * F.col("l.p")).alias("net_value"))
 
 
+def provided_legs(ledger: DataFrame, position: str = "position") -> DataFrame:
+    """``owner, protocol, position, token, amount, value`` of what adds and
+    removals of any ledger moved, removals negative.
+
+    A ledger of pairs moves both tokens.  The others move the input of an add
+    and the output of a removal, so coins that stand for the position itself
+    do not count.  Legs without a token are left out."""
+    rows = ledger.where(F.col("action").isin("Add", "Remove"))
+    adds = F.col("action") == "Add"
+
+    def leg(prefix: str) -> Column:
+        amount = F.col(f"{prefix}_quality")
+        return F.struct(amount.alias("amount"), (amount * F.col(f"{prefix}_price")).alias("value"),
+                        F.col(prefix).alias("token"))
+
+    if "token_a" in ledger.columns:
+        legs = F.array(leg("token_a"), leg("token_b"))
+    elif ledger.schema["token_input"].dataType.typeName() == "array":
+        legs = F.when(adds, F.col("token_input")).otherwise(F.col("token_output"))
+    else:
+        legs = F.array(F.when(adds, leg("token_input")).otherwise(leg("token_output")))
+    sign = F.when(adds, 1.0).otherwise(-1.0)
+    return (rows.select("owner", "protocol", F.col(position).alias("position"), sign.alias("sign"), F.explode(legs).alias("leg"))
+            .where("leg.token <> ''")
+            .select("owner", "protocol", "position", canonical_coin("leg.token").alias("token"),
+                    (F.col("sign") * F.col("leg.amount")).alias("amount"), (F.col("sign") * F.col("leg.value")).alias("value")))
+
+
+def protocol_cost_basis(legs: DataFrame) -> DataFrame:
+    """Net amount and value put into every position, from ``provided_legs`` of all ledgers."""
+    return legs.groupBy("owner", "protocol", "position", "token").agg(
+        F.sum("amount").alias("net_amount"), F.sum("value").alias("net_value"), F.count(F.lit(1)).alias("n_legs"))
+
+
 def position_income(clmm_ledger: DataFrame, gas_by_tx: DataFrame) -> DataFrame:
     """Fees collected per position (units and USD) and native gas spent,
     each transaction's gas counted once however many rows it has.

@@ -9,7 +9,7 @@ portfolio shape (owner, protocol, type, position, pool, tokens, value,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake.functions import canonical_coin, raw_digits, scale_raw
@@ -132,6 +132,12 @@ def farm_reward(farms: DataFrame, stakes: DataFrame, as_of_ms: int) -> DataFrame
         _raw("stake_weight").cast("double") * unit_gain / Q64))
 
 
+def _with_legs(stakes: DataFrame, legs: DataFrame) -> DataFrame:
+    """Add each stake's share of its pool; a stake of an unknown LP coin is kept and worth 0."""
+    return stakes.join(legs, "row_id", "left").withColumns({
+        "tokens": F.coalesce("tokens", F.array().cast(LEGS)), "value": F.coalesce("value", F.lit(0.0))})
+
+
 def positions_amm_farm(stakes: DataFrame, farms: DataFrame, pool_state: DataFrame, tokens: DataFrame,
                        price_feeds: DataFrame, as_of_ms: int) -> DataFrame:
     """Farmed LP positions: the pool share of the staked LP amount and the
@@ -142,7 +148,7 @@ def positions_amm_farm(stakes: DataFrame, farms: DataFrame, pool_state: DataFram
     r = farm_reward(farms, s, as_of_ms).withColumn("reward", F.col("reward_units") / 1e9) \
         .withColumn("_coin", F.lit(NATIVE_COIN))
     r = _priced(r, price_feeds, "_coin", as_of_ms, "n_")
-    out = r.join(legs, "row_id")
+    out = _with_legs(r, legs)
     return out.select("owner", F.lit("Kriya").alias("protocol"), F.lit("Vest").alias("type"), "position", "pool",
                       "tokens",
                       *_usd(F.col("value"), F.col("reward") * F.col("n_price")),
@@ -169,7 +175,7 @@ def positions_cfmm_farm(stakes: DataFrame, pool_state: DataFrame, rewards: DataF
         F.sort_array(F.collect_list(_leg("owed_amount", "owed_usd", "coin"))).alias("rewards"),
         F.sort_array(F.collect_list(_leg("earned_amount", "earned_usd", "coin"))).alias("earned"),
         F.sum("owed_usd").alias("reward_value"))
-    out = s.join(legs, "row_id").join(rg, "position", "left")
+    out = _with_legs(s, legs).join(rg, "position", "left")
     end = F.timestamp_millis(F.col("lock_start").try_cast("bigint") + F.col("lock_duration").try_cast("bigint"))
     return out.select("owner", F.lit("AftermathFinance").alias("protocol"), F.lit("Farm").alias("type"), "position",
                       "pool", "tokens", *_usd(F.col("value"), F.col("reward_value")),
@@ -204,7 +210,7 @@ def positions_indexed_lending(balances: DataFrame, reserves: DataFrame | None, t
     decimals, whatever the coin's own, and its indices at 27, so the amount
     in units is balance × index / 1e36 (in doubles; u128 products overflow
     decimals).  Without ``reserves`` every index is one; a coin without a
-    reserve is worth nothing.  A wallet with any borrow lists its borrows,
+    reserve is worth nothing; every balance is kept, also one of 0.  A wallet with any borrow lists its borrows,
     each with all its supplies as collateral input (their value, the same on
     every row, is ``shared_collateral``); otherwise it lists its supplies.
     Health is the protocol feed's placeholder 10."""
@@ -218,11 +224,13 @@ def positions_indexed_lending(balances: DataFrame, reserves: DataFrame | None, t
         b = b.join(checked_broadcast(r), "coin", "left")
         index = F.when(F.col("side") == "borrow", F.col("borrow_index")).otherwise(F.col("supply_index")) \
             .try_cast("double")
-    b = b.withColumn("amount", F.col("balance") * index / E36).where(F.col("amount") > 0)
+    b = b.withColumn("amount", F.coalesce(F.col("balance") * index / E36, F.lit(0.0)))
     b = _priced(b, price_feeds, "coin", as_of_ms, "_").withColumn("value", F.col("amount") * F.col("_price"))
     supply = F.col("side") == "supply"
+    # A borrow of nothing does not hide the supplies, but without any it is all that the wallet has.
+    b = b.withColumn("alone", F.count_if(supply).over(Window.partitionBy("owner")) == 0)
     per_owner = b.groupBy("owner").agg(
-        F.max((F.col("side") == "borrow").cast("int")).alias("has_borrow"),
+        F.max((~supply & ((F.col("amount") > 0) | F.col("alone"))).cast("int")).alias("has_borrow"),
         F.sum(F.when(supply, F.col("value"))).alias("collateral"),
         F.sort_array(F.collect_list(F.when(supply, _leg("amount", "value", "coin")))).alias("supplies"))
     j = b.join(per_owner, "owner").withColumn("borrows", F.col("has_borrow") == 1) \

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chainlake import registry as R
 from chainlake.functions import as_long, canonical_coin, positive_long, raw_digits, scale_raw
 from chainlake.operators import audit, chain, events as ev, ledgers as L, positions as pos
-from chainlake.operators import markets as mk, prices as pr, quotes as qu, serving as sv, topics, trades as tr
+from chainlake.operators import markets as mk, prices as pr, profit, quotes as qu, serving as sv, topics, trades as tr
 from chainlake.operators.dims import checked_broadcast
 from chainlake.session import work_path
 from chainlake.sources import Lake
@@ -672,10 +672,32 @@ def _clmm_ledger(spark, root):
     return L.ledger_clmm(*args, protocols=["CETUS"], with_gas=False)
 
 
+def trader_pnl(spark: SparkSession, root: str) -> DataFrame:
+    """Profit of every trader over all valued swaps, open positions at the newest feed price."""
+    lake = Lake(spark, root)
+    return profit.trader_pnl(_valued_without_gas(lake), pr.latest_prices(lake.price_feeds.where(F.col("chain") == R.CHAIN)))
+
+
 def position_cost_basis(spark: SparkSession, root: str) -> DataFrame:
     return pos.position_cost_basis(_clmm_ledger(spark, root))
 
 
+def protocol_cost_basis(spark: SparkSession, root: str) -> DataFrame:
+    """What every wallet put into its positions of all protocols, over all ledgers and past lending."""
+    lake, args = _ledger_inputs(spark, root)
+    ledgers = [
+        L.ledger_clmm(*args, protocols=["CETUS"], with_gas=False),
+        L.ledger_amm(*args, protocols=["Kriya", "FlowX", "BlueMove", "SuiSwap"], with_gas=False),
+        L.ledger_lending(*args, protocols=["Navi", "Scallop"], with_gas=False),
+        L.ledger_stake(*args, protocols=["Native Staking"], with_gas=False),
+        lake.lending_ledger]
+    legs = pos.provided_legs(L.ledger_cfmm(lake.chain_events, lake.tokens, lake.price_feeds, lake.base_tokens, args[-1],
+                                           with_gas=False), "pool")
+    for ledger in ledgers:
+        legs = legs.unionByName(pos.provided_legs(ledger))
+    return pos.protocol_cost_basis(legs)
+
+
 def _gas_by_tx(lake: Lake) -> DataFrame:
     from chainlake.functions import gas_total
     return ev.normalize_events(lake.chain_events).select(F.col("tx_digest").alias("tx_hash"),

@@ -81,6 +81,25 @@ def test_cost_basis_income_and_net_worth(spark):
     assert (nw["z"].holdings_usd, nw["w"].positions_usd) == (0.0, 0.0)
 
 
+def test_cost_basis_of_every_kind_of_ledger(spark):
+    pairs = spark.createDataFrame(
+        [("o", "p", "X", "Add", A, 2.0, 3.0, "", 1.0, 1.0), ("o", "p", "X", "Remove", A, 0.5, 4.0, B, 0.0, 2.0),
+         ("o", "p", "X", "Fee", A, 9.0, 1.0, B, 9.0, 1.0)],
+        "owner string, position string, protocol string, action string, token_a string, token_a_quality double, "
+        "token_a_price double, token_b string, token_b_quality double, token_b_price double")
+    single = spark.createDataFrame(
+        [("o", "q", "Y", "Add", "0x00aaa::a::A", 5.0, 2.0, "0xreceipt", 4.0, 1.0), ("o", "q", "Y", "Remove", "0xreceipt", 4.0, 1.0, "aaa::a::A", 6.0, 3.0)],
+        "owner string, position string, protocol string, action string, token_input string, token_input_quality double, "
+        "token_input_price double, token_output string, token_output_quality double, token_output_price double")
+    legs = "array<struct<amount:double,value:double,token:string>>"
+    many = spark.createDataFrame([("o", "pool", "Z", "Add", [(1.0, 7.0, A), (2.0, 8.0, B)], [])],
+                                 f"owner string, pool string, protocol string, action string, token_input {legs}, token_output {legs}")
+    moved = pos.provided_legs(pairs).unionByName(pos.provided_legs(single)).unionByName(pos.provided_legs(many, "pool"))
+    got = {(r.protocol, r.position, r.token): (r.net_amount, r.net_value, r.n_legs) for r in pos.protocol_cost_basis(moved).collect()}
+    assert got == {("X", "p", A): (1.5, 4.0, 2), ("X", "p", B): (0.0, 0.0, 1), ("Y", "q", A): (-1.0, -8.0, 2),
+                   ("Z", "pool", A): (1.0, 7.0, 1), ("Z", "pool", B): (2.0, 8.0, 1)}
+
+
 def test_nft_collections_rules(spark):
     from chainlake.operators.nft import nft_collections
     nfts = spark.createDataFrame(

@@ -26,7 +26,11 @@ def test_indexed_lending_borrows_carry_supplies(spark, market):
     balances = spark.createDataFrame(
         [("w1", A, "supply", str(5 * 10 ** 9)), ("w1", A, "borrow", str(10 ** 9)),
          ("w2", A, "supply", str(10 ** 9)), ("w2", "0xother::o::O", "supply", str(10 ** 9))], "owner string, coin_type string, side string, scaled_balance string")
-    rows = {(r.owner, r.type): r for r in pp.positions_indexed_lending(balances, reserves, tokens, feed, AS_OF).collect()}
+    found = pp.positions_indexed_lending(balances, reserves, tokens, feed, AS_OF).collect()
+    # A coin without a reserve is still held.
+    unknown, = [r for r in found if r.position == "0xother::o::O"]
+    assert (unknown.owner, unknown.type, unknown.value) == ("w2", "Lending", 0.0)
+    rows = {(r.owner, r.type): r for r in found if r is not unknown}
     assert set(rows) == {("w1", "Borrow"), ("w2", "Lending")}
     b = rows[("w1", "Borrow")]
     assert b.tokens[0].amount == pytest.approx(2.0) and b.input[0].amount == pytest.approx(5.0)
@@ -103,3 +107,32 @@ def test_lending_balances_from_ledger(spark, market):
     assert set(rows) == {("w1", "Borrow"), ("w3", "Borrow")}
     assert rows[("w1", "Borrow")].input[0].amount == pytest.approx(4.5)
     assert rows[("w1", "Borrow")].value == pytest.approx(-0.75 * 2.0)
+
+
+def test_positions_worth_nothing_are_kept(spark, market):
+    feed, tokens = market
+    reserves = spark.createDataFrame([(A, str(10 ** 27), str(10 ** 27))], "coin_type string, supply_index string, borrow_index string")
+    balances = spark.createDataFrame(
+        [("zero", A, "supply", "0"), ("owes", A, "borrow", "0"), ("both", A, "borrow", "0"), ("both", A, "supply", str(10 ** 9))],
+        "owner string, coin_type string, side string, scaled_balance string")
+    rows = {(r.owner, r.type): r.value for r in pp.positions_indexed_lending(balances, reserves, tokens, feed, AS_OF).collect()}
+    assert rows == {("zero", "Lending"): 0.0, ("owes", "Borrow"): 0.0, ("both", "Lending"): pytest.approx(2.0)}
+
+    pools = spark.createDataFrame([("0xlp", "pool", "100", [(A, "5000")])],
+                                  "lp_type string, pool string, lp_supply string, reserves array<struct<coin_type:string,amount:string>>")
+    farms = spark.createDataFrame([("f", str(2 ** 65), AS_OF, "0", 5, "50")],
+                                  "farm_id string, cumulative_unit string, last_harvest_time bigint, reward_amount string, "
+                                  "reward_interval bigint, total_weight string")
+    stakes = spark.createDataFrame([("o", "known", "f", "0xlp", "10", "1000000000", "0", "0"), ("o", "new", "f", "0xnew", "10", "1000000000", "0", "0")],
+                                   "owner string, position string, farm_id string, lp_type string, amount string, "
+                                   "stake_weight string, start_unit string, lock_until string")
+    farmed = {r.position: r for r in pp.positions_amm_farm(stakes, farms, pools, tokens, feed, AS_OF).collect()}
+    assert farmed["known"].tokens[0].amount == pytest.approx(0.5)
+    # The reward of a stake does not depend on knowing its pool.
+    assert farmed["new"].tokens == [] and farmed["new"].rewards[0].amount == pytest.approx(2.0)
+
+    staked = spark.createDataFrame([("o", "p", "0xnew", "10", "1", "2")],
+                                   "owner string, position string, lp_type string, amount string, lock_start string, lock_duration string")
+    rewards = spark.createDataFrame([("p", A, "3000", "0")], "position string, coin_type string, owed string, earned string")
+    kept = pp.positions_cfmm_farm(staked, pools, rewards, tokens, feed, AS_OF).first()
+    assert kept.tokens == [] and kept.rewards[0].amount == pytest.approx(3.0)
