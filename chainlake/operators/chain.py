@@ -15,6 +15,8 @@ from chainlake.functions.bloom import WORDS, bloom_hex, key_bits, kind_key_bits
 from chainlake.operators.dims import first_per_key
 
 EVENT_KEY = ["tx_digest", "event_seq"]
+#: Checkpoint numbers that share a row of a filter slice.
+SEGMENT = 10_000
 CHECKPOINT_ORDER = ["digest", "timestampMs", "datekey"]
 
 
@@ -196,36 +198,37 @@ def checkpoint_transactions(checkpoints: DataFrame, transactions: DataFrame) ->
         .select("checkpoint_seq", "tx_digest", F.coalesce("landed", F.lit(False)).alias("landed"))
 
 
-def checkpoint_blooms(checkpoints: DataFrame, events: DataFrame) -> DataFrame:
-    """Two 2048-bit filters per checkpoint, over event type text and over
-    package ids.  Keys are hashed once per distinct key, bits are OR-ed
-    into 32 words per filter by one hash aggregate, and checkpoints with
-    no events get all-zero filters."""
-    numbers = checkpoints.select(as_long("sequenceNumber").alias("checkpoint_seq")) \
-        .where(F.col("checkpoint_seq").isNotNull()).distinct()
-    # One scan of the events: distinct (checkpoint, kind, key) pairs, whose
-    # shuffle also serves the distinct keys that are hashed.
+def checkpoint_bits(events: DataFrame) -> DataFrame:
+    """``checkpoint_seq, kind, bit``: the filter bits that a checkpoint's event
+    types (kind 0) and package ids (kind 1) set.  A bit set by several keys
+    comes several times.
+
+    One scan of the events gives the distinct (checkpoint, kind, key), whose
+    shuffle also serves the distinct keys that are hashed."""
     pairs = events.select(F.col("checkpoint").alias("checkpoint_seq"), F.inline(F.array(
         F.struct(F.lit(0).alias("kind"), F.col("event_type").alias("key")),
         F.struct(F.lit(1).alias("kind"), F.col("package_id").alias("key"))))) \
         .where(F.col("key").isNotNull()).distinct()
     hashed = pairs.select("kind", "key").distinct().withColumn("bits", kind_key_bits("kind", "key"))
-    set_bits = pairs.join(hashed, ["kind", "key"]) \
-        .select("checkpoint_seq", "kind", F.explode("bits").alias("bit"))
-    set_bits = set_bits.withColumn("word", (F.col("bit") / 64).cast("int")) \
-        .withColumn("mask", F.expr("shiftleft(cast(1 as bigint), bit % 64)"))
-    aggs = []
-    for kind in (0, 1):
-        for w in range(WORDS):
-            aggs.append(F.bit_or(F.when((F.col("kind") == kind) & (F.col("word") == w), F.col("mask")))
-                        .alias(f"w{kind}_{w}"))
-    words = set_bits.groupBy("checkpoint_seq").agg(*aggs)
-    out = numbers.join(words, "checkpoint_seq", "left")
-    return out.select(
-        "checkpoint_seq",
-        bloom_hex([F.col(f"w0_{w}") for w in range(WORDS)]).alias("events_bloom"),
-        bloom_hex([F.col(f"w1_{w}") for w in range(WORDS)]).alias("packages_bloom"),
-    )
+    return pairs.join(hashed, ["kind", "key"]).select("checkpoint_seq", "kind", F.explode("bits").alias("bit"))
+
+
+def checkpoint_blooms(checkpoints: DataFrame, events: DataFrame) -> DataFrame:
+    """Two 2048-bit filters per checkpoint, over event type text and over
+    package ids.  Bits are OR-ed into words by one narrow aggregate, a
+    checkpoint's words are put together by another, and checkpoints with no
+    events get all-zero filters."""
+    numbers = checkpoints.select(as_long("sequenceNumber").alias("checkpoint_seq")) \
+        .where(F.col("checkpoint_seq").isNotNull()).distinct()
+    mask = F.expr("shiftleft(cast(1 as bigint), bit % 64)")
+    words = checkpoint_bits(events).groupBy("checkpoint_seq", "kind", F.floor(F.col("bit") / 64).cast("int").alias("word")) \
+        .agg(F.bit_or(mask).alias("mask"))
+    place = F.col("kind") * WORDS + F.col("word")
+    filters = words.groupBy("checkpoint_seq").agg(F.map_from_entries(F.collect_list(F.struct(place, "mask"))).alias("words"))
+    out = numbers.join(filters, "checkpoint_seq", "left")
+    return out.select("checkpoint_seq", *(
+        bloom_hex([F.try_element_at("words", F.lit(kind * WORDS + w)) for w in range(WORDS)]).alias(name)
+        for kind, name in enumerate(("events_bloom", "packages_bloom"))))
 
 
 def _bit_is_set(bloom: F.Column, bit: int) -> F.Column:
@@ -250,6 +253,35 @@ def probe_checkpoints(blooms: DataFrame, keys: list[str], column: str = "events_
                          "checkpoint_seq")
 
 
+def filter_slices(checkpoints: DataFrame, events: DataFrame) -> DataFrame:
+    """The checkpoint filters stored by bit: ``kind, bit, segment, members``.
+
+    ``members`` are the checkpoints of a segment of ``SEGMENT`` numbers whose
+    filter has the bit set.  Sorted by bit, so a probe reads three slices and
+    passes over the files and row groups of all others."""
+    number = F.col("checkpoint_seq")
+    landed = checkpoints.select(as_long("sequenceNumber").alias("checkpoint_seq"))
+    return (checkpoint_bits(events).join(landed, "checkpoint_seq", "left_semi")
+            .groupBy("kind", "bit", F.floor(number / SEGMENT).alias("segment"))
+            .agg(F.sort_array(F.collect_set(number)).alias("members"))
+            .repartitionByRange("kind", "bit", "segment").sortWithinPartitions("kind", "bit", "segment"))
+
+
+def probe_slices(slices: DataFrame, keys: list[str]) -> DataFrame:
+    """``key, checkpoint_seq``: checkpoints that may hold an event of exactly
+    this type, those whose filter has all three bits of the key set.
+
+    Reads the slices of the keys' bits and nothing of the archive."""
+    wanted = [(key, bit) for key in keys for bit in sorted(set(key_bits(key.encode("utf-8"))))]
+    asked = slices.sparkSession.createDataFrame(wanted, "key string, bit int")
+    needed = asked.groupBy("key").agg(F.count(F.lit(1)).alias("bits"))
+    found = slices.where((F.col("kind") == 0) & F.col("bit").isin(sorted({bit for _, bit in wanted}))) \
+        .join(F.broadcast(asked), "bit").groupBy("key", "segment").agg(F.collect_list("members").alias("found"))
+    common = F.aggregate("found", F.get("found", F.lit(0)), F.array_intersect)
+    return found.join(F.broadcast(needed), "key").where(F.size("found") == F.col("bits")) \
+        .select("key", F.explode(common).alias("checkpoint_seq"))
+
+
 def daily_chain_activity(accepted: DataFrame) -> DataFrame:
     """Per UTC day of the accepted archive: transactions, failures, events,
     distinct senders and raw gas."""

@@ -111,8 +111,17 @@ def checkpoint_blooms(spark: SparkSession, root: str) -> DataFrame:
 PROBE_KEYS = [f"{R.CETUS_CLMM}::pool::SwapEvent", STAKE_REQUEST, f"{R.SYSTEM}::validator::Nothing"]
 
 
+def write_filter_index(spark: SparkSession, root: str, path: str) -> str:
+    """Index the archive's event types and packages by filter bit."""
+    lake = Lake(spark, root)
+    chain.filter_slices(lake.checkpoints, chain.flatten_events(lake.transactions)).write.parquet(path)
+    return path
+
+
 def probe_checkpoints(spark: SparkSession, root: str) -> DataFrame:
-    return chain.probe_checkpoints(checkpoint_blooms(spark, root), PROBE_KEYS)
+    """Index the archive, then look up three event types in the index alone."""
+    index = write_filter_index(spark, root, work_path(spark, "filter_index"))
+    return chain.probe_slices(spark.read.parquet(index), PROBE_KEYS)
 
 
 def event_type_counts(spark: SparkSession, root: str) -> DataFrame:

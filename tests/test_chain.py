@@ -64,6 +64,24 @@ def test_blooms_and_probe(spark):
     assert [(r.key, r.checkpoint_seq) for r in probe.collect()] == [("test", 1)]
 
 
+def test_an_indexed_probe_reads_three_slices_and_finds_what_the_filters_hold(spark, tmp_path):
+    from chainlake.plans import jobs
+    from chainlake.sources import Lake
+    from tests.conftest import data_dir
+    root = data_dir("sf0.01")
+    lake = Lake(spark, root)
+    events = chain.flatten_events(lake.transactions)
+    keys = [r[0] for r in events.select("event_type").distinct().orderBy("event_type").limit(12).collect()] + ["never", ""]
+    blooms = chain.checkpoint_blooms(lake.checkpoints, events)
+    want = {(r.key, r.checkpoint_seq) for r in chain.probe_checkpoints(blooms, keys).collect()}
+    index = spark.read.parquet(jobs.write_filter_index(spark, root, str(tmp_path / "index")))
+    probe = chain.probe_slices(index, keys)
+    got = [(r.key, r.checkpoint_seq) for r in probe.collect()]
+    assert len(got) == len(set(got)) and set(got) == want and want
+    plan = chain.probe_slices(index, keys[:1])._jdf.queryExecution().executedPlan().toString()
+    assert "In(bit" in plan and "transactions.parquet" not in plan
+
+
 def test_checkpoint_transactions(spark):
     c, t = frames(spark, [cp("1", txs=["a", "a", "b"]), cp("2", txs=[])], [tx("a", "1"), tx("b", "9")])
     got = sorted((r.checkpoint_seq, r.tx_digest, r.landed) for r in chain.checkpoint_transactions(c, t).collect())

@@ -78,6 +78,49 @@ def test_flowx_decimals_from_tokens(spark, dims):
     assert out["f2"].origin_sender_address == "0xu" and out["f2"].pool_address == "FlowX"
 
 
+SUI = "0x2::sui::SUI"
+# Handler, type arguments, payload and what it means: wallet, pool, sold token and amount, bought token and amount.
+SWAPS = [
+    ("turbos", "", {"pool": POOL, "a_to_b": True, "amount_a": "2000000000", "amount_b": "5000000"},
+     ("0xsender", POOL, SUI, 2.0, USDC, 5.0)),
+    ("turbos", "", {"pool": POOL, "a_to_b": False, "amount_a": "2000000000", "amount_b": "5000000"},
+     ("0xsender", POOL, USDC, 5.0, SUI, 2.0)),
+    ("flowx_v3", "", {"pool_id": POOL, "sender": "0xu", "x_for_y": True, "amount_x": "1000000000", "amount_y": "4000000"},
+     ("0xu", POOL, SUI, 1.0, USDC, 4.0)),
+    ("flowx_v3", "", {"pool_id": POOL, "sender": "0xu", "x_for_y": False, "amount_x": "1000000000", "amount_y": "4000000"},
+     ("0xu", POOL, USDC, 4.0, SUI, 1.0)),
+    ("aftermath_router", "", {"swapper": "0xu", "type_in": "aaa::usdc::USDC", "amount_in": "3000000", "type_out": "2::sui::SUI",
+                              "amount_out": "1500000000"}, ("0xu", "AftermathFinance", USDC, 3.0, SUI, 1.5)),
+    ("aftermath_router", "", {"swapper": "0xu", "type_in": "0002::sui::SUI", "amount_in": "1500000000", "type_out": "bbb::coin::COIN",
+                              "amount_out": "8"}, ("0xu", "AftermathFinance", SUI, 1.5, COIN, 8.0)),
+    ("aftermath_pool", "", {"pool_id": "0xother", "issuer": "0xu", "types_in": ["aaa::usdc::USDC"], "amounts_in": ["1000000"],
+                            "types_out": ["2::sui::SUI"], "amounts_out": ["500000000"]}, ("0xu", "0xother", USDC, 1.0, SUI, 0.5)),
+    ("aftermath_pool", "", {"pool_id": "0xother", "issuer": "0xu", "types_in": ["2::sui::SUI"], "amounts_in": ["500000000"],
+                            "types_out": ["ccc::x::X"], "amounts_out": ["7000000000"]}, ("0xu", "0xother", SUI, 0.5, "0xccc::x::X", 7.0)),
+    ("suiswap", f"<{SUI}, {USDC}>", {"x_to_y": True, "in_amount": "1000000000", "out_amount": "2000000"},
+     ("0xsender", "SuiSwap", SUI, 1.0, USDC, 2.0)),
+    ("suiswap", f"<{SUI}, {USDC}>", {"x_to_y": False, "in_amount": "2000000", "out_amount": "1000000000"},
+     ("0xsender", "SuiSwap", USDC, 2.0, SUI, 1.0)),
+    ("bluemove", f"<{SUI}, {USDC}>", {"pool_id": "0xp", "user": "0xu", "amount_x_in": "3000000000", "amount_y_in": "0",
+                                      "amount_x_out": "0", "amount_y_out": "9000000"}, ("0xsender", "0xp", SUI, 3.0, USDC, 9.0)),
+    ("bluemove", f"<{SUI}, {USDC}>", {"pool_id": "0xp", "user": "0xu", "amount_x_in": "0", "amount_y_in": "9000000",
+                                      "amount_x_out": "3000000000", "amount_y_out": "0"}, ("0xsender", "0xp", USDC, 9.0, SUI, 3.0)),
+]
+
+
+def test_every_decoder_in_both_directions(spark, dims):
+    pools, tokens, _, _ = dims
+    rows = [event(f"t{i}", i, R.SWAP_TOPICS[name] + args, payload) for i, (name, args, payload, _) in enumerate(SWAPS)]
+    got = {r.log_index: r for r in tr.swaps(spark.createDataFrame(rows, EVENT_DDL), pools, tokens).collect()}
+    assert len(got) == len(SWAPS)
+    for i, (name, _, _, (wallet, pool, sold, q_in, bought, q_out)) in enumerate(SWAPS):
+        r = got[i]
+        assert (r.handler, r.exchange_name, r.block, r.tx_hash) == (name, R.SWAP_EXCHANGES[name], 100, f"t{i}")
+        assert (r.origin_sender_address, r.pool_address, r.from_token_address, r.to_token_address) == (wallet, pool, sold, bought)
+        assert (r.quanlity_in, r.quanlity_out) == pytest.approx((q_in, q_out))
+        assert r.sender_address == ("0xu" if name == "bluemove" else "")
+
+
 def test_valuation_rules(spark, dims):
     pools, tokens, base, quotes = dims
     cols = "block bigint, tx_hash string, log_index int, from_token_address string, " \
