@@ -81,6 +81,53 @@ def test_cost_basis_income_and_net_worth(spark):
     assert (nw["z"].holdings_usd, nw["w"].positions_usd) == (0.0, 0.0)
 
 
+def test_lp_positions_share_every_reserve(spark):
+    as_of = 1_700_000_000_000
+    pools = spark.createDataFrame(
+        [("two", "Kriya", "0x1::lp::LP<X>", "1000", [(A, "500000"), (B, "40")]),
+         ("many", "AftermathFinance", "0x1::lp::AF", "200", [(A, "1000"), (B, "3000"), ("0xccc::c::C", "5000000000")]),
+         ("empty", "Kriya", "0x1::lp::NONE", "0", [(A, "1")])],
+        "pool string, exchange_name string, lp_type string, lp_supply string, reserves array<struct<coin_type:string,amount:string>>")
+    held = [("o", "0x1::lp::LP<X>", "100"), ("o", "0x1::lp::LP<X>", "150"), ("w", "0x1::lp::LP<X>", "500"),
+            ("o", "0x1::lp::AF", "50"), ("o", A, "7"), ("o", "0x1::lp::LP<X>", "0")]
+    coins = spark.createDataFrame([(f"c{i}", *row) for i, row in enumerate(held)],
+                                  "object_id string, owner string, coin_type string, balance string")
+    tokens = spark.createDataFrame([("1", A, 3), ("2", B, 0)], "id string, token_address string, token_decimals int")
+    feed = spark.createDataFrame([("f1", A, "A", "SUI", 2.0, as_of), ("f2", B, "B", "SUI", 10.0, as_of)],
+                                 "id string, token_address string, token_symbol string, chain string, price double, timestamp bigint")
+    decimals, price = {A: 3, B: 0, "0xccc::c::C": 9}, {A: 2.0, B: 10.0}
+    got = {(r.owner, r.pool): r for r in pos.value_lp_positions(coins, pools, tokens, feed, as_of).collect()}
+    want = {("o", "two"): 250, ("w", "two"): 500, ("o", "many"): 50}
+    assert set(got) == set(want)
+    for pool in pools.collect():
+        for (owner, name), balance in want.items():
+            if name != pool.pool:
+                continue
+            share = balance / int(pool.lp_supply)
+            amounts = [share * int(r.amount) / 10 ** decimals[r.coin_type] for r in pool.reserves]
+            r = got[owner, name]
+            assert r.share == pytest.approx(share) and r.protocol == pool.exchange_name
+            assert [t.token for t in r.tokens] == [x.coin_type for x in pool.reserves]
+            assert [t.amount for t in r.tokens] == pytest.approx(amounts)
+            assert r.value == pytest.approx(sum(a * price.get(x.coin_type, 0) for a, x in zip(amounts, pool.reserves)))
+    assert {r.pool for r in pos.value_lp_positions(coins, pools, tokens, feed, as_of, "Kriya").collect()} == {"two"}
+
+
+def test_position_profit_against_cost_and_against_holding(spark):
+    valued = spark.createDataFrame([("o", "p", "pool", A, B, 100.0, 1.0, 2.0, 3.0, 5.0), ("o", "new", "pool", A, B, 8.0, 0.0, 0.0, 3.0, 5.0)],
+                                   "owner string, position string, pool string, token0 string, token1 string, value double, "
+                                   "fee_a double, fee_b double, price_a double, price_b double")
+    basis = spark.createDataFrame([("o", "p", A, 10.0, 20.0), ("o", "p", B, 4.0, 50.0)],
+                                  "owner string, position string, token string, net_amount double, net_value double")
+    income = spark.createDataFrame([("p", 7.0, 0.5)], "position string, fee_usd double, gas_native double")
+    rows = {r.position: r for r in pos.position_pnl(valued, basis, income).collect()}
+    fees = 1.0 * 3.0 + 2.0 * 5.0 + 7.0
+    p = rows["p"]
+    assert (p.current_value, p.fees_usd, p.value_provided, p.hold_value, p.gas_native) == (100.0, fees, 70.0, 10 * 3.0 + 4 * 5.0, 0.5)
+    assert (p.pnl_vs_provided, p.pnl_vs_hold) == (100 + fees - 70, 100 + fees - 50)
+    assert (rows["new"].pnl_vs_provided, rows["new"].pnl_vs_hold) == (8.0, 8.0)
+
+
 def test_cost_basis_of_every_kind_of_ledger(spark):
     pairs = spark.createDataFrame(
         [("o", "p", "X", "Add", A, 2.0, 3.0, "", 1.0, 1.0), ("o", "p", "X", "Remove", A, 0.5, 4.0, B, 0.0, 2.0),

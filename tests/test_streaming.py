@@ -65,6 +65,32 @@ def test_late_copies_are_dropped_by_keyed_state(spark, tmp_path):
     assert list((tmp_path / "out/_checkpoint/state").rglob("*.changelog"))
 
 
+def test_the_source_stream_resumes_after_a_checkpoint(spark, tmp_path):
+    root, out = str(tmp_path), str(tmp_path / "out")
+    deliver(spark, root, [event("a", "1", "10"), event("b", "x", "11"), event("c", "2", "12", time=None), event("d", "0", "n/a")])
+    assert sorted(map(tuple, sj.stream_source(spark, root, out, after=10).select(
+        "tx_digest", "event_seq", "checkpoint", "timestamp_ms").collect())) == [
+            ("b", None, 11, 1714600000000), ("c", 2, 12, None)]
+    deliver(spark, root, [event("e", "3", "13"), event("f", "3", "9")])
+    assert keys(sj.stream_source(spark, root, out, after=10), ["tx_digest"]) == [("b",), ("c",), ("e",)]
+
+
+def test_the_archive_stream_files_records_by_their_own_day(spark, tmp_path):
+    root, out = str(tmp_path), str(tmp_path / "out")
+    day = 86_400_000
+    deliver(spark, root, [event("a", "0", "1", time=str(20_000 * day)), event("a", "0", "1", time=str(20_000 * day)),
+                          event("b", "0", "2", time="0"), event("c", "0", "3", time=None)])
+    sj.stream_archive(spark, root, out)
+    # A record that comes late still goes to the day it happened.
+    deliver(spark, root, [event("late", "5", "1", time=str(20_000 * day - 1)), event("bad", "0", "1", time="soon")])
+    stored = sj.stream_archive(spark, root, out)
+    assert sorted((str(r.day), r.tx_digest, r.event_seq) for r in stored.collect()) == [
+        ("2024-10-03", "late", 5), ("2024-10-04", "a", 0), ("2024-10-04", "a", 0)]
+    dead = spark.read.json(f"{out}/dead_letter").collect()
+    assert sorted(json.loads(r.record)["id"]["txDigest"] for r in dead) == ["b", "bad", "c"]
+    assert {r.reason for r in dead} == {"no_time"}
+
+
 def test_appends_open_only_their_own_spans(spark, tmp_path):
     path, schema = str(tmp_path / "table"), "id string, block long"
     for rows in ([("a", 1), (None, 2), ("old", 50_000)], [("a", 1), (None, 2), ("b", None)], [("b", None), ("c", 3)]):
