@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.llm.fm_index import FMIndex
-from chainlake.llm.tables import read
+from chainlake.llm.tables import read, saved
 from chainlake.llm.words import NON_ALPHANUMERIC, WordHasher, reused, slices
 
 #: Benchmark text searched in one pass over the documents.
@@ -145,10 +145,14 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13) -> Da
     marked = docs.drop("n_words", "items", "spans").select(
         "*", F.lit(0).cast("long").alias("n_words"), F.array().cast("array<string>").alias("items"),
         F.array().cast(SPANS).alias("spans"))
-    blocks = [Phrases(block, window) for block in _item_blocks(items)] or [Phrases([], window)]
-    for phrases in blocks:
-        marked = marked.mapInArrow(_search(phrases), marked.schema)
-    return marked
+    passes = 0
+    for block in _item_blocks(items):
+        if passes:
+            # The pass before is computed and its phrases let go: the driver holds one block at a time.
+            marked = saved(marked)
+        marked = marked.mapInArrow(_search(Phrases(block, window)), marked.schema)
+        passes += 1
+    return marked if passes else marked.mapInArrow(_search(Phrases([], window)), marked.schema)
 
 
 def judged(overlap: DataFrame, percent: int = 5) -> DataFrame:
