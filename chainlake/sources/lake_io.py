@@ -8,8 +8,10 @@ overwrite), so a rerun replaces a day instead of doubling it.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from functools import reduce
 from operator import and_
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,8 @@ from chainlake.sources.schemas import CHECKPOINT_DDL, EVENT_DDL, EVENT_INDEX_DDL
 
 #: Folders of an upserted table; plain readers pass over names that begin so.
 COMMITS, VERSIONS = "_commits", "_versions"
+#: Value ranges of a table's files, and the width of the stretches that new rows are compared by.
+RANGES, RANGE_SPAN = "_ranges", 10_000
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -195,13 +199,67 @@ def upsert_partitioned(spark: SparkSession, path: str, updates: DataFrame, keys:
     return read_versioned(spark, path, day_col)
 
 
-def append_new(spark: SparkSession, path: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+def _file_ranges(spark: SparkSession, path: str, near: str) -> list[tuple[str, float | None, float | None]]:
+    """``(file, lowest, highest)`` of column ``near`` for every file of a table.
+
+    The ranges are kept beside the table; only files that came since the last
+    call are read, and of these only this column."""
+    index, ddl = f"{path}/{RANGES}/{near}", "file string, low double, high double"
+    try:
+        known = [tuple(r) for r in spark.read.schema(ddl).json(index).collect()]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":  # the first append to this table
+            raise
+        known = []
+    files = set(spark.read.parquet(path).inputFiles())
+    new = sorted(files.difference(name for name, _, _ in known))
+    if new:
+        # An empty file has no row to tell its name by, and none to look for.
+        ranges = spark.read.option("basePath", path).parquet(*map(unquote, new)) \
+            .groupBy(F.input_file_name().alias("file")) \
+            .agg(F.min(near).cast("double").alias("low"), F.max(near).cast("double").alias("high"))
+        found = {r[0]: tuple(r) for r in ranges.collect()}
+        added = [found.get(name, (name, 1.0, 0.0)) for name in new]
+        spark.createDataFrame(added, ddl).coalesce(1).write.mode("append").json(index)
+        known += added
+    return [entry for entry in known if entry[0] in files]
+
+
+def _files_near(rows: DataFrame, path: str, near: str) -> list[str]:
+    """The stored files that may hold copies of ``rows``, which agree in ``near``."""
+    spark = rows.sparkSession
+    spans = sorted((r[1], r[2]) for r in rows.groupBy(F.floor(F.col(near) / RANGE_SPAN)).agg(
+        F.min(near).cast("double"), F.max(near).cast("double")).collect() if r[1] is not None)
+    lows, highs = [low for low, _ in spans], [high for _, high in spans]
+
+    def meets(low: float | None, high: float | None) -> bool:
+        at = bisect_left(highs, low) if low is not None else len(spans)
+        return at < len(spans) and lows[at] <= high
+
+    return [unquote(name) for name, low, high in _file_ranges(spark, path, near) if meets(low, high)]
+
+
+def append_new(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], near: str | None = None) -> DataFrame:
     """Append rows whose natural key is not stored yet; stored rows are
-    never rewritten.  Appending the same rows twice adds nothing."""
-    stored = spark.read.schema(rows.schema).parquet(path).select(*keys)
-    fresh = rows.dropDuplicates(keys).join(stored, keys, "left_anti")
+    never rewritten.  Appending the same rows twice adds nothing.
+
+    ``near`` names a number that copies of a row share, such as the block.
+    Then only stored files whose range meets that of the new rows are opened;
+    without it, and for rows where it is null, the keys of all files are read."""
+    path = path.rstrip("/")
+    stored = spark.read.schema(rows.schema).parquet(path)
+    given = rows.dropDuplicates(keys).persist()
+    if near is None or not given.where(F.col(near).isNull()).isEmpty():
+        fresh = given.join(*_matching(stored, keys), "left_anti")
+    elif files := _files_near(given, path, near):
+        fresh = given.join(*_matching(spark.read.schema(rows.schema).parquet(*files), keys), "left_anti")
+    else:
+        fresh = given
+    if near is not None:
+        fresh = fresh.repartitionByRange(near)
     fresh.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    given.unpersist()
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def write_event_index(index: DataFrame, path: str) -> None:

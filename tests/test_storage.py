@@ -60,6 +60,29 @@ def test_an_upsert_shows_whole_or_not_at_all(spark, tmp_path, monkeypatch):
     assert not list((tmp_path / "table/_versions").glob("version=*/day=d3"))
 
 
+def test_appends_open_only_files_that_can_hold_their_keys(spark, tmp_path):
+    path, schema = str(tmp_path / "a table"), "tx string, n int, block long"
+
+    def append(*rows, near="block"):
+        return lake_io.append_new(spark, path, spark.createDataFrame(rows, schema), ["tx", "n"], near)
+
+    spark.createDataFrame([("a", 0, 10), ("b", None, 20)], schema).coalesce(1).write.parquet(path)
+    append(("old", 0, 500_000), ("old", 1, 500_001))
+    far = [f for f in (tmp_path / "a table").glob("*.parquet") if b"old" in f.read_bytes()]
+    kept = {f: f.read_bytes() for f in far}
+    append(("c", 0, 900_000))
+    for file in far:
+        file.write_bytes(b"not to be opened")
+    append(("a", 0, 10), ("b", None, 20), ("c", 0, 900_000), ("a", 1, 10), ("d", 0, 950_000))
+    for file, content in kept.items():
+        file.write_bytes(content)
+        (file.parent / f".{file.name}.crc").unlink(missing_ok=True)
+    want = [("a", 0), ("a", 1), ("b", None), ("c", 0), ("d", 0), ("old", 0), ("old", 1)]
+    # Rows without a block are compared with all files, as is everything without a hint.
+    for rows, near in (([("old", 1, None), ("a", 0, 10)], "block"), ([("old", 0, 7), ("d", 0, 7)], None)):
+        assert sorted(((r.tx, r.n) for r in append(*rows, near=near).collect()), key=str) == sorted(want, key=str)
+
+
 def test_rerun_of_the_archiver_replaces_its_days(spark, tmp_path):
     root = data_dir("sf0.001")
     paths = jobs.archive_chain(spark, root, str(tmp_path))
