@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainlake.sources.schemas import CHECKPOINT_DDL, EVENT_DDL, EVENT_INDEX_DDL, RAW_TRADE_DDL, TRANSACTION_DDL
+from chainlake.sources.schemas import CHECKPOINT_DDL, EVENT_DDL, EVENT_INDEX_DDL, RAW_TRADE_DDL, TRANSACTION_DDL, UNPARSED_TRANSACTION_DDL
 
 #: Folders of an upserted table; plain readers pass over names that begin so.
 COMMITS, VERSIONS = "_commits", "_versions"
@@ -59,8 +59,11 @@ def read_archive(spark: SparkSession, path: str, ddl: str, days: list[str] | Non
     return df
 
 
-def read_transactions_archive(spark, path, days=None) -> DataFrame:
-    return read_archive(spark, path, TRANSACTION_DDL, days)
+def read_transactions_archive(spark, path, days=None, parsed: bool = True) -> DataFrame:
+    """Archived transactions.  With ``parsed=False`` nested columns are
+    variants: fields that no schema names are kept, and a job takes what it
+    needs with ``variant_get``."""
+    return read_archive(spark, path, TRANSACTION_DDL if parsed else UNPARSED_TRANSACTION_DDL, days)
 
 
 def read_checkpoints_archive(spark, path, days=None) -> DataFrame:

@@ -20,6 +20,11 @@ TRANSACTION_DDL = (
     "objectId:string, version:string, previousVersion:string, digest:string>>, "
     "balanceChanges array<struct<owner:string, coinType:string, amount:string>>")
 
+# The same records with their nested columns left as they came.
+UNPARSED_TRANSACTION_DDL = (
+    "digest string, timestampMs string, checkpoint string, transaction variant, effects variant, "
+    "events variant, objectChanges variant, balanceChanges variant")
+
 EVENT_DDL = (
     "id struct<txDigest:string, eventSeq:string>, packageId string, transactionModule string, "
     "sender string, type string, parsedJson string, bcs string, timestampMs string, checkpoint string, "

@@ -13,6 +13,7 @@ from chainlake.functions import as_long, positive_long
 from chainlake.operators import chain, ledgers as L, quotes as qu, trades as tr
 from chainlake.operators.dims import first_per_key
 from chainlake.operators.events import EVENT_KEY
+from chainlake.operators.indexer import IndexerSpec, has_prefix, run_indexer
 from chainlake.operators.prices import FIVE_MIN_MS
 from chainlake.registry import CHAIN
 from chainlake.sources import Lake
@@ -200,6 +201,21 @@ def stream_ledgers(spark: SparkSession, root: str, out: str,
     return result
 
 
+def stream_indexer(spark: SparkSession, root: str, out: str, spec: IndexerSpec, after: int | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A user's event handler live: events after a checkpoint, each handled
+    once however often it is delivered.  A batch that is repeated after a
+    crash replaces its own rows."""
+    s = table_stream(spark, root, "chain_events", EVENT_DDL, max_files_per_trigger).where(has_prefix("type", spec))
+
+    def batch(b: DataFrame, number: int) -> None:
+        run_indexer(b, spec, after).write.mode("overwrite").parquet(f"{out}/rows/batch={number}")
+
+    with keyed_state(spark):
+        run_batches(s.dropDuplicates(["id"]), f"{out}/_checkpoint", batch)
+    return spark.read.parquet(f"{out}/rows").drop("batch")
+
+
 def stream_price_feed(spark: SparkSession, out: str, trades_path: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Five-minute event-time windows of valued trade legs, read as a stream

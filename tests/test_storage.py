@@ -89,3 +89,19 @@ def test_rerun_of_the_archiver_replaces_its_days(spark, tmp_path):
     first = lake_io.read_transactions_archive(spark, paths["transactions"]).count()
     jobs.archive_chain(spark, root, str(tmp_path))
     assert lake_io.read_transactions_archive(spark, paths["transactions"]).count() == first > 0
+
+
+def test_unparsed_transactions_hold_what_the_typed_ones_do(spark, tmp_path):
+    paths = jobs.archive_chain(spark, data_dir("sf0.001"), str(tmp_path))
+    day = next((tmp_path / paths["transactions"]).glob("datekey=*"))
+    (day / "more.json").write_text('{"digest": "new", "effects": {"status": {"status": "success"}, "added": [7]}}\n{"digest": "cut')
+    fields = ("digest", "timestampMs", "effects.status.status", "effects.gasUsed.storageCost", "transaction.data", "events[0].type")
+    typed = lake_io.read_transactions_archive(spark, paths["transactions"]).selectExpr(*(
+        f"get(events, 0).type as f{i}" if f.startswith("events") else f"{f} as f{i}" for i, f in enumerate(fields)), "_corrupt_record")
+    raw = lake_io.read_transactions_archive(spark, paths["transactions"], parsed=False)
+    taken = raw.selectExpr(*(
+        f"variant_get({f.split('.')[0].split('[')[0]}, '${f[len(f.split('.')[0].split('[')[0]):]}', 'string') as f{i}" if "." in f
+        else f"{f} as f{i}" for i, f in enumerate(fields)), "_corrupt_record")
+    assert typed.exceptAll(taken).count() == taken.exceptAll(typed).count() == 0 < typed.count()
+    assert len([r for r in taken.collect() if r._corrupt_record]) == 1
+    assert raw.where("digest = 'new'").selectExpr("variant_get(effects, '$.added[0]', 'int')").first()[0] == 7
