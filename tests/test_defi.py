@@ -22,8 +22,10 @@ def test_indexed_amounts(spark):
         index = int(m.supply_index if p.kind == "supply" else m.borrow_index) if m else 0
         key = (p.owner, coin(p.coin_type), p.kind)
         want[key] = want.get(key, 0) + int(p.amount) * index / 10 ** 36
-    want = {k: v for k, v in want.items() if v > 0}
-    borrowers = {owner for owner, _, kind in want if kind == "borrow"}
+    # Every balance is listed, also of 0; who owes something or only has borrows lists those.
+    suppliers = {owner for owner, _, kind in want if kind == "supply"}
+    borrowers = {owner for (owner, _, kind), v in want.items() if kind == "borrow" and (v > 0 or owner not in suppliers)}
+    assert 0 in want.values()
     want = {k: v for k, v in want.items() if (k[2] == "borrow") == (k[0] in borrowers)}
     got = {(r.owner, r.position, "borrow" if r.type == "Borrow" else "supply"): r.tokens[0].amount
            for r in defi.positions_indexed_lending(spark, root).collect()}
