@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions import as_long
+from chainlake.operators.chain import checkpoint_reasons, failed_checkpoints
+from chainlake.operators.dims import first_per_key
+from chainlake.registry import CHAIN
 
 LIVE, BACKFILL = 0, 1
 NOT_READY, PROCESSING, DONE, FAILED = 0, 1, 2, 3
@@ -26,22 +29,61 @@ def ingest_lag(block_status: DataFrame, checkpoints: DataFrame) -> DataFrame:
         .withColumn("lag", F.col("head") - F.col("last_done"))
 
 
-def ingest_backlog(block_status: DataFrame, as_of=None, stale_after_s: int = 3600) -> DataFrame:
-    """Unfinished checkpoints by ingest type: not ready, failed, or
-    processing with no update for more than an hour before as_of (default:
-    the newest update in the table)."""
+def unfinished(block_status: DataFrame, as_of=None, stale_after_s: int = 3600) -> DataFrame:
+    """Status rows with a ``category``: not ready, failed, or processing with
+    no update for more than an hour before as_of (default: the newest update
+    in the table)."""
     if as_of is None:
         as_of = block_status.agg(F.max("updated_at")).first()[0]
     cutoff = F.lit(as_of) - F.expr(f"INTERVAL {stale_after_s} SECONDS")
     cat = (F.when(F.col("status") == NOT_READY, "not_ready")
            .when(F.col("status") == FAILED, "failed")
            .when((F.col("status") == PROCESSING) & (F.col("updated_at") < cutoff), "stale"))
-    return block_status.withColumn("category", cat).where(F.col("category").isNotNull()) \
+    return block_status.withColumn("category", cat).where(F.col("category").isNotNull())
+
+
+def ingest_backlog(block_status: DataFrame, as_of=None, stale_after_s: int = 3600) -> DataFrame:
+    """Unfinished checkpoints by ingest type and category."""
+    return unfinished(block_status, as_of, stale_after_s) \
         .groupBy("type", "category").agg(
             F.count(F.lit(1)).alias("n"), F.min("block_number").alias("min_block"),
             F.max("block_number").alias("max_block"))
 
 
+def retry_unfinished(block_status: DataFrame, checkpoints: DataFrame, transactions: DataFrame,
+                     chain: str = CHAIN) -> DataFrame:
+    """Try every unfinished checkpoint again: its new status, and the first
+    reason why it still fails.
+
+    A checkpoint is done when it landed valid, none of its transactions is
+    invalid and every digest it lists has landed.  Only the records of
+    unfinished checkpoints are shuffled."""
+    rows = first_per_key(unfinished(block_status).where(F.col("chain") == chain), ["id"],
+                         ["block_number", "type", "status"])
+    blocks = rows.select("block_number").distinct()
+    landed = checkpoint_reasons(checkpoints).withColumnRenamed("seq", "block_number") \
+        .join(blocks, "block_number", "left_semi")
+    valid = F.col("reject_reason").isNull()
+    tried = landed.groupBy("block_number").agg(F.count_if(valid).alias("n_valid"))
+    listed = landed.where(valid).select("block_number", F.explode("transactions").alias("digest")) \
+        .where(F.col("digest").isNotNull()).distinct()
+    own = transactions.select("digest", "checkpoint", "timestampMs", as_long("checkpoint").alias("block_number")) \
+        .join(blocks, "block_number", "left_semi")
+    present = own.select("block_number", "digest", F.lit(True).alias("here")).distinct()
+    counts = listed.join(present, ["block_number", "digest"], "left").groupBy("block_number").agg(
+        F.count(F.lit(1)).alias("n_transactions"), F.count_if(F.col("here").isNull()).alias("n_missing"))
+    bad = failed_checkpoints(own).select(F.col("checkpoint_num").alias("block_number"), F.lit(True).alias("bad"))
+    reason = (F.when(F.col("n_valid").isNull(), "no_checkpoint")
+              .when(F.col("n_valid") == 0, "invalid_checkpoint")
+              .when(F.col("bad"), "invalid_transaction")
+              .when(F.col("n_missing") > 0, "missing_transaction"))
+    return rows.join(tried, "block_number", "left").join(counts, "block_number", "left") \
+        .join(bad, "block_number", "left").withColumn("reason", reason).select(
+            "id", "block_number", "type", F.col("status").alias("old_status"),
+            F.when(F.col("reason").isNull(), DONE).otherwise(FAILED).alias("new_status"), "reason",
+            F.coalesce("n_transactions", F.lit(0)).cast("bigint").alias("n_transactions"))
+
+
 def missing_checkpoints(spark: SparkSession, block_status: DataFrame, checkpoints: DataFrame,
                         lag: int = 10, lo: int | None = None) -> DataFrame:
     """Checkpoint numbers in [lo, head - lag] with no status row: a true

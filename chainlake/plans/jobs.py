@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake import registry as R
-from chainlake.functions import as_long, canonical_coin, positive_long, raw_digits, scale_raw
-from chainlake.operators import audit, chain, events as ev, ledgers as L, positions as pos
+from chainlake.functions import as_long, canonical_coin, gas_total, positive_long, raw_digits, scale_raw
+from chainlake.operators import audit, chain, events as ev, holders, ledgers as L, positions as pos
 from chainlake.operators import markets as mk, prices as pr, profit, quotes as qu, serving as sv, topics, trades as tr
 from chainlake.operators.dims import checked_broadcast
 from chainlake.session import work_path
@@ -77,11 +77,24 @@ def compact_archive(spark: SparkSession, root: str, start: str = "2024-05-03",
     out = work_path(spark, "compact")
     paths = archive_chain(spark, root, out)
 
-    def with_gas(rows: DataFrame) -> DataFrame:
-        from chainlake.functions import gas_total
-        return chain.archive_summary(rows, (gas_total("effects.gasUsed").alias("gas_total"),))
+    return lake_io.compact_archive(spark, paths["transactions"], f"{out}/parquet", start, end, summary_with_gas)
 
-    return lake_io.compact_archive(spark, paths["transactions"], f"{out}/parquet", start, end, with_gas)
+
+def summary_with_gas(archived: DataFrame) -> DataFrame:
+    """Archived transactions as the compacted copy holds them."""
+    return chain.archive_summary(archived, (gas_total("effects.gasUsed").alias("gas_total"),))
+
+
+def sender_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many senders of each first day come back on later days."""
+    lake = Lake(spark, root)
+    accepted = chain.accepted_transactions(lake.checkpoints, lake.transactions)
+    return holders.sender_retention(accepted.select(F.col("transaction.data").alias("data"), "day"))
+
+
+def token_holder_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Who holds each token, and how unevenly."""
+    return holders.token_holder_concentration(Lake(spark, root).coin_objects)
 
 
 def daily_chain_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -184,6 +197,24 @@ def reconcile_event_delivery(spark: SparkSession, root: str) -> DataFrame:
     return audit.reconcile_event_delivery(chain.flatten_events(lake.transactions), lake.chain_events)
 
 
+def retry_unfinished_checkpoints(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
+    """Recovery run: try all unfinished checkpoints again, write the status
+    table with their new statuses, and archive what the recovered ones hold.
+    ``archive`` is the folder of archived transactions, by default a new one."""
+    lake, out = Lake(spark, root), work_path(spark, "recovery")
+    tried = lake_io.materialize(audit.retry_unfinished(lake.block_status, lake.checkpoints, lake.transactions), "retries")
+    changed = tried.select("id", F.col("old_status").alias("status"), "new_status")
+    lake.block_status.join(changed, ["id", "status"], "left") \
+        .withColumn("status", F.coalesce("new_status", "status")).select(*lake.block_status.columns) \
+        .write.parquet(f"{out}/block_status")
+    recovered = tried.where(F.col("new_status") == audit.DONE).select("block_number").distinct()
+    landed = lake.transactions.join(recovered, as_long("checkpoint") == F.col("block_number"), "left_semi")
+    rows = chain.accepted_transactions(lake.checkpoints, landed)
+    kept = [c for c in lake.transactions.columns if c != "datekey"]
+    lake_io.add_to_archive(rows.select(*kept, F.col("day").alias("datekey")), archive or f"{out}/transactions", "digest")
+    return tried
+
+
 def ingest_lag(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     return audit.ingest_lag(lake.block_status, lake.checkpoints)
@@ -778,7 +809,7 @@ def _nfts(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     objects = nft.object_snapshot(lake.transactions)
     displays = nft.display_fields(ev.normalize_events(lake.chain_events))
-    return nft.nft_inventory(objects, displays)
+    return nft.nft_inventory(objects, displays, nft.kiosk_caps(lake.transactions))
 
 
 def nft_inventory(spark: SparkSession, root: str) -> DataFrame:

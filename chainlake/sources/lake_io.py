@@ -46,14 +46,37 @@ def write_archive(df: DataFrame, path: str, day_col: str = "datekey") -> None:
         .option("compression", "gzip").json(path)
 
 
+def read_json_if_any(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """JSON lines, or no rows where the folder does not exist yet."""
+    try:
+        return spark.read.schema(ddl).json(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)
+
+
+def add_to_archive(rows: DataFrame, path: str, key: str, day_col: str = "datekey") -> None:
+    """Add late rows to an archive as further files of their days.  Rows whose
+    key the day holds already are left out, so a rerun adds nothing."""
+    spark = rows.sparkSession
+    days = [r[0] for r in rows.select(day_col).distinct().collect()]
+    stored = read_json_if_any(spark, path, f"`{key}` string, {day_col} date").where(F.col(day_col).isin(days))
+    rows.dropDuplicates([key]).join(stored, [key, day_col], "left_anti").hint("rebalance", F.col(day_col)) \
+        .write.mode("append").partitionBy(day_col).option("compression", "gzip").json(path)
+
+
 def read_archive(spark: SparkSession, path: str, ddl: str, days: list[str] | None = None,
-                 day_col: str = "datekey") -> DataFrame:
+                 day_col: str = "datekey", files: list[str] | None = None) -> DataFrame:
     """Read an archive with an explicit schema; malformed lines land in
     ``_corrupt_record`` instead of failing the scan.  A day list becomes a
-    partition filter, so only those folders are listed and read."""
+    partition filter, so only those folders are listed and read.  ``files``
+    names the only files to open."""
     schema = f"{ddl}, _corrupt_record string, {day_col} date"
-    df = spark.read.schema(schema).option("mode", "PERMISSIVE") \
-        .option("columnNameOfCorruptRecord", "_corrupt_record").json(path)
+    if files is not None and not files:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).option("mode", "PERMISSIVE").option("basePath", path) \
+        .option("columnNameOfCorruptRecord", "_corrupt_record").json(files or path)
     if days:
         df = df.where(F.col(day_col).isin([F.lit(d).cast("date") for d in days]))
     return df
