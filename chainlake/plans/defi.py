@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake import registry as R
-from chainlake.functions import canonical_coin
+from chainlake.functions import canonical_coin, raw_digits, scale_raw
 from chainlake.operators import positions as pos
 from chainlake.operators import protocol_positions as pp
+from chainlake.operators.dims import checked_broadcast, first_per_key, token_decimals
+from chainlake.operators.lending_risk import lending_stress
+from chainlake.operators.prices import latest_prices
 from chainlake.plans.jobs import POSITIONS_AS_OF
 from chainlake.sources import Lake
 
@@ -109,6 +112,30 @@ def _legs(column: str, side: str) -> Column:
                                                   x["amount"].alias("amount")))
 
 
+def lending_stress_test(spark: SparkSession, root: str) -> DataFrame:
+    """Which lending accounts a fall of one collateral coin leaves owing more than they hold.
+
+    An obligation is an account of its own; the indexed balances of a wallet
+    are one account together."""
+    lake = Lake(spark, root)
+    prices = latest_prices(lake.price_feeds).where(F.col("chain") == R.CHAIN).select(F.col("token_address").alias("coin"), "price")
+    raw = F.coalesce(raw_digits("amount"), F.lit("0"))
+    legs = F.concat(_legs("collaterals", "collateral"), _legs("debts", "debt"))
+    obligations = _held(lake, "Scallop", "obligation").select(F.concat(F.lit("o:"), "position").alias("account"), F.inline(legs)) \
+        .withColumn("coin", canonical_coin("coin_type")).join(checked_broadcast(token_decimals(lake.tokens)), "coin", "left") \
+        .select("account", "side", "coin", scale_raw(raw, F.coalesce("decimals", F.lit(9))).alias("units"))
+    reserves = first_per_key(_markets(lake, "Navi").withColumn("coin", canonical_coin("coin_type")), ["coin"], ["market"]) \
+        .select("coin", "supply_index", "borrow_index")
+    supplied = F.col("kind") == "supply"
+    index = F.when(supplied, F.col("supply_index")).otherwise(F.col("borrow_index")).try_cast("double")
+    balances = _held(lake, "Navi", "supply", "borrow").withColumn("coin", canonical_coin("coin_type")) \
+        .join(checked_broadcast(reserves), "coin", "left") \
+        .select(F.concat(F.lit("w:"), "owner").alias("account"), F.when(supplied, "collateral").otherwise("debt").alias("side"), "coin",
+                (raw.cast("double") * F.coalesce(index, F.lit(1e27)) / pp.E36).alias("units"))
+    valued = obligations.unionByName(balances).join(checked_broadcast(prices), "coin", "left")
+    return lending_stress(valued.select("account", "side", "coin", (F.col("units") * F.coalesce("price", F.lit(0.0))).alias("value")))
+
+
 def positions_obligation_and_spool(spark: SparkSession, root: str) -> DataFrame:
     """Obligations with collaterals, debts and risk; staked spools with their
     claimable reward; vote-escrow locks."""
