@@ -1,8 +1,11 @@
-"""Labelled documents for training: a bounded sample that leaves one fifth of the ids out."""
+"""Labelled documents for training, which leave one fifth of the ids out."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,25 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def training_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id, label`` of every labelled document outside the held-out fifth."""
+    return (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1) & ~held_out())
+            .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
+
+
+def summed(rows: DataFrame, terms: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """Sum of ``terms`` (``size`` numbers) over all batches of rows; each task sends one sum."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            if batch.num_rows:
+                total += terms(batch)
+        yield pa.record_batch({"total": pa.array([total], pa.list_(pa.float64()))})
+
+    parts = rows.mapInArrow(run, "total array<double>").toArrow()["total"].to_pylist()
+    return np.sum(parts, axis=0) if parts else np.zeros(size)
+
+
 def training_documents(docs: DataFrame, labels: DataFrame, label: str, rows: int = TRAINING_ROWS) -> DataFrame:
     """``text, label`` of at most ``rows`` labelled documents outside the held-out fifth.
 
@@ -22,9 +44,7 @@ def training_documents(docs: DataFrame, labels: DataFrame, label: str, rows: int
     run.  It is small enough to broadcast: documents stay where they are and
     only sampled texts move.  Equal texts count once per label.
     """
-    sample = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1) & ~held_out())
-              .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    sample = training_labels(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     return (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
             .select("text", "label").dropDuplicates())
 
