@@ -9,6 +9,8 @@ trader's trades spread over many tasks.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -21,8 +23,17 @@ SPAN_BLOCKS = 10_000
 DUST = 1e-12
 
 _KEYS = ["trader", "token"]
-SUMMARY = ("trader string, token string, span long, keep double, cost double, gain_per_cost double, gain double, "
-           "bought double, sold double, unmatched double, n_trades long")
+_EFFECTS = ["keep", "cost", "gain_per_cost", "gain", "bought", "sold", "unmatched", "n_trades"]
+_TEXT, _NUMBER, _COUNT = pa.string(), pa.float64(), pa.int64()
+SUMMARY = pa.schema([("trader", _TEXT), ("token", _TEXT), ("span", _COUNT), *((name, _NUMBER) for name in _EFFECTS[:-1]),
+                     ("n_trades", _COUNT)])
+PROFIT = pa.schema([("trader", _TEXT), ("token", _TEXT), *((name, _NUMBER) for name in (
+    "bought", "sold", "unmatched", "held", "cost", "realised")), ("n_trades", _COUNT)])
+
+
+def _ddl(schema: pa.Schema) -> str:
+    names = {_TEXT: "string", _NUMBER: "double", _COUNT: "long"}
+    return ", ".join(f"{field.name} {names[field.type]}" for field in schema)
 
 
 def trader_legs(trades: DataFrame) -> DataFrame:
@@ -62,11 +73,26 @@ def held_before(legs: DataFrame) -> DataFrame:
             .drop("change", "sum", "low", "before", "floor"))
 
 
-def _summary(table: pa.Table) -> pa.Table:
+def _by_key(keys: list[str], columns: list[str], summary: Callable[[list[tuple]], dict], schema: pa.Schema):
+    """One row for each run of rows with equal keys; groups may be tiny, so a task takes them from one stream."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            names = [batch.column(name).to_pylist() for name in (*keys, *columns)]
+            yield from zip(*names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby(rows(batches), key=lambda row: row[:len(keys)])
+        made = (dict(zip(keys, key)) | summary([row[len(keys):] for row in group]) for key, group in groups)
+        while part := list(islice(made, 10_000)):
+            yield pa.RecordBatch.from_pylist(part, schema)
+
+    return run
+
+
+def _summary(rows: list[tuple]) -> dict:
     """What a span of trades does to any cost c: it becomes keep * c + cost, and the gain is gain_per_cost * c + gain."""
-    table = table.sort_by([(name, "ascending") for name in ("block", "tx_hash", "log_index", "side")])
     keep, cost, gain_per_cost, gain, totals, unmatched = 1.0, 0.0, 0.0, 0.0, [0.0, 0.0], 0.0
-    for side, quantity, value, held in zip(*(table[name].to_pylist() for name in ("side", "quantity", "value", "held"))):
+    for side, quantity, value, held in rows:
         totals[side] += quantity
         if side:
             cost += value
@@ -80,15 +106,13 @@ def _summary(table: pa.Table) -> pa.Table:
         gain_per_cost -= keep * share
         left = 0.0 if held - matched <= DUST * held else 1 - share
         keep, cost = keep * left, cost * left
-    row = {name: table[name][0].as_py() for name in (*_KEYS, "span")}
-    row |= {"keep": keep, "cost": cost, "gain_per_cost": gain_per_cost, "gain": gain,
-            "bought": totals[1], "sold": totals[0], "unmatched": unmatched, "n_trades": table.num_rows}
-    return pa.Table.from_pylist([row])
+    return {"keep": keep, "cost": cost, "gain_per_cost": gain_per_cost, "gain": gain,
+            "bought": totals[1], "sold": totals[0], "unmatched": unmatched, "n_trades": len(rows)}
 
 
-def _followed(table: pa.Table) -> pa.Table:
+def _followed(rows: list[tuple]) -> dict:
     """The summaries of one trader and token, one after the other."""
-    rows = table.sort_by("span").to_pylist()
+    rows = [dict(zip(_EFFECTS, row)) for row in rows]
     cost = gain = 0.0
     for r in rows:
         gain += r["gain_per_cost"] * cost + r["gain"]
@@ -96,9 +120,8 @@ def _followed(table: pa.Table) -> pa.Table:
     total = {name: math.fsum(r[name] for r in rows) for name in ("bought", "sold", "unmatched")}
     held = total["bought"] - total["sold"] + total["unmatched"]
     held = held if held > DUST * total["bought"] else 0.0
-    return pa.Table.from_pylist([{
-        "trader": rows[0]["trader"], "token": rows[0]["token"], **total, "held": held, "cost": cost if held else 0.0,
-        "realised": gain, "n_trades": sum(r["n_trades"] for r in rows)}])
+    return {**total, "held": held, "cost": cost if held else 0.0, "realised": gain,
+            "n_trades": sum(r["n_trades"] for r in rows)}
 
 
 def trader_pnl(trades: DataFrame, prices: DataFrame) -> DataFrame:
@@ -110,10 +133,12 @@ def trader_pnl(trades: DataFrame, prices: DataFrame) -> DataFrame:
     elsewhere at an unknown cost: it is ``unmatched`` and makes no profit.
     ``open_profit`` is what is ``held`` at the token's price, null without
     one, less its ``cost``.  ``prices`` has ``token_address, price``."""
-    summaries = held_before(trader_legs(trades)).groupBy(*_KEYS, "span").applyInArrow(_summary, SUMMARY)
-    followed = summaries.groupBy(*_KEYS).applyInArrow(
-        _followed, "trader string, token string, bought double, sold double, unmatched double, held double, "
-                   "cost double, realised double, n_trades long")
+    keys = [*_KEYS, "span"]
+    summaries = (held_before(trader_legs(trades)).repartition(*keys)
+                 .sortWithinPartitions(*keys, "block", "tx_hash", "log_index", "side")
+                 .mapInArrow(_by_key(keys, ["side", "quantity", "value", "held"], _summary, SUMMARY), _ddl(SUMMARY)))
+    followed = (summaries.repartition(*_KEYS).sortWithinPartitions(*keys)
+                .mapInArrow(_by_key(_KEYS, _EFFECTS, _followed, PROFIT), _ddl(PROFIT)))
     priced = followed.join(prices.select(F.col("token_address").alias("token"), "price"), "token", "left")
     open_profit = F.when(F.col("held") > 0, F.col("held") * F.col("price") - F.col("cost")).otherwise(0.0)
     return priced.withColumn("open_profit", open_profit).select(

@@ -3,9 +3,10 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
-from chainlake.operators.profit import trader_pnl
+from chainlake.operators.profit import _by_key, trader_pnl
 
 SCHEMA = ("origin_sender_address string, block long, tx_hash string, log_index int, from_token_address string, "
           "to_token_address string, quanlity_in double, quanlity_out double, amount_usd double")
@@ -49,3 +50,11 @@ def test_profit_equals_a_fold_also_for_a_trader_with_most_trades(spark):
             assert r.open_profit == pytest.approx(r.held * r.price - r.cost)
         else:
             assert r.open_profit == (None if r.held else 0.0)
+
+
+def test_rows_of_a_group_may_come_in_several_batches():
+    batches = [pa.record_batch({"k": ["a", "a"], "v": [1, 2]}), pa.record_batch({"k": ["a", "b"], "v": [3, 4]})]
+    run = _by_key(["k"], ["v"], lambda rows: {"total": sum(v for v, in rows)},
+                  pa.schema([("k", pa.string()), ("total", pa.int64())]))
+    assert [row for batch in run(iter(batches)) for row in batch.to_pylist()] == [
+        {"k": "a", "total": 6}, {"k": "b", "total": 4}]
