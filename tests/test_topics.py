@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from chainlake.operators.topics import chain_topics
+from chainlake.sources.lake_io import publish_topics
 from chainlake.sources.imports import read_transaction_export, replayed_transactions
 from chainlake.sources.schemas import CHECKPOINT_DDL, TRANSACTION_DDL
 
@@ -51,3 +52,13 @@ def test_exported_transactions_read_back_character_for_character(spark, tmp_path
     assert [rows[f"t{i}"].payloads for i in range(len(texts))] == [[t] for t in texts]
     assert len(rows) == len(texts)
     assert rows["t0"].gas_used == {"storageCost": "5"} and rows["t0"].object_ids == []
+
+
+def test_published_files_are_compressed(spark, tmp_path):
+    records = spark.createDataFrame([("a", "1", "k", "{}"), ("b", "2", "k", "{}")],
+                                    "topic string, item string, key string, value string")
+    publish_topics(records, str(tmp_path / "out"))
+    files = [f.name for f in (tmp_path / "out").glob("topic=*/part-*")]
+    assert files and all(name.endswith(".json.gz") for name in files)
+    back = spark.read.schema(records.schema).json(str(tmp_path / "out")).select(*records.columns)
+    assert sorted(back.collect()) == sorted(records.collect())
