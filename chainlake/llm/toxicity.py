op5_toxic_segments, pipeline: keep the training texts once

Symptom: Training shuffled the text of every sampled document four times: each of its three passes searched all documents for the sample and removed equal texts anew, and counting words dealt the texts out once more.
Evidence: op5_toxic_segments shuffled 376 MB over 0.51 GB of input and 156 MB over 0.10 GB, and read 1,332,357 rows.
Fix: Write the sample without equal texts to the checkpoint folder once and read it from there; counting joins its parts in eight tasks without a shuffle.
Effect: at 0.6 GB of input CPU 285 -> 256 s, shuffle 0.32 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.21 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 823 -> 757 s, shuffle 0.35 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 24.22 -> 12.10 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 206 -> 188 s, shuffle 0.11 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.36 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -195,11 +195,12 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     texts that stutter, and a few of them would hide most passages.  Without texts of both labels every text gets the same
     score.
     """
-    sample = training_documents(docs, labels, "toxic", rows)
+    sample = saved(training_documents(docs, labels, "toxic", rows))
     texts = np.zeros(2)
     for row in sample.groupBy("label").count().collect():
         texts[row["label"]] = row["count"]
-    table = (sample.repartition(8).mapInArrow(_count_documents, "kind int, slot long, clean long, toxic long")
+    # Every task sends a table of all its words, so few tasks share the counting.
+    table = (sample.coalesce(8).mapInArrow(_count_documents, "kind int, slot long, clean long, toxic long")
              .groupBy("kind", "slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
     kind, slot = np.asarray(table["kind"]), np.asarray(table["slot"])
     counts = [np.zeros((2, n), np.int64) for n in SLOTS]
